@@ -22,7 +22,9 @@ from tidemark.session import ensure_checkpoint_dir
 def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", flag_col: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """For every distinct id: its topmost ancestor, the links followed, and a path flag.
 
-    A parent that is NULL or absent from the table ends the chain.  The flag
+    Copies of an id collapse: the largest non-NULL parent wins and the flag
+    holds when any copy has it.  A parent that is NULL or absent from the
+    table ends the chain.  The flag
     is true when the row or any ancestor on its chain has ``flag_col`` true.
     Returns ``(id, root_id, depth, flagged)``.  Cycles raise an error.
     """
@@ -30,7 +32,7 @@ def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "pa
     ensure_checkpoint_dir(spark)
     flag = F.coalesce(F.col(flag_col), F.lit(False)) if flag_col else F.lit(False)
     base = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"), flag.alias("flag")).where(F.col("id").isNotNull())
-    base = base.groupBy("id").agg(F.first("parent", ignorenulls=True).alias("parent"), F.max("flag").alias("flag"))
+    base = base.groupBy("id").agg(F.max("parent").alias("parent"), F.max("flag").alias("flag"))
     present = base.select(F.col("id").alias("pid"))
     # ptr: the row reached so far; hops: links followed; done: ptr has no parent in the table
     start = base.join(present, base["parent"] == present["pid"], "left")
