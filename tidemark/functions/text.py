@@ -7,7 +7,6 @@ embedder that serves as the default model for embedding jobs.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
@@ -76,23 +75,31 @@ class HashingEmbedder:
     """A deterministic bag-of-character-trigrams model.
 
     Each trigram of the lower-cased text adds a signed count to one of
-    ``dimensions`` slots chosen by its SHA-1; the vector is L2-normalized.
-    Equal texts give equal vectors on every machine, so it can stand in for a
-    remote model and gives a useful similarity baseline on its own.
+    ``dimensions`` slots chosen by a multiplicative hash of its three code
+    points; the vector is L2-normalized.  Equal texts give equal vectors on
+    every machine, so it can stand in for a remote model and gives a useful
+    similarity baseline on its own.  The hashing runs on NumPy arrays, one
+    text at a time, with no per-character Python loop.
     """
 
+    _MUL = np.uint64(0x9E3779B97F4A7C15)
+
     def __init__(self, dimensions: int = 64):
         self.dimensions = dimensions
 
+    def _vector(self, text: str) -> np.ndarray:
+        t = f"  {(text or '').lower()} "
+        cps = np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        vec = np.zeros(self.dimensions, dtype=np.float64)
+        if len(cps) >= 3:
+            with np.errstate(over="ignore"):
+                h = (cps[:-2] * np.uint64(1_000_003) + cps[1:-1]) * np.uint64(1_000_003) + cps[2:]
+                h = h * self._MUL
+            slots = ((h >> np.uint64(20)) % np.uint64(self.dimensions)).astype(np.int64)
+            signs = np.where((h >> np.uint64(63)) == 1, -1.0, 1.0)
+            np.add.at(vec, slots, signs)
+        norm = math.sqrt(float(vec @ vec))
+        return vec / norm if norm else vec
+
     def __call__(self, texts: list[str]) -> list[list[float]]:
-        out = []
-        for text in texts:
-            vec = np.zeros(self.dimensions, dtype=np.float64)
-            t = f"  {(text or '').lower()} "
-            for i in range(len(t) - 2):
-                h = hashlib.sha1(t[i : i + 3].encode("utf-8")).digest()
-                slot = int.from_bytes(h[:4], "little") % self.dimensions
-                vec[slot] += 1.0 if h[4] & 1 else -1.0
-            norm = math.sqrt(float(vec @ vec))
-            out.append((vec / norm if norm else vec).astype(np.float32).tolist())
-        return out
+        return [self._vector(t).astype(np.float32).tolist() for t in texts]

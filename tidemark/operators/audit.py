@@ -110,23 +110,32 @@ def pivot_latest_metrics(latest: DataFrame) -> DataFrame:
 def source_freshness(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and source: rows, oldest and newest sync, stale and NULL-lineage rows.
 
-    Stale rows are older than the newest sync of their own group.  Two
-    grouped passes per table; the second joins a per-source aggregate, whose
-    size is the number of sources.
+    Stale rows are older than the newest sync of their own group.  Rows are
+    first counted per (source, sync time), which leaves one row per sync run
+    and source; the rows at the newest sync are then ``max_by(count, time)``.
+    Two partially aggregated passes and no join, so a source holding most
+    rows costs nothing extra.
     """
     parts = []
     for name in sorted(tables):
         df = tables[name].select(F.col(SOURCE_NAME).alias("source_name"), F.col(SYNC_TIME).alias("t"))
-        newest = df.groupBy(F.col("source_name").alias("__src")).agg(F.max("t").alias("newest_sync"))
-        joined = df.join(newest, df["source_name"].eqNullSafe(newest["__src"]), "left").select("source_name", "t", "newest_sync")
+        per_run = df.groupBy("source_name", "t").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
-            joined.groupBy("source_name").agg(
-                F.count(F.lit(1)).alias("rows"),
+            per_run.groupBy("source_name").agg(
+                F.sum("n").alias("rows"),
                 F.min("t").alias("oldest_sync"),
-                F.max("newest_sync").alias("newest_sync"),
-                F.count(F.when(F.col("t") < F.col("newest_sync"), F.lit(1))).alias("stale_rows"),
-                F.count(F.when(F.col("t").isNull(), F.lit(1))).alias("null_lineage_rows"),
-            ).select(F.lit(name).alias("table_name"), "source_name", "rows", "oldest_sync", "newest_sync", "stale_rows", "null_lineage_rows")
+                F.max("t").alias("newest_sync"),
+                (F.coalesce(F.sum(F.when(F.col("t").isNotNull(), F.col("n"))), F.lit(0)) - F.coalesce(F.max_by("n", "t"), F.lit(0))).alias("stale_rows"),
+                F.coalesce(F.sum(F.when(F.col("t").isNull(), F.col("n"))), F.lit(0)).alias("null_lineage_rows"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                "source_name",
+                F.col("rows").cast("bigint").alias("rows"),
+                "oldest_sync",
+                "newest_sync",
+                F.col("stale_rows").cast("bigint").alias("stale_rows"),
+                F.col("null_lineage_rows").cast("bigint").alias("null_lineage_rows"),
+            )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -50,23 +50,47 @@ def latest_per_key(df: DataFrame, keys, order_by=(), reject_nulls: bool = True)
     cols = df.columns
     src = reject_null_keys(df, keys) if reject_nulls else df
     ordering = F.struct(*[F.col(_q(c)) for c in order_by], row_hash(cols).alias("__tie"))
-    picked = src.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.max_by(F.struct(*[F.col(_q(c)) for c in cols]), ordering).alias("__row"))
-    return picked.select(*[F.col("__row")[c].alias(c) for c in cols])
+    values = [c for c in cols if c not in keys]
+    picked = src.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.max_by(F.struct(*[F.col(_q(c)) for c in values]), ordering).alias("__row"))
+    # Keys come from the grouping columns so the result keeps its hash
+    # partitioning on the key, and a later join on it needs no new shuffle.
+    return picked.select(*[F.col(_q(c)) if c in keys else F.col("__row")[c].alias(c) for c in cols])
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys, right_prefix: str) -> Column:
-    conds = [left[_q(k)].eqNullSafe(right[_q(right_prefix + k)]) for k in keys]
+    # Batch keys are never NULL (rejected upstream), so plain equality is exact:
+    # a target row with a NULL key part never matches.  Plain equality also
+    # lets the join reuse the batch's hash partitioning on the key.
+    conds = [left[_q(k)] == right[_q(right_prefix + k)] for k in keys]
     return reduce(lambda a, b: a & b, conds)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None) -> DataFrame:
+def measured_bytes(df: DataFrame) -> int:
+    """An upper bound of a DataFrame's size: its JSON text plus 8 bytes a field.
+
+    One pass over the DataFrame; used to prove a side small enough to
+    broadcast rather than trusting plan estimates.
+    """
+    n_fields = max(len(df.columns), 1)
+    row = F.octet_length(F.to_json(F.struct(*[F.col(_q(c)) for c in df.columns]))) + F.lit(8 * n_fields)
+    total = df.agg(F.sum(row)).first()[0]
+    return int(total or 0)
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None, broadcast_batch: bool = False) -> DataFrame:
     """Insert new keys; on a match take every batch column (NULLs included).
 
     Columns only the target has keep the target's values on matched rows (or
     only ``keep_from_target`` when given).  Batch columns new to the target
     are NULL on unmatched target rows.  The batch must hold one row per key
-    (see ``latest_per_key``).  One full outer join on the key: each side is
-    shuffled once and keys are unique on both sides, so no key is hot.
+    (see ``latest_per_key``).
+
+    By default this is one full outer join on the key: each side is shuffled
+    once, and keys are unique on both sides, so no key is hot.  With
+    ``broadcast_batch`` (for a batch whose size was measured, see
+    ``measured_bytes``) the batch is broadcast instead: the target is scanned
+    once for the merge and once more for its key column alone, and is never
+    shuffled.
     """
     keys = list(keys)
     batch_cols = batch.columns
@@ -74,21 +98,35 @@ def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None) ->
     if keep_from_target is not None:
         target_only = [c for c in target_only if c in keep_from_target]
     b = batch.select(*[F.col(_q(c)).alias(_BATCH + c) for c in batch_cols], F.lit(True).alias(_IN_BATCH))
-    joined = target.join(b, _key_condition(target, b, keys, _BATCH), "full_outer")
-    in_batch = F.col(_IN_BATCH).isNotNull()
-    out_cols = []
     target_types = dict((f.name, f.dataType) for f in target.schema.fields)
-    for c in target.columns:
-        if c in batch_cols:
-            out_cols.append(F.when(in_batch, F.col(_q(_BATCH + c))).otherwise(F.col(_q(c)).cast(batch.schema[c].dataType)).alias(c))
-        elif c in target_only:
-            out_cols.append(F.col(_q(c)).alias(c))
-        else:
-            out_cols.append(F.when(in_batch, F.lit(None)).otherwise(F.col(_q(c))).cast(target_types[c]).alias(c))
-    for c in batch_cols:
-        if c not in target.columns:
-            out_cols.append(F.col(_q(_BATCH + c)).alias(c))
-    return joined.select(*out_cols)
+    in_batch = F.col(_IN_BATCH).isNotNull()
+
+    def merged_columns():
+        out_cols = []
+        for c in target.columns:
+            if c in batch_cols:
+                out_cols.append(F.when(in_batch, F.col(_q(_BATCH + c))).otherwise(F.col(_q(c)).cast(batch.schema[c].dataType)).alias(c))
+            elif c in target_only:
+                out_cols.append(F.col(_q(c)).alias(c))
+            else:
+                out_cols.append(F.when(in_batch, F.lit(None)).otherwise(F.col(_q(c))).cast(target_types[c]).alias(c))
+        for c in batch_cols:
+            if c not in target.columns:
+                out_cols.append(F.col(_q(_BATCH + c)).alias(c))
+        return out_cols
+
+    if not broadcast_batch:
+        joined = target.join(b, _key_condition(target, b, keys, _BATCH), "full_outer")
+        return joined.select(*merged_columns())
+
+    updated = target.join(F.broadcast(b), _key_condition(target, b, keys, _BATCH), "left").select(*merged_columns())
+    batch_keys = batch.select(*[F.col(_q(k)) for k in keys])
+    matched = target.select(*[F.col(_q(k)) for k in keys]).join(F.broadcast(batch_keys), keys, "left_semi").distinct()
+    fresh = batch.join(matched, keys, "left_anti")
+    fresh_cols = [
+        (F.col(_q(c)) if c in batch_cols else F.lit(None).cast(target_types[c])).alias(c) for c in target.columns
+    ] + [F.col(_q(c)) for c in batch_cols if c not in target.columns]
+    return updated.unionByName(fresh.select(*fresh_cols))
 
 
 def _stale_predicate(source_name: str, sync_time) -> Column:
