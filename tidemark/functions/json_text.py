@@ -3,8 +3,10 @@
 Spark can read a value at a path but cannot set or delete one, and parsing a
 document into a map or variant reorders keys and rewrites numbers.  Redaction
 hashes the raw text of a value, so the edits here work on character spans of
-the original text: a document is scanned once into a tree of spans, the paths
-are resolved against that original tree, and the edits are spliced in.
+the original text.  A document is validated once by the C JSON parser; paths
+are then resolved against the original text by walking only the containers
+along each path (other values are skipped by a regular expression), and the
+edits are spliced in.  Whole-document edits visit every string token once.
 
 Paths are dotted keys; a number selects an array element; ``#`` selects every
 element of an array; ``\\.`` escapes a dot inside a key.  Text that is not
@@ -17,133 +19,91 @@ import hashlib
 import json
 import re
 
-_NUMBER = re.compile(r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?")
-_WS = " \t\n\r"
+_STRING = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"', re.S)
+_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]', re.S)
+_SCALAR = re.compile(r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null")
 
 
 class JsonSyntaxError(ValueError):
     pass
 
 
-class Node:
-    """A value in a document: kind and [start, end) span in the text."""
+def _reject_constant(name):
+    raise JsonSyntaxError(f"{name} is not JSON")
 
-    __slots__ = ("kind", "start", "end", "members", "items")
 
-    def __init__(self, kind, start):
-        self.kind = kind
-        self.start = start
-        self.end = start
-        self.members = None  # objects: list of (key_start, key_end, key, value)
-        self.items = None  # arrays: list of Node
-
-
-class _Scanner:
-    def __init__(self, text: str):
-        self.text = text
-        self.i = 0
-
-    def ws(self):
-        t, i = self.text, self.i
-        while i < len(t) and t[i] in _WS:
-            i += 1
-        self.i = i
-
-    def string_end(self, i):
-        t = self.text
-        i += 1
-        while True:
-            j = t.find('"', i)
-            if j < 0:
-                raise JsonSyntaxError("unterminated string")
-            k = j - 1
-            while t[k] == "\\":
-                k -= 1
-            if (j - k) % 2 == 1:
-                return j + 1
-            i = j + 1
-
-    def value(self) -> Node:
-        self.ws()
-        t = self.text
-        if self.i >= len(t):
-            raise JsonSyntaxError("unexpected end")
-        c = t[self.i]
-        node = Node("", self.i)
-        if c == "{":
-            node.kind, node.members = "object", []
-            self.i += 1
-            self.ws()
-            if t[self.i : self.i + 1] == "}":
-                self.i += 1
-            else:
-                while True:
-                    self.ws()
-                    if t[self.i : self.i + 1] != '"':
-                        raise JsonSyntaxError("expected key")
-                    ks = self.i
-                    ke = self.string_end(ks)
-                    self.i = ke
-                    self.ws()
-                    if t[self.i : self.i + 1] != ":":
-                        raise JsonSyntaxError("expected colon")
-                    self.i += 1
-                    val = self.value()
-                    node.members.append((ks, ke, json.loads(t[ks:ke]), val))
-                    self.ws()
-                    c = t[self.i : self.i + 1]
-                    self.i += 1
-                    if c == "}":
-                        break
-                    if c != ",":
-                        raise JsonSyntaxError("expected comma")
-        elif c == "[":
-            node.kind, node.items = "array", []
-            self.i += 1
-            self.ws()
-            if t[self.i : self.i + 1] == "]":
-                self.i += 1
-            else:
-                while True:
-                    node.items.append(self.value())
-                    self.ws()
-                    c = t[self.i : self.i + 1]
-                    self.i += 1
-                    if c == "]":
-                        break
-                    if c != ",":
-                        raise JsonSyntaxError("expected comma")
-        elif c == '"':
-            node.kind = "string"
-            self.i = self.string_end(self.i)
-            json.loads(t[node.start : self.i])
-        else:
-            for lit in ("true", "false", "null"):
-                if t.startswith(lit, self.i):
-                    node.kind = "literal"
-                    self.i += len(lit)
-                    break
-            else:
-                m = _NUMBER.match(t, self.i)
-                if not m or m.end() == self.i:
-                    raise JsonSyntaxError("unexpected character")
-                node.kind = "number"
-                self.i = m.end()
-        node.end = self.i
-        return node
-
-
-def parse(text: str) -> Node:
-    """Scan a whole document; raise ``JsonSyntaxError`` when it is not JSON."""
-    s = _Scanner(text)
+def _validate(text: str) -> None:
+    """Reject text that is not one JSON document (checked by the C parser)."""
     try:
-        root = s.value()
-    except (IndexError, json.JSONDecodeError) as e:
-        raise JsonSyntaxError(str(e)) from None
-    s.ws()
-    if s.i != len(text):
-        raise JsonSyntaxError("trailing text")
-    return root
+        json.loads(text, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        raise JsonSyntaxError("not JSON") from None
+
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _ws(t: str, i: int) -> int:
+    return _SPACE.match(t, i).end()
+
+
+def _key(raw: str) -> str:
+    return raw[1:-1] if "\\" not in raw else json.loads(raw)
+
+
+def _value_end(t: str, i: int) -> int:
+    """End of the (valid) value starting at ``i``, skipping nested content."""
+    c = t[i]
+    if c == '"':
+        return _STRING.match(t, i).end()
+    if c in "{[":
+        depth = 0
+        for m in _TOKEN.finditer(t, i):
+            g = m.group()
+            if g == "{" or g == "[":
+                depth += 1
+            elif g == "}" or g == "]":
+                depth -= 1
+                if depth == 0:
+                    return m.end()
+        raise JsonSyntaxError("unbalanced")
+    return _SCALAR.match(t, i).end()
+
+
+def _kind(t: str, i: int) -> str:
+    c = t[i]
+    return {"{": "object", "[": "array", '"': "string"}.get(c, "scalar")
+
+
+def _members(t: str, i: int):
+    """``(key_start, key_end, key, value_start, value_end)`` of the object at ``i``."""
+    i = _ws(t, i + 1)
+    if t[i] == "}":
+        return
+    while True:
+        ke = _STRING.match(t, i).end()
+        key = _key(t[i:ke])
+        vs = _ws(t, t.index(":", ke) + 1)
+        ve = _value_end(t, vs)
+        yield i, ke, key, vs, ve
+        j = _ws(t, ve)
+        if t[j] == "}":
+            return
+        i = _ws(t, j + 1)
+
+
+def _items(t: str, i: int):
+    """``(start, end)`` of the elements of the array at ``i``."""
+    i = _ws(t, i + 1)
+    if t[i] == "]":
+        return
+    while True:
+        e = _value_end(t, i)
+        yield i, e
+        j = _ws(t, e)
+        if t[j] == "]":
+            return
+        i = _ws(t, j + 1)
 
 
 def split_path(path: str) -> list[str]:
@@ -165,30 +125,39 @@ def split_path(path: str) -> list[str]:
     return parts
 
 
-def _find(node: Node, segs: list[str], parent=None, index=None, out=None):
-    """All (parent, index, node) triples that a path selects."""
-    if out is None:
-        out = []
+def _find(t: str, i: int, segs: list[str], out: list, container=None, index=None):
+    """Every value a path selects, as ``(container, index, start, end)``.
+
+    ``container`` is ``(kind, start)`` of the enclosing object or array.  Only
+    the containers along the path are walked; other values are skipped.
+    """
     if not segs:
-        out.append((parent, index, node))
+        out.append((container, index, i, _value_end(t, i)))
         return out
     seg, rest = segs[0], segs[1:]
-    if node.kind == "object":
-        for i, (_, _, key, val) in enumerate(node.members):
+    kind = _kind(t, i)
+    if kind == "object":
+        for n, (_, _, key, vs, _) in enumerate(_members(t, i)):
             if key == seg:
-                _find(val, rest, node, i, out)
+                _find(t, vs, rest, out, ("object", i), n)
                 break
-    elif node.kind == "array":
+    elif kind == "array":
         if seg == "#":
-            for i, item in enumerate(node.items):
-                _find(item, rest, node, i, out)
+            for n, (vs, _) in enumerate(_items(t, i)):
+                _find(t, vs, rest, out, ("array", i), n)
         elif seg.isdigit():
-            i = int(seg)
-            if i < len(node.items):
-                _find(node.items[i], rest, node, i, out)
+            want = int(seg)
+            for n, (vs, _) in enumerate(_items(t, i)):
+                if n == want:
+                    _find(t, vs, rest, out, ("array", i), n)
+                    break
     return out
 
 
+def _matches(text: str, path: str):
+    return _find(text, _ws(text, 0), split_path(path), [])
+
+
 def _splice(text: str, edits: list[tuple[int, int, str]]) -> str:
     """Apply non-overlapping edits; an edit inside another one is dropped."""
     if not edits:
@@ -209,15 +178,16 @@ def _splice(text: str, edits: list[tuple[int, int, str]]) -> str:
     return "".join(out)
 
 
-def _element_spans(container: Node):
-    if container.kind == "object":
-        return [(ks, val.end) for ks, _, _, val in container.members]
-    return [(item.start, item.end) for item in container.items]
+def _element_spans(t: str, container) -> list[tuple[int, int]]:
+    kind, start = container
+    if kind == "object":
+        return [(ks, ve) for ks, _, _, _, ve in _members(t, start)]
+    return list(_items(t, start))
 
 
-def _removal_edits(container: Node, removed: set[int]) -> list[tuple[int, int, str]]:
+def _removal_edits(t: str, container, removed: set[int]) -> list[tuple[int, int, str]]:
     """Delete elements of one container together with their separators."""
-    spans = _element_spans(container)
+    spans = _element_spans(t, container)
     n = len(spans)
     edits, i = [], 0
     while i < n:
@@ -243,8 +213,9 @@ def _guard(fn):
         if text is None:
             return None
         try:
+            _validate(text)
             return fn(text, *args, **kwargs)
-        except JsonSyntaxError:
+        except (JsonSyntaxError, AttributeError, IndexError):
             return text
 
     wrapped.__name__ = fn.__name__
@@ -255,16 +226,14 @@ def _guard(fn):
 @_guard
 def remove_paths(text: str, paths: list[str]) -> str:
     """Delete the keys or array elements named by the paths."""
-    root = parse(text)
-    by_container: dict[int, tuple[Node, set[int]]] = {}
+    by_container: dict = {}
     for path in paths:
-        for parent, index, _ in _find(root, split_path(path)):
-            if parent is None:
-                continue
-            by_container.setdefault(id(parent), (parent, set()))[1].add(index)
+        for container, index, _, _ in _matches(text, path):
+            if container is not None:
+                by_container.setdefault(container, set()).add(index)
     edits = []
-    for container, removed in by_container.values():
-        edits.extend(_removal_edits(container, removed))
+    for container, removed in by_container.items():
+        edits.extend(_removal_edits(text, container, removed))
     return _splice(text, edits)
 
 
@@ -279,19 +248,17 @@ def redact_paths(text: str, paths: list[str], prefix: str) -> str:
     With ``#`` in a path every match shares one digest: that of the JSON array
     of all matched raw texts, as a multi-match read returns it.
     """
-    root = parse(text)
     edits = []
     for path in paths:
-        segs = split_path(path)
-        matches = _find(root, segs)
+        matches = _matches(text, path)
         if not matches:
             continue
-        if "#" in segs:
-            raw = "[" + ",".join(text[n.start : n.end] for _, _, n in matches) + "]"
+        if "#" in split_path(path):
+            raw = "[" + ",".join(text[s:e] for _, _, s, e in matches) + "]"
         else:
-            raw = text[matches[0][2].start : matches[0][2].end]
+            raw = text[matches[0][2] : matches[0][3]]
         replacement = json.dumps(f"{prefix} {sha256_hex(raw)}")
-        edits.extend((n.start, n.end, replacement) for _, _, n in matches)
+        edits.extend((s, e, replacement) for _, _, s, e in matches)
     return _splice(text, edits)
 
 
@@ -322,37 +289,25 @@ def _change_case_raw(raw: str, upper: bool) -> str:
 @_guard
 def change_case_paths(text: str, paths: list[str], upper: bool) -> str:
     """Change the case of the values at the paths that hold strings."""
-    root = parse(text)
     edits = []
     for path in paths:
-        for _, _, node in _find(root, split_path(path)):
-            if node.kind == "string":
-                edits.append((node.start, node.end, _change_case_raw(text[node.start : node.end], upper)))
+        for _, _, s, e in _matches(text, path):
+            if text[s] == '"':
+                edits.append((s, e, _change_case_raw(text[s:e], upper)))
     return _splice(text, edits)
 
 
-def _walk(node: Node):
-    yield node
-    if node.kind == "object":
-        for _, _, _, val in node.members:
-            yield from _walk(val)
-    elif node.kind == "array":
-        for item in node.items:
-            yield from _walk(item)
+def _strings(text: str):
+    """Every string token with whether it is an object key."""
+    for m in _STRING.finditer(text):
+        j = _ws(text, m.end())
+        yield m.start(), m.end(), j < len(text) and text[j] == ":"
 
 
 @_guard
 def change_case_document(text: str, upper: bool) -> str:
     """Change the case of every key and string value; literals keep their text."""
-    root = parse(text)
-    edits = []
-    for node in _walk(root):
-        if node.kind == "object":
-            for ks, ke, _, _ in node.members:
-                edits.append((ks, ke, _change_case_raw(text[ks:ke], upper)))
-        elif node.kind == "string":
-            edits.append((node.start, node.end, _change_case_raw(text[node.start : node.end], upper)))
-    return _splice(text, edits)
+    return _splice(text, [(s, e, _change_case_raw(text[s:e], upper)) for s, e, _ in _strings(text)])
 
 
 _NON_WORD = re.compile(r"[^A-Za-z0-9_]")
@@ -361,14 +316,13 @@ _NON_WORD = re.compile(r"[^A-Za-z0-9_]")
 @_guard
 def sanitize_keys(text: str) -> str:
     """Replace every character outside ASCII letters, digits and ``_`` in keys."""
-    root = parse(text)
     edits = []
-    for node in _walk(root):
-        if node.kind == "object":
-            for ks, ke, key, _ in node.members:
-                clean = _NON_WORD.sub("_", key)
-                if clean != key:
-                    edits.append((ks, ke, json.dumps(clean)))
+    for s, e, is_key in _strings(text):
+        if is_key:
+            key = json.loads(text[s:e])
+            clean = _NON_WORD.sub("_", key)
+            if clean != key:
+                edits.append((s, e, json.dumps(clean)))
     return _splice(text, edits)
 
 
@@ -380,12 +334,11 @@ def strip_nul_values(text: str) -> str:
     """Remove NUL characters from string values; keys are left alone."""
     if "\\u0000" not in text:
         return text
-    root = parse(text)
     edits = []
-    for node in _walk(root):
-        if node.kind == "string":
-            raw = text[node.start : node.end]
+    for s, e, is_key in _strings(text):
+        if not is_key:
+            raw = text[s:e]
             clean = _NUL_ESCAPE.sub(lambda m: m.group(1), raw)
             if clean != raw:
-                edits.append((node.start, node.end, clean))
+                edits.append((s, e, clean))
     return _splice(text, edits)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tidemark.functions import json_text
 from tidemark.functions.hashing import DEFAULT_PREFIX
 from tidemark.functions.timestamps import parse_timestamp_text
+from tidemark.session import spread_for_python
 
 
 def _series_udf(fn):
@@ -48,7 +49,7 @@ def group_paths(df: DataFrame, paths) -> dict[str, list[str]]:
 
 
 def _with_edits(df: DataFrame, edits: dict[str, Column]) -> DataFrame:
-    return df.withColumns(edits) if edits else df
+    return spread_for_python(df).withColumns(edits) if edits else df
 
 
 def remove_json_paths(df: DataFrame, paths) -> DataFrame:
@@ -97,7 +98,7 @@ def change_case_json_paths(df: DataFrame, paths, case: str) -> DataFrame:
 def change_case_json(df: DataFrame, column: str, case: str) -> DataFrame:
     """Change the case of every key and string of a document, keeping it valid."""
     upper = _check_case(case)
-    return df.withColumn(column, edit_json(column, lambda d: json_text.change_case_document(d, upper)))
+    return _with_edits(df, {column: edit_json(column, lambda d: json_text.change_case_document(d, upper))})
 
 
 def sanitize_json_keys(df: DataFrame, columns) -> DataFrame:
