@@ -104,3 +104,28 @@ def test_widened_key_upsert_keeps_each_sources_copy(spark, folder):
     others = target.where(F.col("_source_name").isNull() | (F.col("_source_name") != "cloud-main"))
     kept = out.where(F.col("_source_name").isNull() | (F.col("_source_name") != "cloud-main")).drop("ebs_optimized", "fetched_at")
     assert kept.exceptAll(others).count() == 0 and kept.count() == others.count()
+
+
+def test_sync_tables_fans_out_with_own_steps(spark, folder, tmp_path):
+    from tidemark.operators import transforms
+    from tidemark.plans.sync import Destination, select_tables, sync_tables
+    from tidemark.session import work_dir
+    from tidemark.spec import TableSpec
+
+    specs = {
+        "cloud_instances": cloud.INSTANCES,
+        "instance_children": TableSpec("instance_children", parent="cloud_instances"),
+    }
+    assert select_tables(specs) == ["cloud_instances"]
+    assert select_tables(specs, skip_dependent=False) == ["cloud_instances", "instance_children"]
+    assert select_tables(specs, include=["instance_*"]) == ["instance_children"]
+    fetch = read_table(spark, folder, "instance_fetch")
+    dests = [
+        Destination("warehouse", work_dir(spark, "t-wh")),
+        Destination("archive", work_dir(spark, "t-ar"), "append", [transforms.Step(lambda d: transforms.remove_columns(d, ["tags"]))]),
+    ]
+    out = sync_tables({"cloud_instances": fetch}, specs, dests, cloud._ctx(), order_by={"cloud_instances": ["fetched_at"]})
+    assert out["warehouse"]["cloud_instances"].count() == fetch.select("arn").distinct().count()
+    archived = out["archive"]["cloud_instances"]
+    assert archived.count() == fetch.count() and "tags" not in archived.columns
+    assert "tags" in out["warehouse"]["cloud_instances"].columns

@@ -21,13 +21,13 @@ class UnsafeMigration(Exception):
 
 @dataclass(frozen=True)
 class ColumnChange:
-    kind: str  # add_column, keep_removed_column, drop_unique, change_type, change_key, add_not_null, remove_not_null
+    kind: str  # create_table, add_column, keep_removed_column, drop_unique, change_type, change_key, add_not_null, remove_not_null
     column: str
     detail: str = ""
 
     @property
     def safe(self) -> bool:
-        return self.kind in ("add_column", "keep_removed_column", "drop_unique")
+        return self.kind in ("create_table", "add_column", "keep_removed_column", "drop_unique")
 
 
 def plan_migration(old_schema: T.StructType, old_spec: TableSpec, new_schema: T.StructType, new_spec: TableSpec) -> list[ColumnChange]:

@@ -57,17 +57,28 @@ def merge_batches(stream: DataFrame, table: VersionedTable, apply: Callable[[Dat
     run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(each), checkpoint)
 
 
-def ingest_keyed(stream: DataFrame, table: VersionedTable, keys, ctx: SyncContext, checkpoint: str) -> None:
-    """Stamp lineage and upsert each micro-batch by key; redeliveries collapse."""
+def ingest_keyed(stream: DataFrame, table: VersionedTable, keys, ctx: SyncContext, checkpoint: str, steps=(), order_by=()) -> None:
+    """Run transformation steps on each micro-batch, stamp lineage, upsert by key.
+
+    Redeliveries collapse: a batch is reduced to one row per key (the latest
+    by ``order_by`` when given) before the upsert, and an upsert of rows
+    already present changes nothing.  Stale rows are never deleted here.
+    """
     keys = list(keys)
 
     def apply(previous, batch):
-        rows = stamp_lineage(batch.dropDuplicates(keys), ctx, replace_existing=True)
+        for step in steps:
+            batch = step(batch)
+        batch = merge.latest_per_key(batch, keys, order_by) if order_by else batch.dropDuplicates(keys)
+        rows = stamp_lineage(batch, ctx, replace_existing=True)
         return rows if previous is None else merge.upsert(previous, rows, keys)
 
     merge_batches(stream, table, apply, checkpoint)
 
 
+stream_sync = ingest_keyed
+
+
 def rollup_metrics(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Keep the latest value per run, table, client and metric in streaming state.
 
