@@ -24,9 +24,14 @@ def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "pa
 
     Copies of an id collapse: the largest non-NULL parent wins and the flag
     holds when any copy has it.  A parent that is NULL or absent from the
-    table ends the chain.  The flag
-    is true when the row or any ancestor on its chain has ``flag_col`` true.
-    Returns ``(id, root_id, depth, flagged)``.  Cycles raise an error.
+    table ends the chain.  The flag is true when the row or any ancestor on
+    its chain has ``flag_col`` true.  Returns ``(id, root_id, depth,
+    flagged)``.  Cycles raise an error.
+
+    Only unresolved rows take part in a round: rows whose pointer reached a
+    root are set aside (checkpointed once) and serve only as lookup targets,
+    so later rounds shuffle and write just the deep chains, and the popular
+    roots that resolved rows point at never become join keys again.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -43,24 +48,34 @@ def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "pa
         "flag",
         F.col("pid").isNull().alias("done"),
     ).checkpoint()
+    resolved = [state.where("done")]
+    active = state.where(~F.col("done"))
     limit = max_rounds or 64
     for _ in range(limit):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        if active.limit(1).count() == 0:
             break
-        nxt = state.select(F.col("id").alias("n_id"), F.col("ptr").alias("n_ptr"), F.col("hops").alias("n_hops"), F.col("flag").alias("n_flag"), F.col("done").alias("n_done"))
-        joined = state.join(nxt, state["ptr"] == nxt["n_id"], "left")
-        jump = ~F.col("done")
-        state = joined.select(
+        everything = resolved[0]
+        for part in resolved[1:] + [active]:
+            everything = everything.unionByName(part)
+        lookup = everything.select(
+            F.col("id").alias("n_id"), F.col("ptr").alias("n_ptr"), F.col("hops").alias("n_hops"), F.col("flag").alias("n_flag"), F.col("done").alias("n_done")
+        )
+        jumped = active.join(lookup, active["ptr"] == lookup["n_id"], "inner").select(
             "id",
-            F.when(jump, F.col("n_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(jump, F.col("hops") + F.col("n_hops")).otherwise(F.col("hops")).alias("hops"),
-            F.when(jump, F.col("flag") | F.col("n_flag")).otherwise(F.col("flag")).alias("flag"),
-            F.when(jump, F.col("n_done")).otherwise(F.col("done")).alias("done"),
+            F.col("n_ptr").alias("ptr"),
+            (F.col("hops") + F.col("n_hops")).alias("hops"),
+            (F.col("flag") | F.col("n_flag")).alias("flag"),
+            F.col("n_done").alias("done"),
         ).checkpoint()
+        resolved.append(jumped.where("done"))
+        active = jumped.where(~F.col("done"))
     else:
-        if state.where(~F.col("done")).limit(1).count() > 0:
+        if active.limit(1).count() > 0:
             raise ValueError("parent links form a cycle")
-    return state.select("id", F.col("ptr").alias("root_id"), F.col("hops").cast("int").alias("depth"), F.col("flag").alias("flagged"))
+    out = resolved[0]
+    for part in resolved[1:]:
+        out = out.unionByName(part)
+    return out.select("id", F.col("ptr").alias("root_id"), F.col("hops").cast("int").alias("depth"), F.col("flag").alias("flagged"))
 
 
 def thread_roots(items: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
