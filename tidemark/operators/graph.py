@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.merge import collapse_copies
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -92,6 +93,6 @@ def cascade_delete_within(items: DataFrame, root_flag: str, id_col: str = "id",
     closure = ancestor_closure(items, id_col, parent_col, root_flag)
     deleted = closure.where("flagged").select(F.col("id").alias(id_col))
     kept_ids = closure.where(~F.col("flagged")).select(F.col("id").alias("__keep"))
-    distinct_items = items.dropDuplicates([id_col])
+    distinct_items = collapse_copies(items, [id_col])
     survivors = distinct_items.join(kept_ids, distinct_items[id_col] == kept_ids["__keep"], "left_semi")
     return survivors, deleted

@@ -57,6 +57,19 @@ def latest_per_key(df: DataFrame, keys, order_by=(), reject_nulls: bool = True)
     return picked.select(*[F.col(_q(c)) if c in keys else F.col("__row")[c].alias(c) for c in cols])
 
 
+def collapse_copies(df: DataFrame, keys) -> DataFrame:
+    """One row per key from rows that should be copies of each other.
+
+    Identical copies come out unchanged.  Where copies disagree, each column
+    takes its largest non-NULL value, so a copy missing a field never wipes
+    it out; the choice is the same on every run and at any partitioning.
+    """
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    merged = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(*[F.max(F.col(_q(c))).alias(c) for c in others])
+    return merged.select(*[F.col(_q(c)) for c in df.columns])
+
+
 def _key_condition(left: DataFrame, right: DataFrame, keys, right_prefix: str) -> Column:
     # Batch keys are never NULL (rejected upstream), so plain equality is exact:
     # a target row with a NULL key part never matches.  Plain equality also

@@ -29,7 +29,8 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items(spark, data_dir).dropDuplicates(["id"])
+    """One row per item id; copies collapse (see ``merge.collapse_copies``)."""
+    return merge.collapse_copies(items(spark, data_dir), ["id"])
 
 
 def item_payload_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def item_incremental_sync(spark: SparkSession, data_dir: str, cursor: int = 4000
     store = CursorStore(spark, f"{root}/_cursor")
     current = store.load(default=cursor)
     ctx = SyncContext(SYNC_TIME_JULY, "news")
-    picked = incremental_by_id(items(spark, data_dir), current, "id").dropDuplicates(["id"])
+    picked = merge.collapse_copies(incremental_by_id(items(spark, data_dir), current, "id"), ["id"])
     batch = lineage.stamp_lineage(resolve_columns(picked, seconds_columns=["time"]), ctx, replace_existing=True)
     table = VersionedTable(spark, f"{root}/news_items")
     existing = table.read()

@@ -120,14 +120,18 @@ _ORDER = ("emitted_at", "sync_id", "seq")
 
 
 def latest_inserts(messages: DataFrame) -> DataFrame:
-    """The last insert per (table_name, record id) in message order."""
+    """The last insert per (table_name, record id) in message order.
+
+    An insert whose record carries no id addresses no row and is left out.
+    """
     inserts = messages.where(F.col("kind") == "insert").select(
         "table_name",
-        F.get_json_object("record", "$.id").cast("bigint").alias("id"),
+        F.get_json_object("record", "$.id").try_cast("bigint").alias("id"),
         "record",
         *_ORDER,
     )
-    return merge.latest_per_key(inserts, ["table_name", "id"], list(_ORDER))
+    keyed = inserts.where(F.col("id").isNotNull() & F.col("table_name").isNotNull())
+    return merge.latest_per_key(keyed, ["table_name", "id"], list(_ORDER), reject_nulls=False)
 
 
 def delete_messages(messages: DataFrame) -> DataFrame:
