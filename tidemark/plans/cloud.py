@@ -402,3 +402,38 @@ def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def fetch_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instances fetched more than once: rows, distinct versions, and ties at the latest fetch.
+
+    Three partially aggregated passes and no join: versions per (arn, row),
+    then per (arn, fetched_at), then per arn.  ``latest_versions`` above 1
+    means distinct rows share the newest ``fetched_at``, where a sync's
+    choice of row is arbitrary.
+    """
+    fetch = read_table(spark, data_dir, "instance_fetch")
+    others = [c for c in fetch.columns if c not in ("arn", "fetched_at")]
+    versions = fetch.groupBy("arn", "fetched_at", F.struct(*others).alias("__row")).agg(F.count(F.lit(1)).alias("n"))
+    per_time = versions.groupBy("arn", "fetched_at").agg(F.count(F.lit(1)).alias("v"), F.sum("n").alias("n"))
+    per_arn = per_time.groupBy("arn").agg(
+        F.sum("n").cast("bigint").alias("fetches"),
+        F.sum("v").cast("bigint").alias("versions"),
+        F.max("fetched_at").alias("latest_fetched_at"),
+        F.max_by("v", "fetched_at").cast("bigint").alias("latest_versions"),
+    )
+    return per_arn.where(F.col("fetches") > 1)
+
+
+def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the env tag that normalize (trim, lower case) to the same value.
+
+    The variant list per value is bounded by the number of distinct
+    spellings, not by rows: rows are first counted per spelling.
+    """
+    env = F.get_json_object(F.col("tags"), "$.env")
+    raw = read_table(spark, data_dir, "cloud_instances").select(env.alias("raw")).where(F.col("raw").isNotNull())
+    spellings = raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy(F.lower(F.trim(F.col("raw"))).alias("env")).agg(
+        F.sort_array(F.collect_list("raw")).alias("variants"), F.sum("n").cast("bigint").alias("rows")
+    )

@@ -128,3 +128,10 @@ def item_embedding_index(spark: SparkSession, data_dir: str, embedder=None) -> D
     table = VersionedTable(spark, work_dir(spark, "item_embedding_index"))
     table.commit(index)
     return table.read()
+
+
+def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items replying to a parent that is missing from the table (copies collapsed)."""
+    distinct = distinct_items(spark, data_dir).select("id", "parent", "type", "by", "time")
+    present = distinct.select(F.col("id").alias("__pid"))
+    return distinct.where(F.col("parent").isNotNull()).join(present, F.col("parent") == present["__pid"], "left_anti")
