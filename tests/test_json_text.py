@@ -1,4 +1,4 @@
-"""Span-preserving JSON edits, on the reference's own fixture documents."""
+"""Span-preserving JSON edits on small fixture documents, odd spacing included."""
 
 import json
 

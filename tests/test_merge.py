@@ -9,13 +9,13 @@ from pyspark.sql import types as T
 from tidemark.operators import evolve, merge
 from tidemark.spec import TableSpec
 
-T0 = dt.datetime(2025, 6, 29)
-T1 = dt.datetime(2025, 6, 30)
+EARLIER = dt.datetime(2025, 6, 29)
+LATER = dt.datetime(2025, 6, 30)
 
 
 def test_latest_per_key_keeps_whole_latest_rows(spark):
     df = spark.createDataFrame(
-        [(1, "foo", 20, T0), (1, "foo", 21, T1), (2, "bar", 5, T0), (2, "bar", 6, T0)],
+        [(1, "foo", 20, EARLIER), (1, "foo", 21, LATER), (2, "bar", 5, EARLIER), (2, "bar", 6, EARLIER)],
         "id bigint, name string, age bigint, at timestamp",
     )
     out = {(r.id, r.age) for r in merge.latest_per_key(df, ["id", "name"], ["at"]).collect()}
@@ -24,7 +24,7 @@ def test_latest_per_key_keeps_whole_latest_rows(spark):
 
 
 def test_latest_per_key_is_stable_and_partition_independent(spark):
-    rows = [(k % 7, k, T0 if k % 3 else T1) for k in range(200)]
+    rows = [(k % 7, k, EARLIER if k % 3 else LATER) for k in range(200)]
     df = spark.createDataFrame(rows, "k int, v int, at timestamp")
     a = sorted(merge.latest_per_key(df.repartition(1), ["k"], ["at"]).collect())
     b = sorted(merge.latest_per_key(df.repartition(13), ["k"], ["at"]).collect())
@@ -55,15 +55,15 @@ def test_upsert_twice_changes_nothing(spark):
 
 
 def test_delete_stale_spares_other_sources_and_null_lineage(spark):
-    rows = [("main", T0), ("main", T1), ("main_1_2", T0), (None, T0), ("main", None), ("other", T0)]
+    rows = [("main", EARLIER), ("main", LATER), ("main_1_2", EARLIER), (None, EARLIER), ("main", None), ("other", EARLIER)]
     df = spark.createDataFrame(rows, "_source_name string, _sync_time timestamp")
-    left = merge.delete_stale(df, "main", T1).collect()
-    assert sorted((r[0] or "", r[1] or T0) for r in left) == sorted(
-        [("main", T1), ("main_1_2", T0), ("", T0), ("main", T0), ("other", T0)]
+    left = merge.delete_stale(df, "main", LATER).collect()
+    assert sorted((r[0] or "", r[1] or EARLIER) for r in left) == sorted(
+        [("main", LATER), ("main_1_2", EARLIER), ("", EARLIER), ("main", EARLIER), ("other", EARLIER)]
     )
-    assert merge.delete_stale(df, "main", T1, errored=True).count() == 6
+    assert merge.delete_stale(df, "main", LATER, errored=True).count() == 6
     with pytest.raises(ValueError):
-        merge.delete_stale(df, "main", T1, group_id="2025-07-01")
+        merge.delete_stale(df, "main", LATER, group_id="2025-07-01")
 
 
 def test_record_delete_groups(spark):

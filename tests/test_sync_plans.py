@@ -129,3 +129,19 @@ def test_sync_tables_fans_out_with_own_steps(spark, folder, tmp_path):
     archived = out["archive"]["cloud_instances"]
     assert archived.count() == fetch.count() and "tags" not in archived.columns
     assert "tags" in out["warehouse"]["cloud_instances"].columns
+
+
+def test_incremental_syncs_resume_from_saved_cursors(spark, folder):
+    from tidemark.plans import forms, items
+    from tidemark.session import work_dir
+
+    state = work_dir(spark, "t-items")
+    first = items.item_incremental_sync(spark, folder, state_dir=state)
+    again = items.item_incremental_sync(spark, folder, state_dir=state)
+    assert first.count() > 0 and again.count() == first.count()
+    assert again.select("id").distinct().count() == again.count()
+    rstate = work_dir(spark, "t-responses")
+    r1 = forms.response_incremental_sync(spark, folder, state_dir=rstate)
+    r2 = forms.response_incremental_sync(spark, folder, state_dir=rstate)
+    assert r2.count() == r1.count()
+    assert r2.groupBy("form_id", "response_id").count().where("count > 1").count() == 0

@@ -1,4 +1,4 @@
-"""Jobs over survey forms and their responses (a parent table and its child).
+"""Jobs over questionnaire forms and their responses (a parent table and its child).
 
 Responses are keyed on (form_id, response_id) and arrive with exact repeats;
 JSON columns hold metadata, answers, hidden fields (personal data),
@@ -148,18 +148,21 @@ def response_answers_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def response_incremental_sync(spark: SparkSession, data_dir: str, cursor: str = "2025-04-01T00:00:00Z") -> DataFrame:
+def response_incremental_sync(spark: SparkSession, data_dir: str, cursor: str = "2025-04-01T00:00:00Z", state_dir: str | None = None) -> DataFrame:
     """Fetch responses submitted at or after each form's cursor; save cursors after the write.
 
     Cursors live in a versioned ``(form_id, cursor)`` table, one row per
     form.  Selected rows are upserted into the responses table first; only
     then are the advanced cursors committed, so a stop before that point
-    repeats the fetch instead of losing rows.
+    repeats the fetch instead of losing rows.  A rerun with the same
+    ``state_dir`` resumes from the saved cursors.
     """
     ctx = SyncContext(SYNC_TIME_JULY, "forms")
-    root = work_dir(spark, "response_incremental_sync")
+    root = state_dir or work_dir(spark, "response_incremental_sync")
     cursors = VersionedTable(spark, f"{root}/_cursors")
-    saved = cursors.read() or spark.createDataFrame([], "form_id string, cursor timestamp")
+    saved = cursors.read()
+    if saved is None:
+        saved = spark.createDataFrame([], "form_id string, cursor timestamp")
     picked = incremental_by_time(responses(spark, data_dir), saved, "submitted_at", "form_id", default_cursor=cursor)
     batch = lineage.stamp_lineage(picked.dropDuplicates(list(RESPONSE_KEY)), ctx, replace_existing=True)
     table = VersionedTable(spark, f"{root}/form_responses")
