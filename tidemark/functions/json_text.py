@@ -20,7 +20,6 @@ import json
 import re
 
 _STRING = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"', re.S)
-_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]', re.S)
 _SCALAR = re.compile(r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null")
 
 
@@ -51,22 +50,20 @@ def _key(raw: str) -> str:
     return raw[1:-1] if "\\" not in raw else json.loads(raw)
 
 
+_DECODER = json.JSONDecoder()
+
+
 def _value_end(t: str, i: int) -> int:
-    """End of the (valid) value starting at ``i``, skipping nested content."""
+    """End of the (valid) value starting at ``i``, skipping nested content.
+
+    Strings and scalars end where a regular expression stops; containers are
+    skipped by the C decoder, which is far faster than a token loop.
+    """
     c = t[i]
     if c == '"':
         return _STRING.match(t, i).end()
     if c in "{[":
-        depth = 0
-        for m in _TOKEN.finditer(t, i):
-            g = m.group()
-            if g == "{" or g == "[":
-                depth += 1
-            elif g == "}" or g == "]":
-                depth -= 1
-                if depth == 0:
-                    return m.end()
-        raise JsonSyntaxError("unbalanced")
+        return _DECODER.raw_decode(t, i)[1]
     return _SCALAR.match(t, i).end()
 
 
