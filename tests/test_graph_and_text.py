@@ -1,7 +1,6 @@
 """Parent-link closures, chunking and embedding on small made-up tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions.text import HashingEmbedder, split_recursive
 from tidemark.operators import graph, text

@@ -1,6 +1,5 @@
 """Streams equal their batch results, across a restart and out-of-order arrival."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir

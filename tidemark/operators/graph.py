@@ -11,8 +11,6 @@ checkpointed to the shared checkpoint folder to keep plans short.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

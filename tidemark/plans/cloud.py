@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tidemark.operators import audit, evolve, inventory, json_ops, lineage, merge, transforms
 from tidemark.plans.sync import plan_sync, prepare_batch, run_summary
 from tidemark.plans.versions import VersionedTable
-from tidemark.session import checkpoint_root, ensure_checkpoint_dir, read_table, work_dir
+from tidemark.session import ensure_checkpoint_dir, read_table, work_dir
 from tidemark.sinks import files as file_sink
 from tidemark.sinks import messages as message_sink
 from tidemark.sources.files import scan_files
@@ -41,10 +41,6 @@ def _ctx(source: str = MAIN_SOURCE, sync_time: str = SYNC_TIME_JULY, **kw) -> Sy
     return SyncContext(sync_time, source, **kw)
 
 
-def _fetch_spec(keys=("arn",)) -> TableSpec:
-    return TableSpec("cloud_instances", keys=tuple(keys), not_null=INSTANCES.not_null)
-
-
 def latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched instances reduced to one row per arn, latest ``fetched_at`` first."""
     return merge.latest_per_key(read_table(spark, data_dir, "instance_fetch"), ["arn"], ["fetched_at"])
