@@ -160,22 +160,28 @@ def table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def fanout_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one fetch to a keyed warehouse table and an append-only archive.
 
-    The fetch is read once and checkpointed; each destination applies its
-    own steps to that same batch.
+    The fetch is read once and checkpointed; the warehouse upserts it into
+    the instance table and deletes stale rows, the archive drops the tags
+    column and appends every fetched row.
     """
-    ensure_checkpoint_dir(spark)
-    fetched = read_table(spark, data_dir, "instance_fetch").checkpoint()
-    ctx = _ctx()
+    from tidemark.plans.sync import Destination, sync_tables
+
     root = work_dir(spark, "fanout_sync")
-    warehouse = plan_sync(read_table(spark, data_dir, "cloud_instances"), fetched, ctx, INSTANCES, order_by=["fetched_at"])
-    wh_table = VersionedTable(spark, f"{root}/warehouse/cloud_instances")
-    wh_table.commit(warehouse.table)
-    archive_batch = transforms.remove_columns(lineage.stamp_lineage(fetched, ctx), ["tags"])
-    ar_table = VersionedTable(spark, f"{root}/archive/cloud_instances")
-    ar_table.commit(archive_batch)
+    destinations = [
+        Destination("warehouse", f"{root}/warehouse", "overwrite-delete-stale"),
+        Destination("archive", f"{root}/archive", "append", [transforms.Step(lambda d: transforms.remove_columns(d, ["tags"]))]),
+    ]
+    result = sync_tables(
+        {"cloud_instances": read_table(spark, data_dir, "instance_fetch")},
+        {"cloud_instances": INSTANCES},
+        destinations,
+        _ctx(),
+        order_by={"cloud_instances": ["fetched_at"]},
+        targets={"warehouse": {"cloud_instances": read_table(spark, data_dir, "cloud_instances")}},
+    )
     rows = [
-        ("warehouse", "overwrite-delete-stale", warehouse.batch.count(), wh_table.read().count()),
-        ("archive", "append", archive_batch.count(), ar_table.read().count()),
+        (d.name, d.write_mode, result.written[d.name]["cloud_instances"].count(), result[d.name]["cloud_instances"].count())
+        for d in destinations
     ]
     return spark.createDataFrame(rows, "destination string, write_mode string, rows_written bigint, rows_after bigint")
 
