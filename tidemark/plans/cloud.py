@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import audit, evolve, inventory, json_ops, lineage, merge, transforms
+from tidemark.operators import audit, evolve, inventory, json_ops, merge, transforms
 from tidemark.plans.sync import plan_sync, prepare_batch, run_summary
 from tidemark.plans.versions import VersionedTable
-from tidemark.session import ensure_checkpoint_dir, read_table, work_dir
+from tidemark.session import read_table, work_dir
 from tidemark.sinks import files as file_sink
 from tidemark.sinks import messages as message_sink
 from tidemark.sources.files import scan_files
