@@ -205,12 +205,26 @@ def _removal_edits(t: str, container, removed: set[int]) -> list[tuple[int, int,
     return edits
 
 
+def _cannot_match(text: str, paths) -> bool:
+    """True when no path can match: a key it needs is absent from the text.
+
+    Only used on text without backslashes, where every key appears verbatim
+    between quotes; such documents then skip parsing altogether.
+    """
+    if "\\" in text:
+        return False
+    for path in paths:
+        keys = [seg for seg in split_path(path) if seg != "#" and not seg.isdigit()]
+        if all(f'"{k}"' in text for k in keys):
+            return False
+    return True
+
+
 def _guard(fn):
     def wrapped(text, *args, **kwargs):
         if text is None:
             return None
         try:
-            _validate(text)
             return fn(text, *args, **kwargs)
         except (JsonSyntaxError, AttributeError, IndexError):
             return text
@@ -223,6 +237,9 @@ def _guard(fn):
 @_guard
 def remove_paths(text: str, paths: list[str]) -> str:
     """Delete the keys or array elements named by the paths."""
+    if _cannot_match(text, paths):
+        return text
+    _validate(text)
     by_container: dict = {}
     for path in paths:
         for container, index, _, _ in _matches(text, path):
@@ -245,6 +262,9 @@ def redact_paths(text: str, paths: list[str], prefix: str) -> str:
     With ``#`` in a path every match shares one digest: that of the JSON array
     of all matched raw texts, as a multi-match read returns it.
     """
+    if _cannot_match(text, paths):
+        return text
+    _validate(text)
     edits = []
     for path in paths:
         matches = _matches(text, path)
@@ -286,6 +306,9 @@ def _change_case_raw(raw: str, upper: bool) -> str:
 @_guard
 def change_case_paths(text: str, paths: list[str], upper: bool) -> str:
     """Change the case of the values at the paths that hold strings."""
+    if _cannot_match(text, paths):
+        return text
+    _validate(text)
     edits = []
     for path in paths:
         for _, _, s, e in _matches(text, path):
@@ -304,6 +327,7 @@ def _strings(text: str):
 @_guard
 def change_case_document(text: str, upper: bool) -> str:
     """Change the case of every key and string value; literals keep their text."""
+    _validate(text)
     return _splice(text, [(s, e, _change_case_raw(text[s:e], upper)) for s, e, _ in _strings(text)])
 
 
@@ -313,6 +337,7 @@ _NON_WORD = re.compile(r"[^A-Za-z0-9_]")
 @_guard
 def sanitize_keys(text: str) -> str:
     """Replace every character outside ASCII letters, digits and ``_`` in keys."""
+    _validate(text)
     edits = []
     for s, e, is_key in _strings(text):
         if is_key:
@@ -331,6 +356,7 @@ def strip_nul_values(text: str) -> str:
     """Remove NUL characters from string values; keys are left alone."""
     if "\\u0000" not in text:
         return text
+    _validate(text)
     edits = []
     for s, e, is_key in _strings(text):
         if not is_key:
