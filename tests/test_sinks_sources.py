@@ -169,3 +169,33 @@ def test_fetch_pages_follows_tokens(spark):
 
     out = fetch.fetch_pages(seeds, page, schema, partitions=2).collect()
     assert len(out) == 12 and {r.client_id for r in out} == {"c1", "c2"}
+
+
+def test_fetch_pages_streams_a_long_seed_in_bounded_batches(spark):
+    schema = T.StructType([T.StructField("client_id", T.StringType()), T.StructField("n", T.LongType())])
+    seeds = spark.createDataFrame([("big",), ("small",)], "client_id string")
+
+    def page(seed, token):
+        # stand-in API: "big" has 40 pages of 25 rows, "small" one page of 3
+        token = token or 0
+        size, last = (25, 39) if seed["client_id"] == "big" else (3, 0)
+        return [{"n": token * 100 + j} for j in range(size)], (token + 1 if token < last else None)
+
+    out = fetch.fetch_pages(seeds, page, schema, partitions=1, batch_rows=7)
+    rows = out.collect()
+    assert len(rows) == 40 * 25 + 3
+    assert len({(r.client_id, r.n) for r in rows}) == len(rows)
+
+
+def test_fetch_requests_passes_request_columns(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("label", T.StringType())])
+    requests = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id bigint, hint string")
+
+    def answer(request):
+        # stand-in API: a request without a hint is missing
+        if request["hint"] is None:
+            raise fetch.NotFound()
+        return {"id": request["id"], "label": request["hint"].upper()}
+
+    out = fetch.fetch_requests(requests, answer, schema, batch_rows=1).collect()
+    assert sorted((r.id, r.label) for r in out) == [(1, "A"), (3, "C")]

@@ -35,32 +35,66 @@ def _with_retries(call, attempts: int, backoff: float):
             time.sleep(backoff * (2**i))
 
 
-def fetch_range(
-    spark: SparkSession,
-    lo: int,
-    hi: int,
-    fetch: Callable[[int], dict],
+def _flush(rows: list, columns: list[str]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=columns)
+    rows.clear()
+    return out
+
+
+def fetch_requests(
+    requests: DataFrame,
+    fetch: Callable[[dict], dict],
     schema: T.StructType,
-    partitions: int = 8,
     attempts: int = 5,
     backoff: float = 0.05,
+    batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Fetch every id in ``[lo, hi]``; ``fetch(id)`` returns one record dict."""
+    """Call ``fetch(request)`` for every request row, in parallel across tasks.
+
+    Each row of ``requests`` is passed to ``fetch`` as a dict; ``fetch``
+    returns one record dict, raises ``NotFound`` (no row) or ``Retryable``
+    (retried with exponential backoff).  Records are yielded in batches of at
+    most ``batch_rows``, so a task never holds more than that many records.
+    """
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list = []
         for batch in batches:
-            rows = []
-            for i in batch["id"].tolist():
+            for request in batch.to_dict("records"):
                 try:
-                    rec = _with_retries(lambda: fetch(int(i)), attempts, backoff)
+                    rec = _with_retries(lambda: fetch(request), attempts, backoff)
                 except NotFound:
                     continue
                 rows.append({n: rec.get(n) for n in names})
-            yield pd.DataFrame(rows, columns=names)
+                if len(rows) >= batch_rows:
+                    yield _flush(rows, names)
+        if rows:
+            yield _flush(rows, names)
 
+    return requests.mapInPandas(run, schema)
+
+
+def fetch_range(
+    spark: SparkSession,
+    lo: int,
+    hi: int,
+    fetch: Callable[[int], dict],
+    schema: T.StructType,
+    partitions: int | None = None,
+    ids_per_task: int = 100_000,
+    attempts: int = 5,
+    backoff: float = 0.05,
+) -> DataFrame:
+    """Fetch every id in ``[lo, hi]``; ``fetch(id)`` returns one record dict.
+
+    The range is split into tasks of about ``ids_per_task`` ids (at least one
+    per core), so a lost executor costs only its slices.
+    """
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-(hi - lo + 1) // ids_per_task))
     ids = spark.range(lo, hi + 1, numPartitions=partitions)
-    return ids.mapInPandas(run, schema)
+    return fetch_requests(ids, lambda request: fetch(int(request["id"])), schema, attempts, backoff)
 
 
 def fetch_pages(
@@ -71,27 +105,35 @@ def fetch_pages(
     partitions: int | None = None,
     attempts: int = 5,
     backoff: float = 0.05,
+    batch_rows: int = 10_000,
 ) -> DataFrame:
     """Follow pages per seed, in parallel across seeds.
 
     ``fetch_page(seed, token)`` returns ``(records, next_token)``; a None
     token ends the seed.  The token may be a page number, a cursor or a next
-    link.  Every record is tagged with its seed's ``seed_id``.
+    link.  Every record is tagged with its seed's ``seed_id``.  Pages of one
+    seed are followed in order by one task, as the token of a page is only
+    known after the page before it; records leave the task in batches of at
+    most ``batch_rows``, so a seed with very many pages streams through.
     """
     names = [f.name for f in schema.fields if f.name != seed_id]
+    columns = [f.name for f in schema.fields]
     src = seeds.repartition(partitions, seed_id) if partitions else seeds
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list = []
         for batch in batches:
-            rows = []
             for seed in batch.to_dict("records"):
                 token = None
                 while True:
                     records, token = _with_retries(lambda: fetch_page(seed, token), attempts, backoff)
                     for rec in records:
                         rows.append({seed_id: seed[seed_id], **{n: rec.get(n) for n in names}})
+                        if len(rows) >= batch_rows:
+                            yield _flush(rows, columns)
                     if token is None:
                         break
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+        if rows:
+            yield _flush(rows, columns)
 
     return src.mapInPandas(run, schema)
