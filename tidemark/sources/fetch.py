@@ -35,6 +35,13 @@ def _with_retries(call, attempts: int, backoff: float):
             time.sleep(backoff * (2**i))
 
 
+def _records(batch: pd.DataFrame) -> Iterator[dict]:
+    """The rows of a batch as dicts of Python values, built column-wise."""
+    names = list(batch.columns)
+    for values in zip(*[batch[c].tolist() for c in names]):
+        yield dict(zip(names, values))
+
+
 def _flush(rows: list, columns: list[str]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=columns)
     rows.clear()
@@ -61,7 +68,7 @@ def fetch_requests(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list = []
         for batch in batches:
-            for request in batch.to_dict("records"):
+            for request in _records(batch):
                 try:
                     rec = _with_retries(lambda: fetch(request), attempts, backoff)
                 except NotFound:
@@ -123,7 +130,7 @@ def fetch_pages(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list = []
         for batch in batches:
-            for seed in batch.to_dict("records"):
+            for seed in _records(batch):
                 token = None
                 while True:
                     records, token = _with_retries(lambda: fetch_page(seed, token), attempts, backoff)
