@@ -63,3 +63,26 @@ def test_replay_change_log_semantics(spark):
     df = df.withColumn("emitted_at", F.to_timestamp("emitted_at")).withColumn("error", F.lit(None).cast("string"))
     out = {(r.table_name, r.id): (r.status, r.sync_id) for r in sync.replay_change_log(df).collect()}
     assert out == {("t", 1): ("new", "s2"), ("t", 2): ("open", "s1")}
+
+
+def test_repeated_delete_clauses_act_as_their_latest(spark):
+    # made-up message log: the same delete sent three times, with inserts between the copies
+    by_id = '[{"operator":"or","predicates":[{"column":"id","value":7}]}]'
+    by_status = '[{"operator":"and","predicates":[{"column":"status","value":"stale"}]}]'
+    log = [
+        ("s1", 0, "insert", "t", '{"id":7,"status":"a"}', None, "2025-01-01 00:00:00"),
+        ("s1", 1, "delete_record", "t", None, by_id, "2025-01-01 00:00:01"),
+        ("s1", 2, "insert", "t", '{"id":7,"status":"b"}', None, "2025-01-01 00:00:02"),
+        ("s1", 3, "delete_record", "t", None, by_id, "2025-01-01 00:00:03"),
+        ("s1", 4, "insert", "t", '{"id":8,"status":"stale"}', None, "2025-01-01 00:00:04"),
+        ("s1", 5, "delete_record", "t", None, by_status, "2025-01-01 00:00:05"),
+        ("s1", 6, "insert", "t", '{"id":9,"status":"stale"}', None, "2025-01-01 00:00:06"),
+        ("s1", 7, "delete_record", "t", None, by_status, "2025-01-01 00:00:07"),
+        ("s1", 8, "insert", "t", '{"id":10,"status":"stale"}', None, "2025-01-01 00:00:08"),
+        ("s2", 0, "delete_record", "u", None, by_id, "2025-01-01 00:00:09"),
+        ("s2", 1, "insert", "t", '{"id":7,"status":"c"}', None, "2025-01-02 00:00:00"),
+    ]
+    df = spark.createDataFrame(log, "sync_id string, seq bigint, kind string, table_name string, record string, where_clause string, emitted_at string")
+    df = df.withColumn("emitted_at", F.to_timestamp("emitted_at")).withColumn("error", F.lit(None).cast("string"))
+    out = {(r.table_name, r.id): r.status for r in sync.replay_change_log(df).collect()}
+    assert out == {("t", 7): "c", ("t", 10): "stale"}

@@ -145,11 +145,15 @@ def apply_change_log(inserts: DataFrame, deletes: DataFrame) -> DataFrame:
     predicate group holds on that row's values.  Matching is an equi-join of
     predicates with the rows' field values, so deletes by id touch one key;
     a delete with no groups removes every earlier row of its table through a
-    per-table aggregate, not a join of all rows.
+    per-table aggregate, not a join of all rows.  Repeated deletes with the
+    same clause collapse to the latest one first: it removes every row any of
+    them would, so a clause sent many times is joined with the rows once.
     """
     order = F.struct(*[F.col(c) for c in _ORDER])
     rows = inserts.select("table_name", "id", "record", order.alias("row_order"))
-    dels = deletes.select("table_name", F.from_json("where_clause", WHERE_SCHEMA).alias("groups"), order.alias("del_order"))
+    dels = deletes.select("table_name", F.to_json(F.from_json("where_clause", WHERE_SCHEMA)).alias("clause"), order.alias("del_order"))
+    dels = dels.groupBy("table_name", "clause").agg(F.max("del_order").alias("del_order"))
+    dels = dels.select("table_name", F.from_json("clause", WHERE_SCHEMA).alias("groups"), "del_order")
     dels = dels.withColumn("del_id", F.sha2(F.to_json(F.col("del_order")), 256))
     empty = dels.where(F.coalesce(F.size("groups"), F.lit(0)) <= 0).groupBy("table_name").agg(F.max("del_order").alias("wipe_order"))
     preds = (
