@@ -210,9 +210,11 @@ def replay_change_log(messages: DataFrame) -> DataFrame:
 def stream_change_log(stream: DataFrame, root: str, checkpoint: str) -> None:
     """Replay a message log as it streams in, whatever the arrival order.
 
-    State is the last insert per key and every delete seen so far, each a
-    versioned table merged per micro-batch; the ticket tables and per-table
-    error counts are rewritten from that state as each batch commits.
+    State is the last insert per key and the last delete per table and
+    clause (a clause sent again removes a superset of what its earlier copies
+    removed), each a versioned table merged per micro-batch; the ticket tables
+    and per-table error counts are rewritten from that state as each batch
+    commits.
     """
     spark = stream.sparkSession
     inserts_t = VersionedTable(spark, f"{root}/_state/inserts")
@@ -228,7 +230,8 @@ def stream_change_log(stream: DataFrame, root: str, checkpoint: str) -> None:
         new_ins = latest_inserts(batch)
         ins = new_ins if prev_ins is None else merge.latest_per_key(prev_ins.unionByName(new_ins), ["table_name", "id"], list(_ORDER))
         new_del = delete_messages(batch)
-        dels = new_del if prev_del is None else prev_del.unionByName(new_del).dropDuplicates(["sync_id", "seq"])
+        seen_del = new_del if prev_del is None else prev_del.unionByName(new_del)
+        dels = merge.latest_per_key(seen_del, ["table_name", "where_clause"], list(_ORDER), reject_nulls=False)
         errs = batch.where(F.col("kind") == "error").select("table_name", "sync_id", "seq")
         errs = errs if prev_err is None else prev_err.unionByName(errs).dropDuplicates(["sync_id", "seq"])
         inserts_t.commit(ins, version=batch_id)
