@@ -199,3 +199,27 @@ def test_fetch_requests_passes_request_columns(spark):
 
     out = fetch.fetch_requests(requests, answer, schema, batch_rows=1).collect()
     assert sorted((r.id, r.label) for r in out) == [(1, "A"), (3, "C")]
+
+
+def test_fetch_numbered_pages_spreads_a_big_client(spark):
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([T.StructField("client_id", T.StringType()), T.StructField("n", T.LongType())])
+    seeds = spark.createDataFrame([("big",), ("small",), ("none",)], "client_id string")
+    sizes = {"big": 40, "small": 1, "none": 0}
+
+    def count(seed):
+        # stand-in API: the page count each client reports
+        return sizes[seed["client_id"]]
+
+    def page(seed, number):
+        # stand-in API: page 13 of "big" has gone missing; other pages hold 5 rows
+        if seed["client_id"] == "big" and number == 13:
+            raise fetch.NotFound()
+        return [{"n": number * 10 + j} for j in range(5)]
+
+    out = fetch.fetch_numbered_pages(seeds, count, page, schema, pages_per_task=4).withColumn("task", F.spark_partition_id())
+    rows = out.collect()
+    want = {("big", p * 10 + j) for p in range(40) if p != 13 for j in range(5)} | {("small", j) for j in range(5)}
+    assert sorted((r.client_id, r.n) for r in rows) == sorted(want)
+    assert len({r.task for r in rows if r.client_id == "big"}) > 1

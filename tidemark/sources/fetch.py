@@ -14,8 +14,11 @@ from typing import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ensure_checkpoint_dir
+
 
 class NotFound(Exception):
     """The id does not exist (HTTP 404): skipped, no row."""
@@ -144,3 +147,62 @@ def fetch_pages(
             yield _flush(rows, columns)
 
     return src.mapInPandas(run, schema)
+
+
+def fetch_numbered_pages(
+    seeds: DataFrame,
+    count_pages: Callable[[dict], int],
+    fetch_page: Callable[[dict, int], Iterable[dict]],
+    schema: T.StructType,
+    seed_id: str = "client_id",
+    pages_per_task: int = 100,
+    attempts: int = 5,
+    backoff: float = 0.05,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Fetch page-numbered APIs page-parallel, so one client's pages spread over many tasks.
+
+    ``count_pages(seed)`` asks once per seed for its number of pages; then
+    every ``(seed, page)`` request, pages numbered from 0, is range-partitioned
+    into tasks of about ``pages_per_task`` consecutive pages, and
+    ``fetch_page(seed, page)`` returns that page's records (``NotFound``
+    skips the page).  A client holding a large share of all rows is fetched
+    by many tasks at once instead of one; each task walks a run of
+    neighbouring pages, which suits APIs and stores that read ahead.  The
+    page counts, one row per seed, are checkpointed so each seed is counted
+    once.
+    """
+    spark = seeds.sparkSession
+    ensure_checkpoint_dir(spark)
+    seed_cols = seeds.columns
+    names = [f.name for f in schema.fields if f.name != seed_id]
+    columns = [f.name for f in schema.fields]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pages = [int(_with_retries(lambda: count_pages(seed), attempts, backoff) or 0) for seed in _records(batch)]
+            yield batch.assign(__pages=pages)
+
+    counted = seeds.mapInPandas(count, T.StructType(seeds.schema.fields + [T.StructField("__pages", T.LongType())])).checkpoint()
+    total = counted.agg(F.sum("__pages")).first()[0] or 0
+    pages = F.when(F.col("__pages") > 0, F.sequence(F.lit(0).cast("bigint"), F.col("__pages") - 1))
+    requests = counted.select(*[F.col(c) for c in seed_cols], F.explode(pages).alias("__page"))
+    requests = requests.repartitionByRange(max(1, -(-total // pages_per_task)), F.col(seed_id), F.col("__page"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list = []
+        for batch in batches:
+            for request in _records(batch):
+                page = int(request.pop("__page"))
+                try:
+                    records = _with_retries(lambda: fetch_page(request, page), attempts, backoff)
+                except NotFound:
+                    continue
+                for rec in records:
+                    rows.append({seed_id: request[seed_id], **{n: rec.get(n) for n in names}})
+                    if len(rows) >= batch_rows:
+                        yield _flush(rows, columns)
+        if rows:
+            yield _flush(rows, columns)
+
+    return requests.mapInPandas(run, schema)
