@@ -223,3 +223,17 @@ def test_fetch_numbered_pages_spreads_a_big_client(spark):
     want = {("big", p * 10 + j) for p in range(40) if p != 13 for j in range(5)} | {("small", j) for j in range(5)}
     assert sorted((r.client_id, r.n) for r in rows) == sorted(want)
     assert len({r.task for r in rows if r.client_id == "big"}) > 1
+
+
+def test_fetch_pages_spreads_a_small_seed_list(spark):
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([T.StructField("client_id", T.StringType()), T.StructField("n", T.LongType())])
+    seeds = spark.createDataFrame([(f"c{i % 16}",) for i in range(64)], "client_id string").distinct()
+
+    def page(seed, token):
+        # stand-in API: one page of one row per client
+        return [{"n": 1}], None
+
+    out = fetch.fetch_pages(seeds, page, schema).withColumn("task", F.spark_partition_id()).collect()
+    assert len(out) == 16 and len({r.task for r in out}) > 1

@@ -116,6 +116,7 @@ def fetch_pages(
     attempts: int = 5,
     backoff: float = 0.05,
     batch_rows: int = 10_000,
+    seeds_per_task: int = 16,
 ) -> DataFrame:
     """Follow pages per seed, in parallel across seeds.
 
@@ -125,10 +126,16 @@ def fetch_pages(
     seed are followed in order by one task, as the token of a page is only
     known after the page before it; records leave the task in batches of at
     most ``batch_rows``, so a seed with very many pages streams through.
+    Seeds are dealt round-robin over ``partitions`` tasks (by default one per
+    core, or one per ``seeds_per_task`` seeds when there are more): seed rows
+    are tiny, so adaptive execution would pack a whole seed list, even one
+    split by a hash of the seed id, into a single task.
     """
     names = [f.name for f in schema.fields if f.name != seed_id]
     columns = [f.name for f in schema.fields]
-    src = seeds.repartition(partitions, seed_id) if partitions else seeds
+    if partitions is None:
+        partitions = max(seeds.sparkSession.sparkContext.defaultParallelism, -(-seeds.count() // seeds_per_task))
+    src = seeds.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list = []
