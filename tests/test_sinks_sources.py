@@ -237,3 +237,17 @@ def test_fetch_pages_spreads_a_small_seed_list(spark):
 
     out = fetch.fetch_pages(seeds, page, schema).withColumn("task", F.spark_partition_id()).collect()
     assert len(out) == 16 and len({r.task for r in out}) > 1
+
+
+def test_fetch_requests_deals_requests_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    requests = spark.range(0, 200).select((F.col("id") % 50).alias("id")).distinct()
+
+    def answer(request):
+        # stand-in API: every id exists
+        return {"id": request["id"]}
+
+    out = fetch.fetch_requests(requests, answer, schema, tasks=5).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in out) == list(range(50)) and len({r.task for r in out}) == 5

@@ -58,6 +58,7 @@ def fetch_requests(
     attempts: int = 5,
     backoff: float = 0.05,
     batch_rows: int = 10_000,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``fetch(request)`` for every request row, in parallel across tasks.
 
@@ -65,8 +66,13 @@ def fetch_requests(
     returns one record dict, raises ``NotFound`` (no row) or ``Retryable``
     (retried with exponential backoff).  Records are yielded in batches of at
     most ``batch_rows``, so a task never holds more than that many records.
+    Requests run in the partitions they come in, or dealt round-robin over
+    ``tasks`` tasks when given: requests fresh from a shuffle of small rows
+    may have been coalesced by adaptive execution into very few partitions.
     """
     names = [f.name for f in schema.fields]
+    if tasks:
+        requests = requests.repartition(tasks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list = []
