@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tidemark.llm.common import id_remainder, read_documents
 
@@ -145,15 +146,21 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, id_column: str, text: st
     return [r["t"] for r in rows], [r["q"] for r in rows]
 
 
-def with_quality(docs: DataFrame, field: Field, text: str, score: str) -> DataFrame:
-    """Add column ``score``, the quality of each whole text, from 0 to 1."""
+def quality_of(field: Field, text: Column) -> Column:
+    """The quality of each whole text, from 0 to 1."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf(DoubleType())
     def rate(texts: pa.Array) -> pa.Array:
         out = [field.quality(read_lines(texts[i : i + 512].to_pylist())) for i in range(0, len(texts), 512)]
         return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
 
-    return docs.withColumn(score, rate(F.col(text)))
+    return rate(text)
+
+
+def drop_poor_documents(docs: DataFrame, labels: DataFrame, threshold: float, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that score at least ``threshold``, all columns unchanged, by a field fitted to ``labels``."""
+    field = fit(*sample_labelled(docs, labels, id_column, text, "quality"))
+    return docs.where(quality_of(field, F.col(text)) >= threshold)
 
 
 def rate_documents(
@@ -166,7 +173,7 @@ def rate_documents(
     are scored as one empty line; NULL labels are ignored.
     """
     field = fit(*sample_labelled(docs, labels.where(~held_out), id_column, text, quality))
-    rated = with_quality(docs.select(F.col(id_column), F.col(text).alias("_text")), field, "_text", "score")
+    rated = docs.select(id_column, quality_of(field, F.col(text)).alias("score"))
     return rated.select(id_column, held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
