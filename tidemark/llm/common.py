@@ -17,7 +17,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared work folder and read it back.
 
     This cuts the lineage, so a lost executor costs one file read and not a
-    recomputation, and tells the optimizer the table's true size.
+    recomputation, and tells the optimizer the table's true size.  A join with
+    a saved table also gets shuffles of its own, which adaptive execution can
+    split where one key has many rows; one that follows an aggregation can't be.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)

@@ -35,10 +35,10 @@ def _to_smallest(neighbours: DataFrame, smallest: DataFrame) -> DataFrame:
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.union(pairs.select("b", "a"))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    smallest = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "smallest-neighbours")
     return _to_smallest(both.where("b > a"), smallest).where("a <> b").distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("least"))
+    smallest = saved(pairs.groupBy("a").agg(F.min("b").alias("least")), "smallest-neighbours")
     return _to_smallest(pairs, smallest).where("a <> b").union(smallest.select("a", F.col("least").alias("b"))).distinct()

@@ -129,7 +129,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def near_links(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` among distinct ``_print`` that connect all within ``MAX_BITS`` of each other."""
     keyed = _candidate_keys(prints)
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = saved(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "group-sizes")
     dealt = keyed.join(sizes, "key").withColumn("blocks", F.expr(f"cast((n + {BLOCK - 1}) div {BLOCK} as int)"))
     blocks = (
         dealt.withColumn("block", F.expr("cast(pmod(xxhash64(_print), blocks) as int)"))

@@ -214,11 +214,12 @@ def _seen_before(shards: DataFrame, window: int) -> DataFrame:
 def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """Runs of windows (``_id``, ``first``, ``count``) that also start earlier; ``docs`` has ``_id`` and ``_text``."""
     found = _all_segments(docs, window, anchor)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     rows = saved(found.join(shared, "anchor"), "shared-segments")
     earliest = rows.groupBy("content").agg(F.min("anchor").alias("anchor"), F.min(F.struct("_id", "first", "count")).alias("e"))
     earliest = saved(earliest.select("content", "anchor", "e.*"), "earliest-segments")
-    varied = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > CROWDED).alias("crowded"))
+    varied = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    varied = saved(varied.select("anchor", (F.col("n") > CROWDED).alias("crowded")), "varied-anchors")
     again = rows.join(earliest.select("content", F.col("_id").alias("e_id"), F.col("first").alias("e_first")), "content")
     again = again.where("_id <> e_id or first <> e_first").select("_id", "first", "count")
 
@@ -226,7 +227,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
     texts = docs.select("_id", _packed("_text").alias("_packed"))
     shards = saved(_shard_rows(texts.join(wanted, "_id"), window), "shards")
     single = shards.where("words is null")
-    least = single.groupBy("shard").agg(F.min(F.struct("_id", "first")).alias("e"))
+    least = saved(single.groupBy("shard").agg(F.min(F.struct("_id", "first")).alias("e")), "earliest-windows")
     crowded = single.join(least, "shard").where("_id <> e._id or first <> e.first").select("_id", "first", "count")
     return again.unionByName(_seen_before(shards.where("words is not null"), window)).unionByName(crowded)
 
