@@ -171,7 +171,8 @@ def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
     """Fit the model to column ``_text``, whose saved word counts are ``counts``."""
     train_tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     short = counts.where(F.length("word") <= HEAD_BYTES).where(F.length("word") > 0)
-    top = short.orderBy(F.desc("n"), "word").limit(HEAD).collect()
+    # Written first, so that executors and not the driver merge the tasks' most frequent words.
+    top = sorted(saved(short.orderBy(F.desc("n"), "word").limit(HEAD), "frequent-words").collect(), key=lambda r: (-r["n"], r["word"]))
     ends = counts.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = [(END, ends), *((bytes(r["word"]), r["n"]) for r in top)]
     clustered = [w for w, _ in head[:CLUSTERED]]

@@ -33,3 +33,13 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 def id_remainder(id_column: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: the fold a document belongs to."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")), F.lit(0)) % modulus
+
+
+def drawn(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """At most ``count`` rows, those first by the random hash in column ``order``.
+
+    All but about twice as many are filtered out before the sort, so the sort
+    doesn't grow with the table.
+    """
+    share = min(1.0, 2 * count / max(1, rows.count()))
+    return rows.where(F.pmod(order, F.lit(1 << 30)) <= F.lit(int(share * (1 << 30)))).orderBy(*sorted(rows.columns, key=lambda c: c != order)).limit(count)

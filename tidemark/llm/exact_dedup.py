@@ -70,7 +70,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     groups = shuffled.groupBy(F.col("_sha").alias("_group")).agg(
         F.count("*").alias("group_size"), F.min(_by_id(F.col("_id"), F.col("_row"))).alias("_keep")
     )
-    grouped = shuffled.join(groups, F.col("_sha") == F.col("_group")).select(
+    grouped = shuffled.join(saved(groups, "copy-groups"), F.col("_sha") == F.col("_group")).select(
         F.col("_id").alias(id_column),
         F.col("_keep.id").alias("keep_id"),
         "group_size",

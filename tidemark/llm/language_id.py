@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import id_remainder, read_documents
+from tidemark.llm.common import drawn, id_remainder, read_documents
 
 #: Excerpts to train on, each from another document, and their characters.
 EXCERPTS, EXCERPT_CHARS = 6000, 96
@@ -165,14 +165,12 @@ def sample_excerpts(docs: DataFrame, id_column: str, text: str, language: str, c
     """``count`` excerpts at random places of as many documents with a known language."""
     draw = F.xxhash64(F.col(id_column), F.lit(1))
     start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
-    drawn = (
+    excerpts = (
         docs.where(F.col(language).isNotNull() & (F.length(text) > 0))
         .select(F.col(text).substr(start.cast("int"), F.lit(EXCERPT_CHARS)).alias("t"), F.col(language).alias("l"), draw.alias("d"))
-        .orderBy("d", "t")
-        .limit(count)
-        .collect()
     )
-    return [r["t"] for r in drawn], [r["l"] for r in drawn]
+    found = drawn(excerpts, "d", count).collect()
+    return [r["t"] for r in found], [r["l"] for r in found]
 
 
 def identify(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tidemark.llm.common import id_remainder, read_documents
+from tidemark.llm.common import drawn, id_remainder, read_documents
 
 #: Labelled documents to fit to, and lines of each that are used for fitting.
 TRAINING_DOCUMENTS, TRAINING_LINES = 4000, 100
@@ -138,10 +138,11 @@ def fit(texts: list[str], labels: list[int]) -> Field:
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_column: str, text: str, quality: str) -> tuple[list[str], list[int]]:
     """Texts and labels of ``TRAINING_DOCUMENTS`` random labelled documents."""
     marked = labels.where(F.col(quality).isin(0, 1) & F.col(id_column).isNotNull())
-    drawn = marked.select(F.col(id_column).alias("_id"), F.col(quality).alias("q")).orderBy(F.xxhash64("_id"), "q").limit(TRAINING_DOCUMENTS)
+    marked = marked.select(F.col(id_column).alias("_id"), F.col(quality).alias("q"), F.xxhash64(id_column).alias("_order"))
+    some = drawn(marked, "_order", TRAINING_DOCUMENTS)
     # At most TRAINING_DOCUMENTS ids, so the broadcast is bounded.
     lines = F.slice(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), 1, TRAINING_LINES)
-    found = docs.join(F.broadcast(drawn), F.col(id_column) == F.col("_id")).select(F.array_join(lines, "\n").alias("t"), "q", "_id")
+    found = docs.join(F.broadcast(some), F.col(id_column) == F.col("_id")).select(F.array_join(lines, "\n").alias("t"), "q", "_id")
     rows = sorted(found.collect(), key=lambda r: (r["_id"], r["q"], r["t"]))
     return [r["t"] for r in rows], [r["q"] for r in rows]
 

@@ -172,21 +172,30 @@ def _all_segments(docs: DataFrame, window: int, anchor: int) -> DataFrame:
 def _shard_rows(wanted: DataFrame, window: int) -> DataFrame:
     """The words of the wanted segments; for those on crowded anchors a row and hash for each window."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for id_, packed, items in zip(batch["_id"], batch["_packed"], batch["wanted"], strict=True):
-                words, rows, hashes = _words(packed), [], None
-                for item in items:
-                    first, count = item["first"], item["count"]
-                    if item["crowded"]:
+            shards, ids, firsts, counts, lines = [], [], [], [], []
+            for id_, packed, *segments_ in zip(*(batch[c].to_pylist() for c in ("_id", "_packed", "anchor", "first", "count", "crowded")), strict=True):
+                words, hashes = _words(packed), None
+                for anchor, first, count, crowded in zip(*segments_, strict=True):
+                    if crowded:
                         hashes = hashes or WordHashes(words)
                         starts = np.arange(first, first + count)
-                        rows += [(h, id_, s, 1, None) for h, s in zip(hashes.of(starts, window).view(np.int64).tolist(), starts.tolist(), strict=True)]
+                        shards += hashes.of(starts, window).view(np.int64).tolist()
+                        firsts += starts.tolist()
+                        lines += [None] * count
+                        counts += [1] * count
+                        ids += [id_] * count
                     else:
-                        rows.append((item["anchor"], id_, first, count, b" ".join(words[first : first + count + window - 1])))
-                yield pd.DataFrame(rows, columns=["shard", "_id", "first", "count", "words"])
+                        shards.append(anchor)
+                        firsts.append(first)
+                        lines.append(b" ".join(words[first : first + count + window - 1]))
+                        counts.append(count)
+                        ids.append(id_)
+            columns = [pa.array(shards, pa.int64()), pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()), pa.array(counts, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.binary())], ["shard", "_id", "first", "count", "words"])
 
-    return wanted.mapInPandas(cut, "shard long, _id long, first int, count int, words binary")
+    return wanted.mapInArrow(cut, "shard long, _id long, first int, count int, words binary")
 
 
 def _seen_before(shards: DataFrame, window: int) -> DataFrame:
@@ -213,7 +222,7 @@ def _seen_before(shards: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """Runs of windows (``_id``, ``first``, ``count``) that also start earlier; ``docs`` has ``_id`` and ``_text``."""
-    found = _all_segments(docs, window, anchor)
+    found = saved(_all_segments(docs, window, anchor), "segments")
     shared = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     rows = saved(found.join(shared, "anchor"), "shared-segments")
     earliest = rows.groupBy("content").agg(F.min("anchor").alias("anchor"), F.min(F.struct("_id", "first", "count")).alias("e"))
@@ -223,7 +232,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
     again = rows.join(earliest.select("content", F.col("_id").alias("e_id"), F.col("first").alias("e_first")), "content")
     again = again.where("_id <> e_id or first <> e_first").select("_id", "first", "count")
 
-    wanted = earliest.join(varied, "anchor").groupBy("_id").agg(F.collect_list(F.struct("anchor", "first", "count", "crowded")).alias("wanted"))
+    # None of the columns is ever NULL, so the four lists of a document run in parallel.
+    listed = [F.collect_list(c).alias(c) for c in ("anchor", "first", "count", "crowded")]
+    wanted = earliest.join(varied, "anchor").groupBy("_id").agg(*listed)
     texts = docs.select("_id", _packed("_text").alias("_packed"))
     shards = saved(_shard_rows(texts.join(wanted, "_id"), window), "shards")
     single = shards.where("words is null")
