@@ -79,7 +79,7 @@ def apply_pk_mode(spec: TableSpec, write_mode: str, pk_mode: str = "default") ->
     """Key in effect for a write: none for append, the row id in row-id-only mode."""
     if write_mode not in ("overwrite-delete-stale", "overwrite", "append"):
         raise ValueError(f"unknown write mode {write_mode!r}")
-    if pk_mode not in ("default", "cq-id-only", "row-id-only"):
+    if pk_mode not in ("default", "row-id-only"):
         raise ValueError(f"unknown primary key mode {pk_mode!r}")
     if write_mode == "append":
         return replace(spec, keys=(), unique=())
