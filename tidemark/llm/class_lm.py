@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,12 +128,13 @@ def exchange_classes(neighbours: DataFrame, size: int, classes: int = CLASSES, r
     spark = neighbours.sparkSession
     assigned, best = np.arange(size) % classes, (-math.inf, None, None)
     for turn in range(rounds + 1):
-        of = F.broadcast(spark.createDataFrame(pd.DataFrame({"s": np.arange(size, dtype=np.int32), "class": assigned.astype(np.int32)})))
+        of = F.broadcast(spark.createDataFrame(pa.table({"s": np.arange(size, dtype=np.int32), "class": assigned.astype(np.int32)})))
         after = neighbours.join(of, F.col("b") == F.col("s")).select(F.col("a").alias("symbol"), "class", "n")
         before = neighbours.join(of, F.col("a") == F.col("s")).select(F.col("b").alias("symbol"), F.col("class") + classes, "n")
-        counted = after.union(before).groupBy("symbol", "class").agg(F.sum("n").alias("n")).toPandas()
+        # As columns: rows would take some hundred bytes of the driver's memory for each count.
+        counted = after.union(before).groupBy("symbol", "class").agg(F.sum("n").alias("n")).toArrow()
         near = np.zeros((size, 2 * classes))
-        near[counted["symbol"], counted["class"]] = counted["n"]
+        near[counted["symbol"].to_numpy(), counted["class"].to_numpy()] = counted["n"].to_numpy()
         between = np.zeros((classes, classes))
         np.add.at(between, assigned, near[:, :classes])
         likely = between + 0.5 / classes
@@ -172,9 +172,9 @@ def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
     train_tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     short = counts.where(F.length("word") <= HEAD_BYTES).where(F.length("word") > 0)
     # Written first, so that executors and not the driver merge the tasks' most frequent words.
-    top = sorted(saved(short.orderBy(F.desc("n"), "word").limit(HEAD), "frequent-words").collect(), key=lambda r: (-r["n"], r["word"]))
+    top = saved(short.orderBy(F.desc("n"), "word").limit(HEAD), "frequent-words").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     ends = counts.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    head = [(END, ends), *((bytes(r["word"]), r["n"]) for r in top)]
+    head = [(END, ends), *zip(top["word"].to_pylist(), top["n"].to_pylist())]
     clustered = [w for w, _ in head[:CLUSTERED]]
     neighbours = saved(count_neighbours(texts, clustered), "neighbours")
     size = len(clustered) + ENDINGS
