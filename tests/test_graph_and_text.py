@@ -46,7 +46,7 @@ def test_cascade_within_removes_descendants(spark):
 def test_cycles_are_reported(spark):
     df = spark.createDataFrame([(1, 2), (2, 1)], "id bigint, parent bigint")
     with pytest.raises(ValueError):
-        graph.ancestor_closure(df, max_rounds=8)
+        graph.ancestor_closure(df)
 
 
 def test_build_content_policies(spark):

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.operators import merge
 from tidemark.plans import cloud, items
 
 
@@ -33,14 +32,6 @@ def test_upsert_shuffles_target_once_and_reuses_batch_partitioning(spark, folder
     assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
 
 
-def test_broadcast_upsert_never_shuffles_the_target(spark, folder):
-    target = spark.read.parquet(f"{folder}/cloud_instances.parquet")
-    batch = cloud._stamped_batch(spark, folder, cloud._ctx()).checkpoint()
-    text = plan(merge.upsert(target, batch, ["arn"], broadcast_batch=True))
-    assert "BroadcastExchange" in text
-    assert "SortMergeJoin" not in text
-
-
 def test_dedup_is_partially_aggregated(spark, folder):
     text = plan(cloud.latest_per_key(spark, folder))
     assert text.count("SortAggregate") + text.count("HashAggregate") >= 2

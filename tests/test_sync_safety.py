@@ -1,12 +1,24 @@
 """Syncs never lose earlier rows of incremental tables, nor apply by halves."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemark.functions import json_text
+from tidemark.functions.text import split_recursive
+from tidemark.operators.json_ops import flatten_json
+from tidemark.operators.merge import cascade_delete
 from tidemark.plans.sync import Destination, plan_sync, sync_tables
 from tidemark.session import work_dir
-from tidemark.sources.files import scan_files
 from tidemark.sinks.files import write_files
+from tidemark.sinks.jdbc import merge_statement
+from tidemark.sources.fetch import fetch_range
+from tidemark.sources.files import scan_files
+from tidemark.sources.resolve import normalize_fields
 from tidemark.spec import SyncContext, TableSpec
+from tidemark.streaming.sync import error_messages, replay_change_log
 
 
 def context(day):
@@ -47,3 +59,61 @@ def test_csv_files_keep_spaces_at_the_edges(spark):
     path = work_dir(spark, "spaces")
     write_files(rows, path, "csv")
     assert sorted(r["t"] for r in scan_files(spark, path, "csv", rows.schema).collect()) == ["\ty", " x "]
+
+
+def test_unreadable_delete_clause_deletes_nothing_and_is_reported(spark):
+    # Messages made up for this test; the second clause is cut off.
+    at = dt.datetime(2025, 1, 1)
+    rows = [
+        ("s", 1, at, "insert", "tickets", '{"id":1,"status":"open"}', None),
+        ("s", 2, at, "delete_record", "tickets", None, '[{"operator":"and","predicates":[{"column":"id","va'),
+        ("s", 3, at, "insert", "users", '{"id":1,"status":"open"}', None),
+        ("s", 4, at, "delete_record", "users", None, "[]"),
+    ]
+    log = spark.createDataFrame(rows, "sync_id string, seq bigint, emitted_at timestamp, kind string, table_name string, record string, where_clause string")
+    assert [r["table_name"] for r in replay_change_log(log).collect()] == ["tickets"]
+    assert [(r["table_name"], r["seq"]) for r in error_messages(log).collect()] == [("tickets", 2)]
+
+
+def test_redaction_never_leaves_a_value_in_clear():
+    doc = '{"email":"a@example.org","n":' + "9" * 5000 + "}"
+    assert "a@example.org" not in json_text.redact_paths(doc, ["email"], "x")
+    deep = '{"email":"a@example.org","n":' + "[" * 200_000 + "]" * 200_000 + "}"
+    with pytest.raises(json_text.JsonDepthError):
+        json_text.redact_paths(deep, ["email"], "x")
+
+
+def test_large_integers_stay_exact(spark):
+    big = 2**53 + 1
+    fetched = fetch_range(spark, 0, 1, lambda i: {"id": i, "n": big if i else None}, T.StructType().add("id", "long").add("n", "long"), partitions=1)
+    assert {r["n"] for r in fetched.collect()} == {big, None}
+    catalog = [{"name": "n", "type": "number", "options": {"precision": 0}}]
+    raw = spark.createDataFrame([('{"n":%d}' % big,), ('{"n":1e30}',)], "r string")
+    assert {r["n"] for r in normalize_fields(raw, "r", catalog).collect()} == {big, None}
+
+
+def test_keys_alike_in_snake_case_and_values_that_are_no_object(spark):
+    docs = ['{"isPublic":true,"is_public":false,"meta":"abc"}', '{"meta":{"a":1}}', '{"meta":[1]}']
+    df = spark.createDataFrame([(d,) for d in docs], "s string")
+    rows = flatten_json(df, {"s": {"isPublic": "bool", "other": "utf8", "meta": "object"}}).collect()
+    assert [(r["s__is_public"], r["s__meta"]) for r in rows] == [(True, None), (None, '{"a":1}'), (None, None)]
+
+
+def test_relations_that_lead_back_are_refused(spark):
+    df = spark.range(3).withColumn("parent", F.lit(1))
+    with pytest.raises(ValueError):
+        cascade_delete({"t": df}, "t", F.col("id") == 1, [("t", "id", "t", "parent")])
+
+
+def test_merge_of_a_table_that_is_all_key():
+    assert "UPDATE" not in merge_statement("t", "s", ["a", "b"], ["a", "b"])
+
+
+def test_split_covers_every_character():
+    doc = "".join(f"w{i}" + ("\n\n" if i % 7 == 0 else "\n" if i % 5 == 0 else " ") for i in range(200)) + "z" * 90
+    spans, reached = split_recursive(doc, 60, 15), 0
+    for span in spans:
+        start = doc.find(span, max(0, reached - 15))
+        assert 0 <= start <= reached and len(span) <= 60
+        reached = start + len(span)
+    assert reached == len(doc)

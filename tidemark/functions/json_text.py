@@ -10,7 +10,8 @@ edits are spliced in.  Whole-document edits visit every string token once.
 
 Paths are dotted keys; a number selects an array element; ``#`` selects every
 element of an array; ``\\.`` escapes a dot inside a key.  Text that is not
-valid JSON is returned unchanged.
+valid JSON is returned unchanged; a document nested too deeply to parse raises
+an error.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ class JsonSyntaxError(ValueError):
     pass
 
 
+class JsonDepthError(ValueError):
+    """The document is nested too deeply to be edited; passing it on could leak what an edit should hide."""
+
+
 def _reject_constant(name):
     raise JsonSyntaxError(f"{name} is not JSON")
 
@@ -34,8 +39,10 @@ def _reject_constant(name):
 def _validate(text: str) -> None:
     """Reject text that is not one JSON document (checked by the C parser)."""
     try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+    except RecursionError:
+        raise JsonDepthError("JSON document nested too deeply to edit") from None
+    except ValueError:
         raise JsonSyntaxError("not JSON") from None
 
 
@@ -50,7 +57,8 @@ def _key(raw: str) -> str:
     return raw[1:-1] if "\\" not in raw else json.loads(raw)
 
 
-_DECODER = json.JSONDecoder()
+# Numbers stay text: Python refuses to convert integers of several thousand digits.
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str)
 
 
 def _value_end(t: str, i: int) -> int:
@@ -226,7 +234,7 @@ def _guard(fn):
             return None
         try:
             return fn(text, *args, **kwargs)
-        except (JsonSyntaxError, AttributeError, IndexError):
+        except JsonSyntaxError:
             return text
 
     wrapped.__name__ = fn.__name__

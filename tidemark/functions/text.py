@@ -1,7 +1,7 @@
 """Per-document text helpers used inside Arrow batches.
 
 These are the small pieces of per-row Python that have no built-in Spark
-equivalent: recursive character splitting and a deterministic hashing
+equivalent: splitting at paragraphs, lines and words and a deterministic hashing
 embedder that serves as the default model for embedding jobs.
 """
 
@@ -11,64 +11,41 @@ import math
 
 import numpy as np
 
-DEFAULT_SEPARATORS = ("\n\n", "\n", " ", "")
-
-
-def _merge(splits: list[str], separator: str, size: int, overlap: int) -> list[str]:
-    """Pack pieces into chunks of at most ``size`` characters with overlap."""
-    sep_len = len(separator)
-    chunks: list[str] = []
-    window: list[str] = []
-    total = 0
-    for piece in splits:
-        n = len(piece)
-        if window and total + n + sep_len > size:
-            chunk = separator.join(window).strip()
-            if chunk:
-                chunks.append(chunk)
-            while window and (total > overlap or (total + n + sep_len > size and total > 0)):
-                total -= len(window[0]) + (sep_len if len(window) > 1 else 0)
-                window.pop(0)
-        window.append(piece)
-        total += n + (sep_len if len(window) > 1 else 0)
-    chunk = separator.join(window).strip()
-    if chunk:
-        chunks.append(chunk)
-    return chunks
-
-
-def split_recursive(text: str | None, size: int = 1000, overlap: int = 500, separators=DEFAULT_SEPARATORS) -> list[str]:
-    """Split on paragraphs, then lines, words and characters, packing the
-    pieces into chunks of at most ``size`` characters that overlap by up to
-    ``overlap`` characters.  Every character of the text lands in a chunk.
+#: Where a text may be cut, best first: after a paragraph, a line or a word.
+SEPARATORS = ("\n\n", "\n", " ")
+
+
+def _chunk_end(text: str, earliest: int, latest: int, separators) -> int:
+    """The last place up to ``latest`` that follows the best separator found after ``earliest``."""
+    for sep in separators:
+        at = text.rfind(sep, max(0, earliest + 1 - len(sep)), latest)
+        if at >= 0:
+            return at + len(sep)
+    return latest
+
+
+def _chunk_start(text: str, earliest: int, end: int, separators) -> int:
+    """The first place from ``earliest`` to ``end`` that follows a separator, or ``earliest``."""
+    found = [(text.find(sep, max(0, earliest - len(sep)), end), len(sep)) for sep in separators]
+    return min((at + n for at, n in found if at >= 0), default=earliest)
+
+
+def split_recursive(text: str | None, size: int = 1000, overlap: int = 500, separators=SEPARATORS) -> list[str]:
+    """Cut a text into spans of at most ``size`` characters that overlap by up to ``overlap``.
+
+    A span ends after a paragraph if one ends far enough into it, else after a
+    line, a word, or at its full size; the next one starts at a word within the
+    overlap.  Spans are copied as they are, white space included, so every
+    character of the text is in one.
     """
-    if text is None:
-        return []
     if overlap >= size:
         raise ValueError("overlap must be smaller than size")
-    separator = separators[-1]
-    rest: tuple[str, ...] = ()
-    for i, sep in enumerate(separators):
-        if sep == "" or sep in text:
-            separator, rest = sep, tuple(separators[i + 1 :])
-            break
-    pieces = text.split(separator) if separator else list(text)
-    chunks: list[str] = []
-    short: list[str] = []
-    for piece in pieces:
-        if len(piece) <= size:
-            short.append(piece)
-            continue
-        if short:
-            chunks.extend(_merge(short, separator, size, overlap))
-            short = []
-        if rest:
-            chunks.extend(split_recursive(piece, size, overlap, rest))
-        else:
-            chunks.extend(piece[i : i + size] for i in range(0, len(piece), size - overlap))
-    if short:
-        chunks.extend(_merge(short, separator, size, overlap))
-    return chunks
+    spans, start = [], 0
+    while text and start + size < len(text):
+        end = _chunk_end(text, start + overlap, start + size, separators)
+        spans.append(text[start:end])
+        start = _chunk_start(text, end - overlap, end, separators)
+    return [*spans, text[start:]] if text else []
 
 
 class HashingEmbedder:

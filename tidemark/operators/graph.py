@@ -18,19 +18,18 @@ from tidemark.operators.merge import collapse_copies
 from tidemark.session import ensure_checkpoint_dir
 
 
-def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", flag_col: str | None = None, max_rounds: int | None = None) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent", flag_col: str | None = None) -> DataFrame:
     """For every distinct id: its topmost ancestor, the links followed, and a path flag.
 
     Copies of an id collapse: the largest non-NULL parent wins and the flag
     holds when any copy has it.  A parent that is NULL or absent from the
     table ends the chain.  The flag is true when the row or any ancestor on
     its chain has ``flag_col`` true.  Returns ``(id, root_id, depth,
-    flagged)``.  Cycles raise an error.
+    flagged)``.  Cycles raise an error once a path has more links than there are ids.
 
     Only unresolved rows take part in a round: rows whose pointer reached a
     root are set aside (checkpointed once) and serve only as lookup targets,
-    so later rounds shuffle and write just the deep chains, and the popular
-    roots that resolved rows point at never become join keys again.
+    so later rounds write just the deep chains.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -49,10 +48,10 @@ def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "pa
     ).checkpoint()
     resolved = [state.where("done")]
     active = state.where(~F.col("done"))
-    limit = max_rounds or 64
-    for _ in range(limit):
-        if active.limit(1).count() == 0:
-            break
+    ids = state.count()
+    while (longest := active.agg(F.max("hops")).first()[0]) is not None:
+        if longest >= ids:
+            raise ValueError("parent links form a cycle")
         everything = resolved[0]
         for part in resolved[1:] + [active]:
             everything = everything.unionByName(part)
@@ -68,9 +67,6 @@ def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "pa
         ).checkpoint()
         resolved.append(jumped.where("done"))
         active = jumped.where(~F.col("done"))
-    else:
-        if active.limit(1).count() > 0:
-            raise ValueError("parent links form a cycle")
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)

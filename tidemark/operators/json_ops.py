@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tidemark.functions import json_text
 from tidemark.functions.hashing import DEFAULT_PREFIX
 from tidemark.functions.timestamps import parse_timestamp_text
-from tidemark.session import spread_for_python
 
 
 def _series_udf(fn):
@@ -49,7 +48,7 @@ def group_paths(df: DataFrame, paths) -> dict[str, list[str]]:
 
 
 def _with_edits(df: DataFrame, edits: dict[str, Column]) -> DataFrame:
-    return spread_for_python(df).withColumns(edits) if edits else df
+    return df.withColumns(edits) if edits else df
 
 
 def remove_json_paths(df: DataFrame, paths) -> DataFrame:
@@ -188,8 +187,9 @@ def flatten_json(df: DataFrame, type_schemas: dict[str, dict[str, str]]) -> Data
     Columns are named ``<column>__<snake_case key>`` and ordered by column,
     then key.  A document key matches a declared key as written or after
     snake-casing.  A missing key, JSON null, or a value of another JSON type
-    gives NULL: nothing is coerced.  Integers truncate toward zero.  Nested,
-    ``any`` and ``binary`` types stay JSON; a key named ``utf8`` is skipped.
+    gives NULL: nothing is coerced.  Integers truncate toward zero.  Objects
+    (``object``, ``struct``, ``map``), lists, ``any`` and ``binary`` stay JSON; a
+    key named ``utf8`` is skipped.
     """
     new_cols: list[tuple[str, Column]] = []
     taken = set(df.columns)
@@ -198,16 +198,21 @@ def flatten_json(df: DataFrame, type_schemas: dict[str, dict[str, str]]) -> Data
             continue
         doc = F.try_parse_json(F.col(column))
         fields = F.try_variant_get(doc, "$", "map<string,variant>")
-        snake_fields = F.transform_keys(fields, lambda k, _: _snake_case_col(k))
+        # A list, not a map: two keys of a document may be the same in snake case.
+        snake_fields = F.transform(F.map_entries(fields), lambda e: F.struct(_snake_case_col(e["key"]).alias("key"), e["value"].alias("value")))
         for key in sorted(type_schemas[column], key=snake_case):
             if key == "utf8":
                 continue
             type_name = type_schemas[column][key]
-            if type_name in ("any", "binary") or type_name.startswith(("list", "struct", "map", "object")):
+            nested = "OBJECT" if type_name.startswith(("struct", "map", "object")) else "ARRAY" if type_name.startswith("list") else ""
+            if nested or type_name in ("any", "binary"):
                 type_name = "json"
             if type_name not in FLAT_TYPES:
                 raise ValueError(f"unsupported flatten type {type_name!r} for {column}.{key}")
-            v = F.coalesce(F.element_at(fields, F.lit(key)), F.element_at(snake_fields, F.lit(snake_case(key))))
+            alike = F.filter(snake_fields, lambda e: e["key"] == F.lit(snake_case(key)))
+            v = F.coalesce(F.element_at(fields, F.lit(key)), F.get(alike, F.lit(0))["value"])
+            if nested:
+                v = F.when(F.schema_of_variant(v).startswith(nested), v)
             raw = F.get_json_object(F.col(column), "$." + key) if re.fullmatch(r"\w+", key) else F.lit(None)
             name = f"{column}__{snake_case(key)}"
             while name in taken:

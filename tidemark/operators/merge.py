@@ -78,19 +78,7 @@ def _key_condition(left: DataFrame, right: DataFrame, keys, right_prefix: str) -
     return reduce(lambda a, b: a & b, conds)
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """An upper bound of a DataFrame's size: its JSON text plus 8 bytes a field.
-
-    One pass over the DataFrame; used to prove a side small enough to
-    broadcast rather than trusting plan estimates.
-    """
-    n_fields = max(len(df.columns), 1)
-    row = F.octet_length(F.to_json(F.struct(*[F.col(_q(c)) for c in df.columns]))) + F.lit(8 * n_fields)
-    total = df.agg(F.sum(row)).first()[0]
-    return int(total or 0)
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None, broadcast_batch: bool = False) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None) -> DataFrame:
     """Insert new keys; on a match take every batch column (NULLs included).
 
     Columns only the target has keep the target's values on matched rows (or
@@ -98,12 +86,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None, bro
     are NULL on unmatched target rows.  The batch must hold one row per key
     (see ``latest_per_key``).
 
-    By default this is one full outer join on the key: each side is shuffled
-    once, and keys are unique on both sides, so no key is hot.  With
-    ``broadcast_batch`` (for a batch whose size was measured, see
-    ``measured_bytes``) the batch is broadcast instead: the target is scanned
-    once for the merge and once more for its key column alone, and is never
-    shuffled.
+    This is one full outer join on the key: each side is shuffled once, and
+    keys are unique on both sides, so no key is hot.
     """
     keys = list(keys)
     batch_cols = batch.columns
@@ -114,32 +98,16 @@ def upsert(target: DataFrame, batch: DataFrame, keys, keep_from_target=None, bro
     target_types = dict((f.name, f.dataType) for f in target.schema.fields)
     in_batch = F.col(_IN_BATCH).isNotNull()
 
-    def merged_columns():
-        out_cols = []
-        for c in target.columns:
-            if c in batch_cols:
-                out_cols.append(F.when(in_batch, F.col(_q(_BATCH + c))).otherwise(F.col(_q(c)).cast(batch.schema[c].dataType)).alias(c))
-            elif c in target_only:
-                out_cols.append(F.col(_q(c)).alias(c))
-            else:
-                out_cols.append(F.when(in_batch, F.lit(None)).otherwise(F.col(_q(c))).cast(target_types[c]).alias(c))
-        for c in batch_cols:
-            if c not in target.columns:
-                out_cols.append(F.col(_q(_BATCH + c)).alias(c))
-        return out_cols
-
-    if not broadcast_batch:
-        joined = target.join(b, _key_condition(target, b, keys, _BATCH), "full_outer")
-        return joined.select(*merged_columns())
-
-    updated = target.join(F.broadcast(b), _key_condition(target, b, keys, _BATCH), "left").select(*merged_columns())
-    batch_keys = batch.select(*[F.col(_q(k)) for k in keys])
-    matched = target.select(*[F.col(_q(k)) for k in keys]).join(F.broadcast(batch_keys), keys, "left_semi").distinct()
-    fresh = batch.join(matched, keys, "left_anti")
-    fresh_cols = [
-        (F.col(_q(c)) if c in batch_cols else F.lit(None).cast(target_types[c])).alias(c) for c in target.columns
-    ] + [F.col(_q(c)) for c in batch_cols if c not in target.columns]
-    return updated.unionByName(fresh.select(*fresh_cols))
+    out_cols = []
+    for c in target.columns:
+        if c in batch_cols:
+            out_cols.append(F.when(in_batch, F.col(_q(_BATCH + c))).otherwise(F.col(_q(c)).cast(batch.schema[c].dataType)).alias(c))
+        elif c in target_only:
+            out_cols.append(F.col(_q(c)).alias(c))
+        else:
+            out_cols.append(F.when(in_batch, F.lit(None)).otherwise(F.col(_q(c))).cast(target_types[c]).alias(c))
+    out_cols += [F.col(_q(_BATCH + c)).alias(c) for c in batch_cols if c not in target.columns]
+    return target.join(b, _key_condition(target, b, keys, _BATCH), "full_outer").select(*out_cols)
 
 
 def _stale_predicate(source_name: str, sync_time) -> Column:
@@ -211,8 +179,14 @@ def cascade_delete(tables: dict[str, DataFrame], root: str, predicate: Column, r
     child_column)`` links (row id to parent id, or any key).  Each level finds
     the deleted ids with a semi join and the survivors with an anti join, so
     nothing is collected.  Returns ``(survivors, deleted)``: dicts of
-    DataFrames by table.
+    DataFrames by table.  Relations that lead back to a table are refused; a
+    table linked to itself is handled by ``graph.cascade_delete_within``.
     """
+    below = {root}
+    for _ in range(len(relations) + 1):
+        below = {c for p, _, c, _ in relations if p in below}
+    if below:
+        raise ValueError(f"relations lead back to {sorted(below)}")
     deleted = {root: tables[root].where(F.coalesce(predicate, F.lit(False)))}
     frontier = [root]
     while frontier:

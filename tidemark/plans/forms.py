@@ -38,7 +38,7 @@ SETTINGS_TYPES = {
     "is_public": "bool",
     "is_trial": "bool",
     "show_progress_bar": "bool",
-    "meta": "json",
+    "meta": "object",
 }
 
 

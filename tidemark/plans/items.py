@@ -124,7 +124,7 @@ def item_embedding_index(spark: SparkSession, data_dir: str, embedder=None) -> D
     """Content, fixed chunks and one vector per chunk, written to a side table."""
     model = embedder or HashingEmbedder(DIMENSIONS)
     chunks = fixed_chunks(spark, data_dir)
-    index = text.embed_chunks(chunks, model, DIMENSIONS)
+    index = text.embed_chunks(chunks, model, DIMENSIONS, tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
     table = VersionedTable(spark, work_dir(spark, "item_embedding_index"))
     table.commit(index)
     return table.read()

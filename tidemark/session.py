@@ -109,17 +109,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
-
-
-def spread_for_python(df):
-    """Give a per-row Python step at least one task per core.
-
-    Inputs read from a few small files arrive as one or two partitions; a
-    CPU-heavy Arrow UDF over them would run on a single core.  Large inputs
-    already have more partitions than cores and pass through untouched.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

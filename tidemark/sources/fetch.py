@@ -45,8 +45,10 @@ def _records(batch: pd.DataFrame) -> Iterator[dict]:
         yield dict(zip(names, values))
 
 
-def _flush(rows: list, columns: list[str]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=columns)
+def _flush(rows: list, schema: T.StructType) -> pd.DataFrame:
+    """The records as a batch; integers stay Python objects, as pandas would round those beside a NULL."""
+    whole = [f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType)]
+    out = pd.DataFrame({f.name: pd.Series([r[f.name] for r in rows], dtype=object if f.name in whole else None) for f in schema.fields})
     rows.clear()
     return out
 
@@ -84,9 +86,9 @@ def fetch_requests(
                     continue
                 rows.append({n: rec.get(n) for n in names})
                 if len(rows) >= batch_rows:
-                    yield _flush(rows, names)
+                    yield _flush(rows, schema)
         if rows:
-            yield _flush(rows, names)
+            yield _flush(rows, schema)
 
     return requests.mapInPandas(run, schema)
 
@@ -138,7 +140,6 @@ def fetch_pages(
     split by a hash of the seed id, into a single task.
     """
     names = [f.name for f in schema.fields if f.name != seed_id]
-    columns = [f.name for f in schema.fields]
     if partitions is None:
         partitions = max(seeds.sparkSession.sparkContext.defaultParallelism, -(-seeds.count() // seeds_per_task))
     src = seeds.repartition(partitions)
@@ -153,11 +154,11 @@ def fetch_pages(
                     for rec in records:
                         rows.append({seed_id: seed[seed_id], **{n: rec.get(n) for n in names}})
                         if len(rows) >= batch_rows:
-                            yield _flush(rows, columns)
+                            yield _flush(rows, schema)
                     if token is None:
                         break
         if rows:
-            yield _flush(rows, columns)
+            yield _flush(rows, schema)
 
     return src.mapInPandas(run, schema)
 
@@ -189,7 +190,6 @@ def fetch_numbered_pages(
     ensure_checkpoint_dir(spark)
     seed_cols = seeds.columns
     names = [f.name for f in schema.fields if f.name != seed_id]
-    columns = [f.name for f in schema.fields]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,8 +214,8 @@ def fetch_numbered_pages(
                 for rec in records:
                     rows.append({seed_id: request[seed_id], **{n: rec.get(n) for n in names}})
                     if len(rows) >= batch_rows:
-                        yield _flush(rows, columns)
+                        yield _flush(rows, schema)
         if rows:
-            yield _flush(rows, columns)
+            yield _flush(rows, schema)
 
     return requests.mapInPandas(run, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,8 +134,19 @@ def latest_inserts(messages: DataFrame) -> DataFrame:
     return merge.latest_per_key(keyed, ["table_name", "id"], list(_ORDER), reject_nulls=False)
 
 
+def _unreadable() -> Column:
+    return F.col("where_clause").isNotNull() & F.from_json("where_clause", WHERE_SCHEMA).isNull()
+
+
 def delete_messages(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("kind") == "delete_record").select("table_name", "where_clause", *_ORDER)
+    """Record deletes whose clause can be read; a missing clause or an empty list means the whole table."""
+    return messages.where((F.col("kind") == "delete_record") & ~_unreadable()).select("table_name", "where_clause", *_ORDER)
+
+
+def error_messages(messages: DataFrame) -> DataFrame:
+    """Reported errors, and record deletes that were not applied because their clause can't be read."""
+    unread = (F.col("kind") == "delete_record") & _unreadable()
+    return messages.where((F.col("kind") == "error") | unread).select("table_name", "sync_id", "seq")
 
 
 def apply_change_log(inserts: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -145,7 +156,8 @@ def apply_change_log(inserts: DataFrame, deletes: DataFrame) -> DataFrame:
     predicate group holds on that row's values.  Matching is an equi-join of
     predicates with the rows' field values, so deletes by id touch one key;
     a delete with no groups removes every earlier row of its table through a
-    per-table aggregate, not a join of all rows.  Repeated deletes with the
+    per-table aggregate, not a join of all rows; a delete whose clause can't be
+    read must not come here (see ``delete_messages``).  Repeated deletes with the
     same clause collapse to the latest one first: it removes every row any of
     them would, so a clause sent many times is joined with the rows once.
     """
@@ -232,7 +244,7 @@ def stream_change_log(stream: DataFrame, root: str, checkpoint: str) -> None:
         new_del = delete_messages(batch)
         seen_del = new_del if prev_del is None else prev_del.unionByName(new_del)
         dels = merge.latest_per_key(seen_del, ["table_name", "where_clause"], list(_ORDER), reject_nulls=False)
-        errs = batch.where(F.col("kind") == "error").select("table_name", "sync_id", "seq")
+        errs = error_messages(batch)
         errs = errs if prev_err is None else prev_err.unionByName(errs).dropDuplicates(["sync_id", "seq"])
         inserts_t.commit(ins, version=batch_id)
         deletes_t.commit(dels, version=batch_id)
