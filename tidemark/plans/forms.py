@@ -7,7 +7,7 @@ calculated scores, variables and tags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -249,3 +249,56 @@ def table_name_routing(spark: SparkSession, data_dir: str, template: str = "raw_
         written = VersionedTable(spark, f"{root}/{new}").read()
         parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(old).alias("old_name"), F.lit(new).alias("new_name"), "rows"))
     return parts[0].unionByName(parts[1])
+
+
+def delete_routed(spark: SparkSession, root: str, table: str, template: str, groups=None, stale_for: SyncContext | None = None) -> DataFrame:
+    """Apply a delete that names a table by its old name to the table its rows were routed to.
+
+    Give ``groups`` for a record delete, or ``stale_for`` to remove what the
+    source's syncs before that one left.  Returns the table's new state.
+    """
+    if (groups is None) == (stale_for is None):
+        raise ValueError("give either groups or stale_for")
+    routed = VersionedTable(spark, f"{root}/{transforms.render_table_name(template, table)}")
+    rows = routed.read()
+    if rows is None:
+        raise LookupError(f"{table} has not been routed to {routed.root}")
+    left = merge.delete_records(rows, groups) if stale_for is None else merge.delete_stale(rows, stale_for.owner, stale_for.sync_time)
+    routed.commit(left)
+    return routed.read()
+
+
+def csv_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses as messages for the 'form_responses' topic, one CSV record per message."""
+    return message_sink.to_messages(responses(spark, data_dir), "form_responses", "csv")
+
+
+def _typed_value(column: str, key: str, kinds: tuple[str, ...], target: str):
+    """A key's value in a JSON document where it has one of the JSON types named, else NULL."""
+    value = F.try_variant_get(F.try_parse_json(F.col(column)), f"$.{key}", "variant")
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return F.when(kind.isin(*kinds), F.try_variant_get(value, "$", target))
+
+
+def survey_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the channels that bring people to each form: responses, share, time to complete, score.
+
+    The channel is the response's utm_source, whatever its case and edge white
+    space, or 'unknown'.  Responses without a valid time or score are left out
+    of that figure only.
+    """
+    source = F.lower(F.regexp_replace(_typed_value("hidden", "utm_source", ("STRING",), "string"), r"(?U)^\s+|\s+$", ""))
+    taken = (F.unix_micros("submitted_at") - F.unix_micros("landed_at")) / 1e6
+    rows = distinct_responses(spark, data_dir).select(
+        "form_id",
+        F.coalesce(F.nullif(source, F.lit("")), F.lit("unknown")).alias("source"),
+        F.when(taken >= 0, taken).alias("seconds"),
+        _typed_value("calculated", "score", ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT"), "double").alias("score"),
+    )
+    per_source = rows.groupBy("form_id", "source").agg(
+        F.count(F.lit(1)).alias("responses"), F.median("seconds").alias("median_seconds"), F.avg("score").alias("mean_score")
+    )
+    share = F.col("responses") / F.sum("responses").over(Window.partitionBy("form_id"))
+    titles = read_table(spark, data_dir, "forms").select(F.col("id").alias("form_id"), "title")
+    report = per_source.withColumn("form_share", share).join(titles, "form_id", "left")
+    return report.select("form_id", "source", "title", "responses", "form_share", "median_seconds", "mean_score")

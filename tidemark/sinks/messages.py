@@ -23,9 +23,18 @@ def row_json(df: DataFrame, extra=None) -> F.Column:
     return F.to_json(F.struct(*cols), _JSON_OPTS)
 
 
-def to_messages(df: DataFrame, table: str) -> DataFrame:
-    """One message per row for the table's own topic, with no message key."""
-    return df.select(F.lit(table).alias("topic"), F.lit(None).cast("string").alias("key"), row_json(df).alias("value"))
+def row_csv(df: DataFrame) -> F.Column:
+    """The row as one CSV record: every value in double quotes, NULL as an empty field without them."""
+    quoted = [F.concat(F.lit('"'), F.replace(_as_text(f), F.lit('"'), F.lit('""')), F.lit('"')) for f in df.schema.fields]
+    return F.concat_ws(",", *[F.coalesce(q, F.lit("")) for q in quoted])
+
+
+def to_messages(df: DataFrame, table: str, fmt: str = "json") -> DataFrame:
+    """One message per row for the table's own topic, with no message key, as JSON or CSV."""
+    if fmt not in ("json", "csv"):
+        raise ValueError(f"unknown message format {fmt!r}")
+    value = row_json(df) if fmt == "json" else row_csv(df)
+    return df.select(F.lit(table).alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
 def to_envelopes(df: DataFrame, table: str, max_bytes: int = 1_024_000, key: str = "id") -> DataFrame:

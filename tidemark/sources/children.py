@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,12 @@ def expand_array(parent: DataFrame, array_col: str, parent_key: str, child_col:
     ).withColumn(position, F.col(position).cast("int"))
 
 
+def json_array(column: str, element_schema: T.DataType) -> Column:
+    """The elements of a JSON array; NULL for any other JSON value and for unreadable text."""
+    text = F.col(column)
+    return F.when(text.rlike(r"^\s*\["), F.from_json(text, T.ArrayType(element_schema)))
+
+
 def expand_json_array(parent: DataFrame, json_col: str, element_schema: T.DataType, keep=(), position: str = "index") -> DataFrame:
     """One child row per element of a JSON array column, with its index from 0.
 
@@ -26,7 +32,7 @@ def expand_json_array(parent: DataFrame, json_col: str, element_schema: T.DataTy
     """
     return parent.select(
         *[F.col(k) for k in keep],
-        F.posexplode(F.from_json(F.col(json_col), T.ArrayType(element_schema))).alias(position, "__element"),
+        F.posexplode(json_array(json_col, element_schema)).alias(position, "__element"),
     ).withColumn(position, F.col(position).cast("int"))
 
 
