@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "news_items forms form_responses cloud_instances instance_fetch cloud_volumes iam_users mfa_devices "
-    "elastic_ips nat_gateways sync_metrics sync_messages item_answers payment_pages"
+    "elastic_ips nat_gateways sync_metrics sync_messages item_answers payment_pages sheet_catalog sheet_records"
 ).split()
 
 

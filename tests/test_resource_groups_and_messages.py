@@ -6,6 +6,7 @@ from tests.conftest import data_dir
 from tidemark.plans import forms, resources
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import read_table, work_dir
+from tidemark.sinks.files import read_clustered, write_clustered
 from tidemark.sources.messages import scan_messages
 from tidemark.spec import SyncContext
 
@@ -77,3 +78,10 @@ def test_deletes_follow_a_renamed_table(spark):
     assert sorted(r.id for r in left.collect()) == [1, 2]
     left = forms.delete_routed(spark, root, "people", template, groups=[{"predicates": [{"column": "id", "value": "2"}]}])
     assert [r.id for r in left.collect()] == [1]
+
+
+def test_empty_partition_text_survives(spark):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "eu west/1")], "id int, region string")
+    path = work_dir(spark, "clustered")
+    write_clustered(rows, path, ["region"], ["id"])
+    assert sorted(read_clustered(spark, path, rows.schema).collect()) == sorted(rows.collect())

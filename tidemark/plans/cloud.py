@@ -351,7 +351,7 @@ def clustered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     order = rule["order_by"] or file_sink.default_sort(TableSpec("cloud_instances", keys=("arn",)), instances)
     path = work_dir(spark, "clustered_export")
     file_sink.write_clustered(instances, path, rule["partition_by"], order)
-    return spark.read.schema(instances.schema).parquet(path).select(*instances.columns)
+    return file_sink.read_clustered(spark, path, instances.schema)
 
 
 def time_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
