@@ -1,31 +1,16 @@
-"""What the text operators share: the word pattern, saved intermediate tables and table readers."""
+"""What the text operators share: the word pattern and table readers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import work_dir
-
 #: White space is the ASCII space and the control characters tab to carriage return; words are what lies between.
 SPACES = "[\\x20\\x09-\\x0D]+"
 WORD = "[^\\x20\\x09-\\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table under the shared work folder and read it back.
-
-    This cuts the lineage, so a lost executor costs one file read and not a
-    recomputation, and tells the optimizer the table's true size.  A join with
-    a saved table also gets shuffles of its own, which adaptive execution can
-    split where one key has many rows; one that follows an aggregation can't be.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet").select(*columns)
 

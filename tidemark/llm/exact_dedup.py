@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACES, read_documents, saved
+from tidemark.llm.common import SPACES, read_documents
+from tidemark.session import saved
 
 #: Cells of the filter.  Its broadcast is at most 2 * CELLS / 64 rows of two longs (32 MB).
 CELLS = 1 << 26

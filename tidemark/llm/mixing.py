@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD, read_documents, saved
+from tidemark.llm.common import WORD, read_documents
+from tidemark.session import saved
 
 #: Bins of the seeded order; a source's edge bin holds about one document in so many.
 BINS = 4096

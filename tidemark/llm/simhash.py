@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_documents, saved
-from tidemark.llm.components import connected_components
+from tidemark.llm.common import read_documents
+from tidemark.operators.components import connected_components
+from tidemark.session import saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
