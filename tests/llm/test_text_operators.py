@@ -140,6 +140,21 @@ def test_base_score_is_word_frequency(docs):
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(text), sum(w in seen for w in text))
 
 
+def test_infrequent_words_have_classes_of_their_own(spark):
+    # Made-up words: all infrequent ones end alike, but half of them follow "the" and half follow "he".
+    rng = random.Random(4)
+    common = [f"w{i}" for i in range(4200)] * 4
+    rng.shuffle(common)
+    texts = [" ".join(common[i : i + 100]) for i in range(0, len(common), 100)]
+    texts += [f"the n{i}zz . he v{i}zz ." for i in range(60)] * 3
+    held_out = [f"{first} {kind}{i}zz ." for i in range(20) for first, kind in (("the", "n"), ("the", "v"))]
+    docs = spark.createDataFrame(list(enumerate(texts + held_out)), "doc_id long, text string")
+    rows = {r["doc_id"] - len(texts): r for r in class_lm.score_texts(docs, F.col("doc_id") >= len(texts)).where("held_out").collect()}
+    for i in range(0, 40, 2):
+        assert math.isclose(rows[i]["base_score"], rows[i + 1]["base_score"])
+        assert rows[i]["score"] > rows[i + 1]["score"] + 0.5
+
+
 def test_language_from_bytes(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(("the cat runs", "with that"), k=9)) if i % 2 else " ".join(rng.choices(("der Hund läuft", "und nicht"), k=9)), "en" if i % 2 else "de") for i in range(80)]

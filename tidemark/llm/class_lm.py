@@ -1,29 +1,29 @@
-"""Score texts with a class-based bigram language model (Brown et al.).
+"""Score texts with a class-based bigram model learnt from the corpus (Brown et al.).
 
 Words belong to classes, and a word's probability is that of its class after
 the class before it, times that of the word within its class, mixed with its
 overall frequency.  The classes come from exchange clustering: word after word
 moves to the class that explains its neighbours best.
 
-What grows with the corpus stays in Spark: word counts and neighbour counts are
-grouped tables, each round of the exchange aggregates them to one small matrix
-of words by classes, and the counts of infrequent words reach the texts by a
-join.  Only tables of fixed size are sent to the tasks: the ``HEAD`` most
-frequent words and the classes of ``CLUSTERED`` words and ``ENDINGS`` groups of
-other words that end alike.
+The most frequent words are clustered first, among themselves; from their
+classes all words of the corpus start, and all keep exchanging.  What grows with
+the corpus stays in Spark: word counts, neighbour counts, each word's neighbours
+by class and each word's class are tables.  Only the classes of the ``HEAD`` most
+frequent words and the class-by-class matrix, both of fixed size, are sent to the
+tasks; the counts and classes of other words reach pairs and texts by joins.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
@@ -32,10 +32,11 @@ from tidemark.session import saved
 
 HEAD = 1 << 16
 HEAD_BYTES = 64
-CLUSTERED = 4096
-ENDINGS = 1024
+#: Words that are clustered first.
+FIRST = 4096
 CLASSES = 64
-ROUNDS = 10
+#: Rounds of exchange among the first words, and then among all.
+ROUNDS, JOINT_ROUNDS = 10, 3
 #: Weight of the class model against plain word frequency.
 MIX = 0.9
 #: Added to every count, also that of unknown words.
@@ -50,23 +51,18 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-class Symbols:
-    """Numbers for clustered words and, for all others, for the group of their ending."""
+#: Set in the number of every word that is not among the most frequent, which are numbered from 0.
+_HASHED = 1 << 55
 
-    def __init__(self, words: list[bytes]):
-        self.words = {w: i for i, w in enumerate(words)}
-        self.size = len(words) + ENDINGS
-        self.endings: dict[bytes, int] = {}
 
-    def ending(self, word: bytes) -> int:
-        last = word[-2:]
-        if (number := self.endings.get(last)) is None:
-            number = self.endings[last] = len(self.words) + zlib.crc32(last) % ENDINGS
-        return number
+def word_number(word: bytes) -> int:
+    """A less frequent word's number, from its hash; it leaves room for a class and a side in 64 bits."""
+    return xxhash.xxh64_intdigest(word, 42) >> 8 | _HASHED
 
-    def of(self, words: list[bytes]) -> list[int]:
-        known, ending = self.words.get, self.ending
-        return [ending(w) if (i := known(w)) is None else i for w in words]
+
+def word_number_column(word: Column) -> Column:
+    """``word_number`` of a column."""
+    return F.shiftrightunsigned(F.xxhash64(word), 8).bitwiseOR(F.lit(_HASHED))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -90,44 +86,50 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("_text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_neighbours(texts: DataFrame, words: list[bytes]) -> DataFrame:
-    """How often symbol ``b`` follows symbol ``a``."""
+def count_neighbours(texts: DataFrame, head: list[bytes]) -> DataFrame:
+    """How often word ``b`` follows word ``a``, by their numbers; a pair may have several rows."""
+    sent = texts.sparkSession.sparkContext.broadcast(head)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = Symbols(words)
-        end = symbols.words[END]
-        pairs: list[np.ndarray] = []
+        known = {w: i for i, w in enumerate(sent.value)}
+        local: dict[bytes, int] = {END: 0}
+        ids: list[int] = [0]
 
         def flush() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate(pairs) if pairs else np.zeros(0, np.int64), return_counts=True)
-            pairs.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n.astype(np.int64))], ["pair", "n"])
+            at = np.array(ids, np.int64)
+            # An end is followed by the next text's first word, as every text's first word follows an end.
+            pair, n = np.unique(at[:-1] << 32 | at[1:], return_counts=True)
+            numbers = np.array([word_number(w) if (i := known.get(w)) is None else i for w in local], np.int64)
+            local.clear()
+            local[END] = 0
+            ids[:] = [0]
+            return pa.RecordBatch.from_arrays([pa.array(numbers[pair >> 32]), pa.array(numbers[pair & 0xFFFFFFFF]), pa.array(n.astype(np.int64))], ["a", "b", "n"])
 
-        size = 0
         for batch in batches:
             for text in batch["_text"]:
-                ids = np.array([end, *symbols.of(tokens(text.as_py()))], np.int64)
-                pairs.append(ids[:-1] * symbols.size + ids[1:])
-                size += len(ids)
-                if size > 8 * _FLUSH:
+                ids.extend([local.setdefault(w, len(local)) for w in tokens(text.as_py())])
+                if len(ids) > 8 * _FLUSH:
                     yield flush()
-                    size = 0
         yield flush()
 
-    found = texts.select("_text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    width = len(words) + ENDINGS
-    return found.select(F.expr(f"cast(pair div {width} as int)").alias("a"), F.expr(f"cast(pair % {width} as int)").alias("b"), "n")
+    return texts.select("_text").mapInArrow(count, "a long, b long, n long")
+
 
+def _gain(between: np.ndarray) -> np.ndarray:
+    """How much likelier each class is after each other than by chance, as a logarithm."""
+    likely = between + 0.5 / len(between)
+    return np.log(likely) - np.log(likely.sum(1))[:, None] - np.log(likely.sum(0))[None, :]
 
-def exchange_classes(neighbours: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Assign ``size`` symbols to classes; returns the assignment and the class-to-class counts.
 
-    Each round counts, in Spark, every symbol's neighbours by class, and moves
-    half of the symbols to the class under which those are likeliest.  The
+def exchange_classes(neighbours: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+    """Assign the words numbered below ``size``, which is small, to classes by their neighbours among themselves.
+
+    Each round counts, in Spark, every word's neighbours by class, and moves
+    half of the words to the class under which those are likeliest.  The
     likeliest assignment of all rounds wins.
     """
     spark = neighbours.sparkSession
-    assigned, best = np.arange(size) % classes, (-math.inf, None, None)
+    assigned, best = np.arange(size) % classes, (-math.inf, None)
     for turn in range(rounds + 1):
         of = F.broadcast(spark.createDataFrame(pa.table({"s": np.arange(size, dtype=np.int32), "class": assigned.astype(np.int32)})))
         after = neighbours.join(of, F.col("b") == F.col("s")).select(F.col("a").alias("symbol"), "class", "n")
@@ -138,27 +140,159 @@ def exchange_classes(neighbours: DataFrame, size: int, classes: int = CLASSES, r
         near[counted["symbol"].to_numpy(), counted["class"].to_numpy()] = counted["n"].to_numpy()
         between = np.zeros((classes, classes))
         np.add.at(between, assigned, near[:, :classes])
-        likely = between + 0.5 / classes
-        gain = np.log(likely) - np.log(likely.sum(1))[:, None] - np.log(likely.sum(0))[None, :]
+        gain = _gain(between)
         total = float((between * gain).sum())
         if total > best[0]:
-            best = (total, assigned, between)
+            best = (total, assigned)
         fit = near[:, :classes] @ gain.T + near[:, classes:] @ gain
         moving = (np.arange(size) * 2654435761 >> 7) % 2 == turn % 2
         assigned = np.where(moving & (near.sum(1) > 0), fit.argmax(1), assigned)
-    return best[1], best[2]
+    return best[1]
+
+
+def _sums(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of ``n`` for each."""
+    key, n = np.concatenate(keys), np.concatenate(n)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    return key[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def neighbours_by_class(neighbours: DataFrame, assigned: DataFrame, head: np.ndarray) -> DataFrame:
+    """Each word's neighbours by class: ``word``, its own ``class``, ``cells`` and ``counts``.
+
+    A cell is the class of the word that follows, or ``CLASSES`` more than that of
+    the word before.  ``assigned`` has the ``class`` of every ``word``, and ``head``
+    the classes of the most frequent ones, which need no join.
+    """
+    cells, size = 2 * CLASSES, len(head)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            key, n = _sums(keys, counts)
+            keys.clear()
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+
+        for batch in batches:
+            if "key" in batch.schema.names:
+                keys.append(batch["key"].to_numpy())
+                counts.append(batch["n"].to_numpy())
+                held += len(batch)
+            else:
+                a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
+                for word, other, side in ((a, b, 0), (b, a, CLASSES)):
+                    frequent = other < size
+                    keys.append(word[frequent] * cells + side + head[other[frequent]])
+                    counts.append(n[frequent])
+                    held += len(keys[-1])
+            if held > 8 * _FLUSH:
+                yield flush()
+                held = 0
+        if keys:
+            yield flush()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(batch["key"].to_numpy(), batch["n"].to_numpy()) for batch in batches]
+        if not rows:
+            return
+        key, n = (np.concatenate(c) for c in zip(*rows, strict=True))
+        own = np.sort(key[n < 0])
+        key, n = _sums([key[n > 0]], [n[n > 0]])
+        words = own // cells
+        ends = np.append(np.searchsorted(key, words * cells), len(key))
+        lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(v)) for v in ((key % cells).astype(np.int16), n)]
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array((own % cells).astype(np.int32)), *lists], ["word", "class", "cells", "counts"])
+
+    schema = "key long, n long"
+    others = assigned.where(F.col("word") >= size)
+    after = neighbours.where(F.col("b") >= size).join(others, F.col("b") == F.col("word")).select((F.col("a") * cells + F.col("class")).alias("key"), "n")
+    before = neighbours.where(F.col("a") >= size).join(others, F.col("a") == F.col("word")).select((F.col("b") * cells + CLASSES + F.col("class")).alias("key"), "n")
+    near = neighbours.mapInArrow(add_up, schema).unionByName(after.unionByName(before).mapInArrow(add_up, schema))
+    # A word's own class travels as a count below 0.
+    own = assigned.select((F.col("word") * cells + F.col("class")).alias("key"), F.lit(-1).cast("long").alias("n"))
+    dealt = near.unionByName(own).repartition(F.shiftright("key", cells.bit_length() - 1))
+    return saved(dealt.mapInArrow(gather, "word long, class int, cells array<short>, counts array<long>"), "neighbours-by-class")
+
+
+def count_classes(near: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each other, and how many words each has."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        between, words = np.zeros(CLASSES * CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            own, cells = batch["class"].to_numpy(), batch["cells"]
+            cell, n = cells.flatten().to_numpy(), batch["counts"].flatten().to_numpy()
+            after = cell < CLASSES
+            np.add.at(between, (np.repeat(own, cells.value_lengths().to_numpy()) * CLASSES + cell)[after], n[after])
+            words += np.bincount(own, minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES * (CLASSES + 1))), pa.array(np.append(between, words))], ["cell", "n"])
+
+    total = np.zeros(CLASSES * (CLASSES + 1), np.int64)
+    for r in near.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        total[r["cell"]] = r["n"]
+    return total[: CLASSES * CLASSES].reshape(CLASSES, CLASSES), total[CLASSES * CLASSES :]
+
+
+def move_words(near: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
+    """The next ``class`` of every ``word``: the one under which its neighbours are likeliest.
+
+    Half of the words move in each turn, and in the first also all that have only their starting class.
+    """
+    gain = _gain(between)
+    weight = np.concatenate([gain.T, gain]).astype(np.float32)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, own, cells = batch["word"].to_numpy(), batch["class"].to_numpy(), batch["cells"]
+            near = np.zeros((len(word), 2 * CLASSES), np.float32)
+            near[np.repeat(np.arange(len(word)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()] = batch["counts"].flatten().to_numpy()
+            moving = ((word * 2654435761 >> 7) % 2 == turn % 2) | ((turn == 0) & (word >= FIRST))
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(np.where(moving, (near @ weight).argmax(1), own).astype(np.int32))], ["word", "class"])
+
+    return saved(near.mapInArrow(move, "word long, class int"), "word-classes")
+
+
+def cluster(neighbours: DataFrame, numbers: DataFrame, size: int) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """Give every word in ``numbers`` a class; those below ``size`` are the most frequent.
+
+    Returns the table of ``word`` and ``class``, the classes of the most frequent
+    words, how often each class follows each other, and the words of each class.
+    The likeliest assignment of all rounds wins.
+    """
+    first = min(size, FIRST)
+    among = saved(neighbours.where((F.col("a") < first) & (F.col("b") < first)).groupBy("a", "b").agg(F.sum("n").alias("n")), "first-neighbours")
+    start = pa.table({"word": np.arange(first), "start": exchange_classes(among, first).astype(np.int32)})
+    start = F.broadcast(neighbours.sparkSession.createDataFrame(start))
+    assigned = numbers.join(start, "word", "left").select("word", F.coalesce("start", (F.col("word") % CLASSES).cast("int")).alias("class"))
+    assigned, best = saved(assigned, "word-classes"), (-math.inf,)
+    for turn in range(JOINT_ROUNDS + 1):
+        head = np.zeros(size, np.int64)
+        frequent = assigned.where(F.col("word") < size).toArrow()
+        head[frequent["word"].to_numpy()] = frequent["class"].to_numpy()
+        near = neighbours_by_class(neighbours, assigned, head)
+        between, words = count_classes(near)
+        total = float((between * _gain(between)).sum())
+        if total > best[0]:
+            best = (total, assigned, head, between, words)
+        if turn < JOINT_ROUNDS:
+            assigned = move_words(near, between, turn)
+    return best[1:]
 
 
 @dataclass
 class ClassModel:
     """The fixed-size part of the model, sent to every task."""
 
+    #: The most frequent words' places in ``log_count`` and ``classes``.
     head: dict[bytes, int]
-    clustered: list[bytes]
     log_count: np.ndarray
-    #: Class of each symbol.
     classes: np.ndarray
-    #: log10 of a symbol's weight after each class; with log10 of the word's count it gives the word's probability.
+    #: log10 of a class's weight after each class; with log10 of a word's count it gives the word's probability.
+    #: The last class is that of words not seen in training.
     weight: np.ndarray
     train_tokens: int
     vocabulary: int
@@ -168,75 +302,88 @@ class ClassModel:
         return self.train_tokens + SMOOTH * (self.vocabulary + 1)
 
 
-def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Fit the model to column ``_text``, whose saved word counts are ``counts``."""
+def fit(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Fit the model to column ``_text``, whose saved word counts are ``counts``; also returns these with each word's ``class``."""
     train_tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     short = counts.where(F.length("word") <= HEAD_BYTES).where(F.length("word") > 0)
     # Written first, so that executors and not the driver merge the tasks' most frequent words.
     top = saved(short.orderBy(F.desc("n"), "word").limit(HEAD), "frequent-words").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     ends = counts.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = [(END, ends), *zip(top["word"].to_pylist(), top["n"].to_pylist())]
-    clustered = [w for w, _ in head[:CLUSTERED]]
-    neighbours = saved(count_neighbours(texts, clustered), "neighbours")
-    size = len(clustered) + ENDINGS
-    classes, between = exchange_classes(neighbours, size)
-
-    # Tokens and distinct words of each symbol.
-    n, distinct = np.zeros(size), np.ones(size)
-    n[: len(clustered)] = [c for _, c in head[:CLUSTERED]]
-    n[len(clustered) :], distinct[len(clustered) :] = 0, 0
-    group = F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    for r in counts.groupBy(group.alias("g")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        n[len(clustered) + r["g"]], distinct[len(clustered) + r["g"]] = r["n"], r["v"]
-    for w, c in head[:CLUSTERED]:
-        g = len(clustered) + zlib.crc32(w[-2:]) % ENDINGS
-        n[g], distinct[g] = n[g] - c, distinct[g] - 1
-    follow = between + SMOOTH
+    places = pa.table({"head": pa.array([w for w, _ in head], pa.binary()), "place": np.arange(len(head))})
+    places = F.broadcast(texts.sparkSession.createDataFrame(places))
+    numbered = counts.join(places, F.col("word") == F.col("head"), "left")
+    numbered = saved(numbered.select(F.col("word").alias("text"), "n", F.coalesce("place", word_number_column(F.col("word"))).alias("word")), "numbered-words")
+    neighbours = saved(count_neighbours(texts, [w for w, _ in head]), "neighbours")
+    # Distinct, as two words may very rarely have one number; they share a class then.
+    assigned, classes, between, words = cluster(neighbours, numbered.select("word").distinct(), len(head))
+
+    # Words not seen in training are a class without counts; after one, classes are as frequent as overall.
+    follow = np.zeros((CLASSES + 1, CLASSES + 1))
+    follow[:CLASSES, :CLASSES] = between
+    follow[CLASSES] = follow.sum(0)
+    follow += SMOOTH
     follow /= follow.sum(1, keepdims=True)
-    share = (n + SMOOTH) / np.bincount(classes, n + SMOOTH, minlength=CLASSES)[classes]
+    within = 1 / (np.append(between.sum(0), 0) + SMOOTH * np.maximum(np.append(words, 1), 1))
     mass = train_tokens + SMOOTH * (vocabulary + 1)
-    within = share / (n + SMOOTH * (distinct + 1))
-    weight = np.log10(MIX * follow[:, classes] * within[None, :] + (1 - MIX) / mass)
+    weight = np.log10(MIX * follow * within + (1 - MIX) / mass)
     log_count = np.log10(np.array([c for _, c in head], float) + SMOOTH)
-    return ClassModel({w: i for i, (w, _) in enumerate(head)}, clustered, log_count, classes, weight, train_tokens, vocabulary)
+    known = saved(numbered.where(F.col("word") >= len(head)).join(assigned, "word").select(F.col("text").alias("word"), "n", "class"), "classed-words")
+    return ClassModel({w: i for i, (w, _) in enumerate(head)}, log_count, classes, weight, train_tokens, vocabulary), known
 
 
-def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``docs`` (``_row``, ``_text`` and others)."""
+def score(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``docs`` (``_row``, ``_text`` and others).
+
+    ``known`` has the counts and classes of the words that are not in the model's head.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c != "_text"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
-        symbols, known = Symbols(m.clustered), m.head.get
+        place = m.head.get
         for batch in batches:
-            sizes, logs, weights, rare, times = [], [], [], [], []
+            sizes, logs, weights, rare, times, pairs = [], [], [], [], [], []
             for text in batch["_text"]:
                 words = tokens(text.as_py())
-                at = np.array([known(w, -1) for w in words])
-                # Head words are numbered by frequency, so the first of them are the clustered ones.
-                ids = at.copy()
-                for i in np.flatnonzero((at < 0) | (at >= len(m.clustered))).tolist():
-                    ids[i] = symbols.ending(words[i])
-                before = np.concatenate([[0], ids[:-1]])
-                others = Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
+                at = np.array([place(w, -1) for w in words])
+                # Other words are numbered after the classes, in order of appearance, until their own class is joined.
+                ids = m.classes[at]
+                others: dict[bytes, int] = {}
+                found = np.flatnonzero(at < 0)
+                ids[found] = [CLASSES + 1 + others.setdefault(words[i], len(others)) for i in found.tolist()]
+                before = np.concatenate([m.classes[:1], ids[:-1]])
+                waiting = (ids > CLASSES) | (before > CLASSES)
                 sizes.append(len(words))
                 logs.append(float(m.log_count[at[at >= 0]].sum()))
-                weights.append(float(m.weight[m.classes[before], ids].sum()))
-                rare.append(list(others.keys()))
-                times.append(list(others.values()))
-            columns = [pa.array(sizes, pa.int64()), pa.array(logs, pa.float64()), pa.array(weights, pa.float64())]
+                weights.append(float(m.weight[before[~waiting], ids[~waiting]].sum()))
+                rare.append(list(others))
+                times.append(np.bincount(ids[found] - CLASSES - 1, minlength=len(others)))
+                pairs.append(np.stack([before[waiting], ids[waiting]]).astype(np.int32).tobytes())
+            columns = [pa.array(sizes, pa.int64()), pa.array(logs, pa.float64()), pa.array(weights, pa.float64()), pa.array(pairs, pa.binary())]
             columns += [pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))]
-            names = ["n_tokens", "_logs", "_weights", "_rare", "_times"]
+            names = ["n_tokens", "_logs", "_weights", "_pairs", "_rare", "_times"]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, *names])
 
-    schema = docs.select(*kept).schema.add("n_tokens", "long").add("_logs", "double").add("_weights", "double")
+    @F.arrow_udf("double")
+    def weigh(pairs: pa.Array, classes: pa.Array) -> pa.Array:
+        """The weights of the pairs in which a word's class was open."""
+        weight, out = sent.value.weight, []
+        for packed, joined in zip(pairs.to_pylist(), classes.to_pylist(), strict=True):
+            of = np.concatenate([np.arange(CLASSES + 1), np.array(joined or [], np.int64)])
+            before, ids = np.frombuffer(packed, np.int32).reshape(2, -1)
+            out.append(float(weight[of[before], of[ids]].sum()))
+        return pa.array(out, pa.float64())
+
+    schema = docs.select(*kept).schema.add("n_tokens", "long").add("_logs", "double").add("_weights", "double").add("_pairs", "binary")
     looked_up = saved(docs.mapInArrow(look_up, schema.add("_rare", ArrayType(BinaryType())).add("_times", ArrayType(LongType()))), "looked-up")
-    words = looked_up.select("_row", F.explode(F.arrays_zip("_rare", "_times")).alias("w")).select("_row", "w._rare", "w._times")
-    found = words.join(counts, F.col("_rare") == F.col("word"), "left")
+    words = looked_up.select("_row", F.posexplode(F.arrays_zip("_rare", "_times")).alias("_place", "w")).select("_row", "_place", "w._rare", "w._times")
+    found = words.join(known, F.col("_rare") == F.col("word"), "left")
     rare = found.groupBy("_row").agg(
         F.sum(F.col("_times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))).alias("_rare_logs"),
         F.sum(F.when(F.col("n").isNull(), F.col("_times")).otherwise(0)).alias("_unknown"),
+        F.array_sort(F.collect_list(F.struct("_place", F.coalesce("class", F.lit(CLASSES)).alias("class"))))["class"].alias("_classes"),
     )
     logs = F.col("_logs") + F.coalesce("_rare_logs", F.lit(0.0))
     return looked_up.drop("_rare", "_times").join(rare, "_row", "left").select(
@@ -244,7 +391,7 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") - F.coalesce("_unknown", F.lit(0))).alias("n_known"),
         (logs - F.col("n_tokens") * F.lit(math.log10(model.mass))).alias("base_score"),
-        (logs + F.col("_weights")).alias("score"),
+        (logs + F.col("_weights") + weigh("_pairs", "_classes")).alias("score"),
     )
 
 
@@ -261,8 +408,8 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text: str
     counts = saved(count_words(training), "word-counts")
     if not counts.head(1):
         counts = saved(docs.sparkSession.createDataFrame([(bytearray(END), 0)], counts.schema), "word-counts")
-    model = fit(training, counts)
-    scored = score(rows.withColumn("_row", F.monotonically_increasing_id()), model, counts)
+    model, known = fit(training, counts)
+    scored = score(rows.withColumn("_row", F.monotonically_increasing_id()), model, known)
     return scored.select(
         F.col("_id").alias(id_column),
         F.col("_held_out").alias("held_out"),
