@@ -203,6 +203,14 @@ def test_tool_calls_are_linked_and_checked(spark):
     assert out[1]["message"] == '{"call":{"arguments":{"n":1,"w":"x"},"name":"f"},"call_id":"a","role":"assistant"}'
 
 
+def test_list_and_object_arguments(spark):
+    # Made-up arguments of a tool that takes a list and an object.
+    calls = ['{"ids": [1, 2], "where": {"a": 1}}', '{"ids": [], "where": {}}', '{"ids": {"a": 1}, "where": [1]}']
+    parameters = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type"), F.lit(True).alias("required")) for n, t in (("ids", "array"), ("where", "object"))])
+    rows = spark.createDataFrame(list(enumerate(calls)), "n int, text string").select("n", tool_chat.argument_errors(F.col("text"), parameters).alias("errors"))
+    assert {r["n"]: r["errors"] for r in rows.collect()} == {0: [], 1: [], 2: ["mistyped ids", "mistyped where"]}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], COLUMNS)
     fold = F.col("doc_id") % 2 == 0

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What an argument may be, by its name in a schema, and the JSON types that match.
-ARGUMENT_TYPES = {"string": ("STRING",), "integer": ("BIGINT",), "number": ("BIGINT", "DOUBLE", "DECIMAL"), "boolean": ("BOOLEAN",)}
+ARGUMENT_TYPES = {
+    "string": ("STRING",),
+    "integer": ("BIGINT",),
+    "number": ("BIGINT", "DOUBLE", "DECIMAL"),
+    "boolean": ("BOOLEAN",),
+    "array": ("ARRAY",),
+    "object": ("OBJECT",),
+}
 
 
 def canonical_json(value: Column) -> Column:
