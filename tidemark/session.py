@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folders of tables that ``saved`` wrote in this process.
+_SAVED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark", **conf) -> SparkSession:
     """A session configured the way the operators expect: UTC, ANSI, AQE."""
@@ -66,7 +70,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _SAVED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned, once nothing is left that reads them; others stay."""
+    for table in tables:
+        if path := _SAVED.pop(table, None):
+            fs, folder = hadoop_fs(table.sparkSession, path)
+            fs.delete(folder, True)
 
 
 def read_table(spark: SparkSession, root: str, name: str):
