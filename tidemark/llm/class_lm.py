@@ -27,16 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from tidemark.llm.common import id_remainder, read_documents
-from tidemark.session import saved
+from tidemark.llm.common import WORD, id_remainder, read_documents
+from tidemark.session import discard, saved
 
 HEAD = 1 << 16
 HEAD_BYTES = 64
-#: Words that are clustered first.
-FIRST = 4096
 CLASSES = 64
-#: Rounds of exchange among the first words, and then among all.
-ROUNDS, JOINT_ROUNDS = 10, 3
+#: Rounds of exchange among the ``HEAD`` most frequent words, and then among all.
+ROUNDS, JOINT_ROUNDS = 10, 1
 #: Weight of the class model against plain word frequency.
 MIX = 0.9
 #: Added to every count, also that of unknown words.
@@ -121,32 +119,77 @@ def _gain(between: np.ndarray) -> np.ndarray:
     return np.log(likely) - np.log(likely.sum(1))[:, None] - np.log(likely.sum(0))[None, :]
 
 
-def exchange_classes(neighbours: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
-    """Assign the words numbered below ``size``, which is small, to classes by their neighbours among themselves.
+def neighbour_lists(neighbours: DataFrame, size: int) -> DataFrame:
+    """For each ``word`` numbered below ``size``, its neighbours among these words and how often it has them.
+
+    In ``near``, the words that follow have their own numbers, and those before it ``size`` more.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up what the rows say, and give one row for each word."""
+        keys, counts, held = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            key, n = _sums(keys, counts)
+            keys.clear()
+            counts.clear()
+            word, starts = np.unique(key // (2 * size), return_index=True)
+            ends = pa.array(np.append(starts, len(key)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in ((key % (2 * size)).astype(np.int32), n)]
+            return pa.RecordBatch.from_arrays([pa.array(word), *lists], ["word", "near", "n"])
+
+        for batch in batches:
+            if "near" in batch.schema.names:
+                keys.append(np.repeat(batch["word"].to_numpy(), batch["near"].value_lengths().to_numpy()) * 2 * size + batch["near"].flatten().to_numpy())
+                counts.append(batch["n"].flatten().to_numpy())
+            else:
+                a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
+                keys += [a * 2 * size + b, b * 2 * size + size + a]
+                counts += [n, n]
+                held += len(a)
+            held += len(keys[-1])
+            if held > 8 * _FLUSH:
+                yield flush()
+                held = 0
+        if keys:
+            yield flush()
+
+    schema = "word long, near array<int>, n array<long>"
+    among = neighbours.where((F.col("a") < size) & (F.col("b") < size)).mapInArrow(listed, schema)
+    return saved(among.repartition("word").mapInArrow(listed, schema), "neighbour-lists")
+
+
+def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+    """Assign the words numbered below ``size``, a fixed number, to classes by their ``neighbour_lists``.
 
     Each round counts, in Spark, every word's neighbours by class, and moves
     half of the words to the class under which those are likeliest.  The
     likeliest assignment of all rounds wins.
     """
-    spark = neighbours.sparkSession
     assigned, best = np.arange(size) % classes, (-math.inf, None)
     for turn in range(rounds + 1):
-        of = F.broadcast(spark.createDataFrame(pa.table({"s": np.arange(size, dtype=np.int32), "class": assigned.astype(np.int32)})))
-        after = neighbours.join(of, F.col("b") == F.col("s")).select(F.col("a").alias("symbol"), "class", "n")
-        before = neighbours.join(of, F.col("a") == F.col("s")).select(F.col("b").alias("symbol"), F.col("class") + classes, "n")
-        # As columns: rows would take some hundred bytes of the driver's memory for each count.
-        counted = after.union(before).groupBy("symbol", "class").agg(F.sum("n").alias("n")).toArrow()
-        near = np.zeros((size, 2 * classes))
-        near[counted["symbol"].to_numpy(), counted["class"].to_numpy()] = counted["n"].to_numpy()
+        cells = np.concatenate([assigned, assigned + classes])
+
+        def count(batches: Iterator[pa.RecordBatch], cells: np.ndarray = cells) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row = np.repeat(np.arange(len(batch)), batch["near"].value_lengths().to_numpy()) * 2 * classes
+                near = np.bincount(row + cells[batch["near"].flatten().to_numpy()], batch["n"].flatten().to_numpy(), len(batch) * 2 * classes)
+                rows = pa.array([r.tobytes() for r in near.astype(np.float32).reshape(len(batch), -1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["word"], rows], ["word", "near"])
+
+        near = np.zeros((size, 2 * classes), np.float32)
+        for batch in lists.mapInArrow(count, "word long, near binary").toArrow().to_batches():
+            # A word may have several rows.
+            np.add.at(near, batch["word"].to_numpy(), np.frombuffer(b"".join(batch["near"].to_pylist()), np.float32).reshape(len(batch), -1))
         between = np.zeros((classes, classes))
         np.add.at(between, assigned, near[:, :classes])
         gain = _gain(between)
         total = float((between * gain).sum())
         if total > best[0]:
             best = (total, assigned)
-        fit = near[:, :classes] @ gain.T + near[:, classes:] @ gain
+        fit = near @ np.concatenate([gain.T, gain]).astype(np.float32)
         moving = (np.arange(size) * 2654435761 >> 7) % 2 == turn % 2
-        assigned = np.where(moving & (near.sum(1) > 0), fit.argmax(1), assigned)
+        assigned = np.where(moving & near.any(1), fit.argmax(1), assigned)
     return best[1]
 
 
@@ -237,10 +280,10 @@ def count_classes(near: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return total[: CLASSES * CLASSES].reshape(CLASSES, CLASSES), total[CLASSES * CLASSES :]
 
 
-def move_words(near: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
+def move_words(near: DataFrame, between: np.ndarray, turn: int, size: int) -> DataFrame:
     """The next ``class`` of every ``word``: the one under which its neighbours are likeliest.
 
-    Half of the words move in each turn, and in the first also all that have only their starting class.
+    Half of the words move in each turn, and in the first also all from ``size`` on, which have only their starting class.
     """
     gain = _gain(between)
     weight = np.concatenate([gain.T, gain]).astype(np.float32)
@@ -250,7 +293,7 @@ def move_words(near: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
             word, own, cells = batch["word"].to_numpy(), batch["class"].to_numpy(), batch["cells"]
             near = np.zeros((len(word), 2 * CLASSES), np.float32)
             near[np.repeat(np.arange(len(word)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()] = batch["counts"].flatten().to_numpy()
-            moving = ((word * 2654435761 >> 7) % 2 == turn % 2) | ((turn == 0) & (word >= FIRST))
+            moving = ((word * 2654435761 >> 7) % 2 == turn % 2) | ((turn == 0) & (word >= size))
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(np.where(moving, (near @ weight).argmax(1), own).astype(np.int32))], ["word", "class"])
 
     return saved(near.mapInArrow(move, "word long, class int"), "word-classes")
@@ -263,12 +306,12 @@ def cluster(neighbours: DataFrame, numbers: DataFrame, size: int) -> tuple[DataF
     words, how often each class follows each other, and the words of each class.
     The likeliest assignment of all rounds wins.
     """
-    first = min(size, FIRST)
-    among = saved(neighbours.where((F.col("a") < first) & (F.col("b") < first)).groupBy("a", "b").agg(F.sum("n").alias("n")), "first-neighbours")
-    start = pa.table({"word": np.arange(first), "start": exchange_classes(among, first).astype(np.int32)})
+    lists = neighbour_lists(neighbours, size)
+    start = pa.table({"word": np.arange(size), "start": exchange_classes(lists, size).astype(np.int32)})
+    discard(lists)
     start = F.broadcast(neighbours.sparkSession.createDataFrame(start))
     assigned = numbers.join(start, "word", "left").select("word", F.coalesce("start", (F.col("word") % CLASSES).cast("int")).alias("class"))
-    assigned, best = saved(assigned, "word-classes"), (-math.inf,)
+    assigned, best = saved(assigned, "word-classes"), (-math.inf, None)
     for turn in range(JOINT_ROUNDS + 1):
         head = np.zeros(size, np.int64)
         frequent = assigned.where(F.col("word") < size).toArrow()
@@ -276,10 +319,12 @@ def cluster(neighbours: DataFrame, numbers: DataFrame, size: int) -> tuple[DataF
         near = neighbours_by_class(neighbours, assigned, head)
         between, words = count_classes(near)
         total = float((between * _gain(between)).sum())
+        worse = assigned
         if total > best[0]:
-            best = (total, assigned, head, between, words)
+            worse, best = best[1], (total, assigned, head, between, words)
         if turn < JOINT_ROUNDS:
-            assigned = move_words(near, between, turn)
+            assigned = move_words(near, between, turn, size)
+        discard(near, *[worse] * (worse is not None))
     return best[1:]
 
 
@@ -317,6 +362,7 @@ def fit(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
     neighbours = saved(count_neighbours(texts, [w for w, _ in head]), "neighbours")
     # Distinct, as two words may very rarely have one number; they share a class then.
     assigned, classes, between, words = cluster(neighbours, numbered.select("word").distinct(), len(head))
+    discard(neighbours)
 
     # Words not seen in training are a class without counts; after one, classes are as frequent as overall.
     follow = np.zeros((CLASSES + 1, CLASSES + 1))
@@ -329,6 +375,7 @@ def fit(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
     weight = np.log10(MIX * follow * within + (1 - MIX) / mass)
     log_count = np.log10(np.array([c for _, c in head], float) + SMOOTH)
     known = saved(numbered.where(F.col("word") >= len(head)).join(assigned, "word").select(F.col("text").alias("word"), "n", "class"), "classed-words")
+    discard(numbered, assigned, counts)
     return ClassModel({w: i for i, (w, _) in enumerate(head)}, log_count, classes, weight, train_tokens, vocabulary), known
 
 
@@ -402,12 +449,15 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text: str
     (words and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` and ``score`` (log10 probability by word frequency alone and by
     the model) and ``perplexity``.  NULL and empty texts have one token, their end.
+    With nothing to learn from, both scores are 0.
     """
     rows = docs.select(F.col(id_column).alias("_id"), held_out.alias("_held_out"), F.col(text).alias("_text"))
     training = rows.where("not _held_out")
     counts = saved(count_words(training), "word-counts")
-    if not counts.head(1):
-        counts = saved(docs.sparkSession.createDataFrame([(bytearray(END), 0)], counts.schema), "word-counts")
+    if not counts.where("n > 0").head(1):
+        size, nothing = F.regexp_count(F.coalesce("_text", F.lit("")), F.lit(WORD)).cast("long") + 1, F.lit(0).cast("long")
+        rows = rows.select(F.col("_id").alias(id_column), F.col("_held_out").alias("held_out"), size.alias("n_tokens"), nothing.alias("n_known"), nothing.alias("train_tokens"))
+        return rows.withColumns({"base_score": F.lit(0.0), "score": F.lit(0.0), "perplexity": F.lit(1.0)})
     model, known = fit(training, counts)
     scored = score(rows.withColumn("_row", F.monotonically_increasing_id()), model, known)
     return scored.select(
