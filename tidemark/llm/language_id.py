@@ -139,7 +139,7 @@ def fit(texts: list[str], languages: list[str]) -> Network:
     network = Network.new(known)
     network.languages = known
     if len(known) > 1:
-        rows, used, owner = _windows([t.encode("utf-8", "replace")[:EXCERPT_CHARS] for t in texts], EXCERPT_CHARS)
+        rows, used, owner = _windows([t.encode("utf-8", "replace") for t in texts], EXCERPT_CHARS)
         truth = np.array([known.index(x) for x in languages])[owner]
         rng = np.random.default_rng(11)
         for step in range(STEPS):

@@ -4,8 +4,9 @@ A budget of words is shared among sources by weight.  A source whose share
 exceeds ``max_epochs`` times its size is clamped there and the excess goes to
 the others by weight, until no share is above its cap.  Each source then takes
 whole repetitions of all its documents and, for the fraction left over, further
-documents in a seeded random order; the document on which the target falls is
-taken in part, so a source meets its target to the word.
+documents in a seeded random order.  The last of them is taken whole as well,
+unless it is so large that the source would overshoot its target by more than
+``EXCESS``; then it is taken in part.
 
 Everything is built from DataFrame functions.  Documents are never sorted or
 gathered per source: the seeded order is cut into ``BINS`` bins whose sizes are
@@ -18,11 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD, read_documents
+from tidemark.llm.common import SPACES, WORD, read_documents
 from tidemark.session import saved
 
 #: Bins of the seeded order; a source's edge bin holds about one document in so many.
 BINS = 4096
+#: Share of its target by which a source may overshoot it, so that documents stay whole.
+EXCESS = 0.01
 
 
 def word_count(text: Column) -> Column:
@@ -85,8 +88,8 @@ def mix(
     Returns one row per input row: ``row`` (the input row as a struct, so no
     column name can clash), ``size`` in words (NULL text: 0), ``source_size``,
     ``target``, ``copies`` (whole repetitions), ``part`` (words of one further,
-    partial repetition, at most one document per source) and ``taken`` (words in
-    all).  NULL is a source of its own.  Documents of no words follow their
+    partial repetition, at most one document per source and only if it is too large
+    to be taken whole) and ``taken`` (words in all).  NULL is a source of its own.  Documents of no words follow their
     source's repetitions and take 0.  Repeated rows count as further documents.
     The same rows and seed give the same mix.
     """
@@ -128,11 +131,13 @@ def mix(
     edge = planned.where(at_edge).withColumn(
         "_left", F.col("_extra") - F.col("_before") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
     )
-    extra_whole = (F.col("_left") >= F.col("size")) & (inside | at_edge)
+    # The document at the edge is taken whole, unless that takes its source too far beyond the target.
+    slight = (F.col("_left") > 0) & (F.col("size") - F.col("_left") <= EXCESS * F.col("target"))
+    extra_whole = ((F.col("_left") >= F.col("size")) | slight) & (inside | at_edge)
     return (
         clear.unionByName(edge)
         .withColumn("copies", F.col("_whole") + F.coalesce(extra_whole, F.lit(False)).cast("long"))
-        .withColumn("part", F.when((F.col("_left") > 0) & (F.col("_left") < F.col("size")), F.col("_left")).otherwise(0))
+        .withColumn("part", F.when((F.col("_left") > 0) & (F.col("_left") < F.col("size")) & ~slight, F.col("_left")).otherwise(0))
         .withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
         .select("row", "size", "source_size", "target", "copies", "part", "taken")
     )
@@ -141,10 +146,11 @@ def mix(
 def repeat_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
     """The mixed table itself: each input row as often as the mix takes it.
 
-    The partial repetition keeps the document's first ``part`` words, joined by
-    single spaces.
+    The partial repetition keeps the document up to its word number ``part``, with
+    the white space between words.
     """
-    first_words = F.array_join(F.slice(F.regexp_extract_all(F.col("_text"), F.lit(WORD), F.lit(0)), 1, F.col("part")), " ")
+    spaced_words = F.regexp_extract_all(F.col("_text"), F.lit(f"{WORD}(?:{SPACES})?"), F.lit(0))
+    first_words = F.regexp_replace(F.array_join(F.slice(spaced_words, 1, F.col("part")), ""), f"{SPACES}$", "")
     texts = F.concat(
         F.array_repeat(F.col("_text"), F.col("copies").cast("int")),
         F.when(F.col("part") > 0, F.array(first_words)).otherwise(F.array().cast("array<string>")),

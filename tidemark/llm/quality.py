@@ -21,8 +21,8 @@ from pyspark.sql.types import DoubleType
 
 from tidemark.llm.common import drawn, id_remainder, read_documents
 
-#: Labelled documents to fit to, and lines of each that are used for fitting.
-TRAINING_DOCUMENTS, TRAINING_LINES = 4000, 100
+#: Labelled documents to fit to, and characters of each that are used for fitting.
+TRAINING_DOCUMENTS, TRAINING_CHARS = 4000, 8192
 STEPS, RATE, DECAY = 300, 0.1, 1e-3
 _UPPER, _DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
 _MARKS = string.punctuation.translate({ord(c): None for c in ".,;:'\"-()"}).encode()
@@ -60,9 +60,9 @@ class Lines:
     counts: np.ndarray
 
 
-def read_lines(texts: list[str | None], most: int | None = None) -> Lines:
+def read_lines(texts: list[str | None]) -> Lines:
     """Features of each line, its own and its neighbours'; an empty text is one empty line."""
-    split = [(t or "").encode("utf-8", "replace").split(b"\n")[:most] for t in texts]
+    split = [(t or "").encode("utf-8", "replace").split(b"\n") for t in texts]
     counts = np.array([len(x) for x in split], np.int64)
     starts = np.cumsum(counts) - counts
     flat = [line for lines in split for line in lines]
@@ -128,7 +128,7 @@ def fit(texts: list[str], labels: list[int]) -> Field:
     """Fit the field to labelled texts; without any, every text scores one half."""
     field = Field(np.zeros(FEATURES), np.zeros((2, 2)))
     if texts:
-        lines = read_lines(texts, TRAINING_LINES)
+        lines = read_lines(texts)
         truth = np.repeat(np.array(labels, float), lines.counts)
         for step in range(STEPS):
             field.step(lines, truth, RATE * (1 - step / STEPS))
@@ -136,13 +136,20 @@ def fit(texts: list[str], labels: list[int]) -> Field:
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_column: str, text: str, quality: str) -> tuple[list[str], list[int]]:
-    """Texts and labels of ``TRAINING_DOCUMENTS`` random labelled documents."""
+    """Texts and labels of ``TRAINING_DOCUMENTS`` random labelled documents.
+
+    Of longer ones, it takes the lines in ``TRAINING_CHARS`` characters from a random place on.
+    """
     marked = labels.where(F.col(quality).isin(0, 1) & F.col(id_column).isNotNull())
     marked = marked.select(F.col(id_column).alias("_id"), F.col(quality).alias("q"), F.xxhash64(id_column).alias("_order"))
     some = drawn(marked, "_order", TRAINING_DOCUMENTS)
     # At most TRAINING_DOCUMENTS ids, so the broadcast is bounded.
-    lines = F.slice(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), 1, TRAINING_LINES)
-    found = docs.join(F.broadcast(some), F.col(id_column) == F.col("_id")).select(F.array_join(lines, "\n").alias("t"), "q", "_id")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    start = F.pmod("_order", F.greatest(F.length(whole) - TRAINING_CHARS, F.lit(0)) + 1).cast("int")
+    excerpt = whole.substr(start + 1, F.lit(TRAINING_CHARS))
+    # An excerpt from within a text starts with its first whole line.
+    excerpt = F.when(start > 0, F.regexp_replace(excerpt, r"^[^\n]*\n", "")).otherwise(excerpt)
+    found = docs.join(F.broadcast(some), F.col(id_column) == F.col("_id")).select(excerpt.alias("t"), "q", "_id")
     rows = sorted(found.collect(), key=lambda r: (r["_id"], r["q"], r["t"]))
     return [r["t"] for r in rows], [r["q"] for r in rows]
 

@@ -145,6 +145,14 @@ def near_links(prints: DataFrame) -> DataFrame:
     return whole.unionByName(crossed).mapInPandas(_links, "a long, b long")
 
 
+def print_components(rows: DataFrame) -> DataFrame:
+    """Each distinct ``_print`` of ``rows`` as ``_p``, and its ``component``, one of the fingerprints it hangs together with."""
+    prints = saved(rows.select("_print").distinct(), "distinct-fingerprints")
+    components = connected_components(near_links(prints))
+    labelled = prints.join(components, F.col("_print") == F.col("node"), "left")
+    return saved(labelled.select(F.col("_print").alias("_p"), F.coalesce("component", "_print").alias("component")), "components")
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``id_column``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -153,24 +161,27 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     other.  NULL ids never become a component's id unless all its ids are NULL.
     """
     rows = saved(with_fingerprint(docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text")), "_text").drop("_text"), "fingerprints")
-    prints = saved(rows.groupBy("_print").agg(F.min("_id").alias("_least")), "distinct-fingerprints")
-    components = connected_components(near_links(prints.select("_print")))
-    labelled = prints.join(components, F.col("_print") == F.col("node"), "left").withColumn("_component", F.coalesce("component", "_print"))
-    least = labelled.groupBy("_component").agg(F.min("_least").alias("component_id"))
-    named = saved(labelled.join(least, "_component").select(F.col("_print").alias("_p"), "component_id"), "components")
+    components = print_components(rows)
+    least = rows.groupBy("_print").agg(F.min("_id").alias("_least")).join(components, F.col("_print") == F.col("_p"))
+    least = least.groupBy("component").agg(F.min("_least").alias("component_id"))
+    named = saved(components.join(least, "component").select("_p", "component_id"), "named-components")
     return rows.join(named, F.col("_print") == F.col("_p")).select(
         F.col("_id").alias(id_column), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep of each component the document with the smallest id, all columns unchanged.
+    """Keep one row of each component, that with the smallest id, all columns unchanged.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Of rows that share the smallest id, or have none, one stays as well.
     """
-    dropped = near_copies(docs, id_column, text).where(F.col(id_column) != F.col("component_id"))
-    gone = saved(dropped.select(F.col(id_column).alias("_gone")).distinct(), "near-copies")
-    return docs.join(gone, F.col(id_column) == F.col("_gone"), "left_anti")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("_id"), F.col(text).alias("_text"))
+    rows = saved(with_fingerprint(packed, "_text").drop("_text").withColumn("_row", F.monotonically_increasing_id()), "fingerprinted-rows")
+    prints = rows.select("_id", "_row", "_print")
+    placed = prints.join(print_components(prints), F.col("_print") == F.col("_p")).withColumn("_rank", F.struct(F.col("_id").isNull().alias("none"), "_id", "_row"))
+    stays = saved(placed.groupBy("component").agg(F.min("_rank")["_row"].alias("_stays"), F.count("*").alias("n")).where("n > 1"), "rows-that-stay")
+    gone = saved(placed.join(stays, "component").where("_row <> _stays").select(F.col("_row").alias("_gone")), "near-copies")
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").select("row.*")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
