@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import audit, evolve, inventory, json_ops, merge, transforms
-from tidemark.plans.sync import plan_sync, prepare_batch, run_summary
+from tidemark.plans.sync import Destination, plan_sync, prepare_batch, run_summary, sync_tables
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import read_table, work_dir
 from tidemark.sinks import files as file_sink
@@ -81,7 +82,7 @@ def widened_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a next state (random ids and all) once and read it back."""
-    table = VersionedTable(spark, work_dir(spark, name))
+    table = VersionedTable(spark, f"{work_dir(spark, name)}/{name}")
     table.commit(df)
     return table.read()
 
@@ -197,6 +198,25 @@ def shard_assignment(spark: SparkSession, data_dir: str, total: int = 2) -> Data
     )
 
 
+def parallel_shard_sync(spark: SparkSession, data_dir: str, total: int = 2) -> DataFrame:
+    """Sync the fetch in shards that write to the instance table at the same time.
+
+    A shard that finds the table changed by another when it commits plans again
+    on the new rows, so whichever finishes first, none loses the other's.
+    """
+    root, batch = work_dir(spark, "parallel_shard_sync"), latest_fetch(spark, data_dir)
+    VersionedTable(spark, f"{root}/{INSTANCES.name}").commit(read_table(spark, data_dir, "cloud_instances"))
+
+    def sync(num: int) -> None:
+        rows = batch.where(shard_of(["arn"], total) == num)
+        sync_tables({INSTANCES.name: rows}, {INSTANCES.name: INSTANCES}, [Destination("warehouse", root)], _ctx().for_shard(num, total))
+
+    with ThreadPoolExecutor(total) as pool:
+        list(pool.map(sync, range(1, total + 1)))
+    columns = ["arn", SOURCE_NAME, SYNC_TIME, "account_id", "region", "instance_id", "instance_type", "state", "tags", "fetched_at"]
+    return VersionedTable(spark, f"{root}/{INSTANCES.name}").read().select(*columns)
+
+
 def stale_row_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete cloud-main's volume rows left by syncs before 2025-06-30."""
     return merge.delete_stale(read_table(spark, data_dir, "cloud_volumes"), MAIN_SOURCE, "2025-06-30T00:00:00Z")

@@ -7,11 +7,14 @@ calculated scores, variables and tags.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import json_ops, lineage, merge, transforms
+from tidemark.plans.sync import Destination, sync_tables
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import read_table, work_dir
 from tidemark.sinks import files as file_sink
@@ -238,6 +241,50 @@ def templated_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_sink.file_row_counts(back, root).select("folder", "rows")
 
 
+ANSWERS = TableSpec("response_answers", keys=(*RESPONSE_KEY, "answer_index"), parent="form_responses")
+SURVEY_TABLES = {"forms": FORMS, "form_responses": replace(RESPONSES, incremental=True), "response_answers": ANSWERS}
+
+
+def sync_surveys(spark: SparkSession, forms: DataFrame, responses: DataFrame, ctx: SyncContext, root: str, since: str | None = None) -> DataFrame:
+    """Sync surveys, their responses and answers into tables named ``raw_`` plus the old name.
+
+    Forms are a snapshot, so those left by older syncs go.  Responses are incremental:
+    taken are those submitted at or after their form's saved cursor, or after ``since``
+    while there is none; they and their answers keep older rows, whatever becomes of the form.
+    The three tables become visible together, and only then the cursors are saved.
+    Without ``since``, all given responses are taken and no cursor is read or saved.
+
+    Returns one row per row of the three tables: ``table_name``, ``form_id``,
+    ``response_id``, ``answer_index`` and ``_sync_time``.
+    """
+    cursors = VersionedTable(spark, f"{root}/_cursors/submitted")
+    saved = cursors.read()
+    if saved is None:
+        saved = spark.createDataFrame([], "form_id string, cursor timestamp")
+    if since is not None:
+        responses = incremental_by_time(responses, saved, "submitted_at", "form_id", default_cursor=since)
+    taken = responses.dropDuplicates(list(RESPONSE_KEY))
+    answers = children.expand_json_array(taken, "answers", ANSWER_SCHEMA, keep=RESPONSE_KEY, position="answer_index")
+    answers = answers.select(*RESPONSE_KEY, F.col("answer_index").cast("long").alias("answer_index"), F.to_json("__element").alias("answer"))
+    sources = {"forms": forms, "form_responses": taken, "response_answers": answers}
+    tables = sync_tables(sources, SURVEY_TABLES, [Destination("raw", root, table_name="raw_{{.OldName}}")], ctx, skip_dependent=False)["raw"]
+    if since is not None:
+        cursors.commit(next_time_cursors(taken, saved, "submitted_at", "form_id"))
+
+    nothing = F.lit(None)
+    parts = [
+        tables["forms"].select(F.lit("raw_forms").alias("table_name"), F.col("id").alias("form_id"), nothing.cast("string").alias("response_id"), nothing.cast("long").alias("answer_index"), "_sync_time"),
+        tables["form_responses"].select(F.lit("raw_form_responses").alias("table_name"), *RESPONSE_KEY, nothing.cast("long").alias("answer_index"), "_sync_time"),
+        tables["response_answers"].select(F.lit("raw_response_answers").alias("table_name"), *RESPONSE_KEY, "answer_index", "_sync_time"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def public_forms(forms: DataFrame) -> DataFrame:
+    """Forms whose settings say that they are public."""
+    return forms.where(F.coalesce(_typed_value("settings", "is_public", ("BOOLEAN",), "boolean"), F.lit(False)))
+
+
 def table_name_routing(spark: SparkSession, data_dir: str, template: str = "raw_{{.OldName}}") -> DataFrame:
     """Route forms and responses to tables named by a template; report rows per table."""
     tables = {"forms": read_table(spark, data_dir, "forms"), "form_responses": responses(spark, data_dir)}

@@ -125,7 +125,7 @@ def item_embedding_index(spark: SparkSession, data_dir: str, embedder=None) -> D
     model = embedder or HashingEmbedder(DIMENSIONS)
     chunks = fixed_chunks(spark, data_dir)
     index = text.embed_chunks(chunks, model, DIMENSIONS, tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    table = VersionedTable(spark, work_dir(spark, "item_embedding_index"))
+    table = VersionedTable(spark, f"{work_dir(spark, 'item_embedding_index')}/chunks")
     table.commit(index)
     return table.read()
 

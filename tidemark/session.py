@@ -121,8 +121,10 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+    # The store may refuse to rename onto a file that another writer has just published.
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

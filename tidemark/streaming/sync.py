@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import audit, merge
+from tidemark.operators.clauses import matching_clauses
 from tidemark.operators.lineage import stamp_lineage
-from tidemark.plans.versions import VersionedTable
+from tidemark.plans.versions import VersionedTable, publish
 from tidemark.session import hadoop_fs
 from tidemark.sources.files import TIMESTAMP_FORMAT
 from tidemark.spec import SyncContext
@@ -43,16 +44,20 @@ def archive_stream(stream: DataFrame, path: str, checkpoint: str, time_col: str
     run_until_caught_up(writer, checkpoint)
 
 
-def merge_batches(stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame | None, DataFrame], DataFrame], checkpoint: str, output_mode: str = "append") -> None:
-    """Merge each micro-batch into a versioned table; version = batch id.
+def merge_batches(stream: DataFrame, table: VersionedTable, keys, prepare: Callable[[DataFrame], DataFrame], checkpoint: str, output_mode: str = "append") -> None:
+    """Upsert each micro-batch, once prepared, into a keyed table; version = batch id.
 
-    A replayed batch re-reads the version before it and writes a fresh
-    version with the same number, so replays never apply a batch twice.
+    Only the buckets that hold the batch's keys are rewritten.  A replayed batch
+    starts from the version before it and publishes its own number again, so
+    replays never apply a batch twice.
     """
+    keys = list(keys)
+
+    def upsert(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return rows if previous is None else merge.upsert(previous, rows, keys)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id)
-        table.commit(apply(previous, batch), version=batch_id)
+        publish(table.stage_merge(prepare(batch), keys, upsert, version=batch_id, before=batch_id))
 
     run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(each), checkpoint)
 
@@ -66,14 +71,13 @@ def ingest_keyed(stream: DataFrame, table: VersionedTable, keys, ctx: SyncContex
     """
     keys = list(keys)
 
-    def apply(previous, batch):
+    def prepare(batch):
         for step in steps:
             batch = step(batch)
         batch = merge.latest_per_key(batch, keys, order_by) if order_by else batch.dropDuplicates(keys)
-        rows = stamp_lineage(batch, ctx, replace_existing=True)
-        return rows if previous is None else merge.upsert(previous, rows, keys)
+        return stamp_lineage(batch, ctx, replace_existing=True)
 
-    merge_batches(stream, table, apply, checkpoint)
+    merge_batches(stream, table, keys, prepare, checkpoint)
 
 
 stream_sync = ingest_keyed
@@ -86,12 +90,7 @@ def rollup_metrics(stream: DataFrame, table: VersionedTable, checkpoint: str) ->
     groups it changed, which replace their rows in the versioned table.
     """
     latest = audit.latest_metric_values(stream)
-    keys = list(audit.METRIC_GROUP) + ["metric"]
-
-    def apply(previous, batch):
-        return batch if previous is None else merge.upsert(previous, batch, keys)
-
-    merge_batches(latest, table, apply, checkpoint, output_mode="update")
+    merge_batches(latest, table, [*audit.METRIC_GROUP, "metric"], lambda batch: batch, checkpoint, output_mode="update")
 
 
 # --- change log replay -------------------------------------------------
@@ -115,7 +114,6 @@ WHERE_SCHEMA = T.ArrayType(
         ]
     )
 )
-RECORD_FIELDS = ("id", "status", "priority", "subject", "body", "updated_at")
 _ORDER = ("emitted_at", "sync_id", "seq")
 
 
@@ -134,6 +132,16 @@ def latest_inserts(messages: DataFrame) -> DataFrame:
     return merge.latest_per_key(keyed, ["table_name", "id"], list(_ORDER), reject_nulls=False)
 
 
+def record_fields(record: Column) -> Column:
+    """A JSON record as a map from field to text."""
+    return F.from_json(record, T.MapType(T.StringType(), T.StringType()))
+
+
+def clause_groups(clause: Column) -> Column:
+    """The groups of a delete's clause; a missing clause has none, and so holds for every row."""
+    return F.coalesce(F.from_json(clause, WHERE_SCHEMA), F.array().cast(WHERE_SCHEMA))
+
+
 def _unreadable() -> Column:
     return F.col("where_clause").isNotNull() & F.from_json("where_clause", WHERE_SCHEMA).isNull()
 
@@ -143,6 +151,11 @@ def delete_messages(messages: DataFrame) -> DataFrame:
     return messages.where((F.col("kind") == "delete_record") & ~_unreadable()).select("table_name", "where_clause", *_ORDER)
 
 
+def unreadable_deletes(messages: DataFrame) -> DataFrame:
+    """Record deletes that can't be applied because their clause can't be read."""
+    return messages.where((F.col("kind") == "delete_record") & _unreadable()).select("table_name", "where_clause", *_ORDER)
+
+
 def error_messages(messages: DataFrame) -> DataFrame:
     """Reported errors, and record deletes that were not applied because their clause can't be read."""
     unread = (F.col("kind") == "delete_record") & _unreadable()
@@ -152,45 +165,20 @@ def error_messages(messages: DataFrame) -> DataFrame:
 def apply_change_log(inserts: DataFrame, deletes: DataFrame) -> DataFrame:
     """Rows alive after replaying inserts and record deletes in message order.
 
-    A row is the last insert of its key; a later delete removes it when every
-    predicate group holds on that row's values.  Matching is an equi-join of
-    predicates with the rows' field values, so deletes by id touch one key;
-    a delete with no groups removes every earlier row of its table through a
-    per-table aggregate, not a join of all rows; a delete whose clause can't be
-    read must not come here (see ``delete_messages``).  Repeated deletes with the
-    same clause collapse to the latest one first: it removes every row any of
-    them would, so a clause sent many times is joined with the rows once.
+    A row is the last insert of its key; a later delete whose clause holds for it
+    removes it.  Repeated deletes with the same clause collapse to the latest
+    one first: it removes every row any of them would.  A delete whose clause
+    can't be read must not come here (see ``delete_messages``).
     """
     order = F.struct(*[F.col(c) for c in _ORDER])
-    rows = inserts.select("table_name", "id", "record", order.alias("row_order"))
-    dels = deletes.select("table_name", F.to_json(F.from_json("where_clause", WHERE_SCHEMA)).alias("clause"), order.alias("del_order"))
-    dels = dels.groupBy("table_name", "clause").agg(F.max("del_order").alias("del_order"))
-    dels = dels.select("table_name", F.from_json("clause", WHERE_SCHEMA).alias("groups"), "del_order")
-    dels = dels.withColumn("del_id", F.sha2(F.to_json(F.col("del_order")), 256))
-    empty = dels.where(F.coalesce(F.size("groups"), F.lit(0)) <= 0).groupBy("table_name").agg(F.max("del_order").alias("wipe_order"))
-    preds = (
-        dels.where(F.size("groups") > 0)
-        .select("del_id", "table_name", "del_order", F.size("groups").alias("n_groups"), F.posexplode("groups").alias("g", "grp"))
-        .select(
-            "del_id", "table_name", "del_order", "n_groups", "g",
-            F.lower(F.coalesce(F.col("grp.operator"), F.lit("and"))).alias("op"),
-            F.size("grp.predicates").alias("n_preds"),
-            F.explode("grp.predicates").alias("p"),
-        )
-        .select("del_id", "table_name", "del_order", "n_groups", "g", "op", "n_preds", F.col("p.column").alias("column"), F.col("p.value").alias("value"))
-    )
-    values = rows.select(
-        "table_name", "id", "row_order",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.get_json_object("record", f"$.{c}").alias("value")) for c in RECORD_FIELDS])).alias("kv"),
-    ).select("table_name", "id", "row_order", F.col("kv.column").alias("column"), F.col("kv.value").alias("value")).where(F.col("value").isNotNull())
-    hits = preds.join(values, ["table_name", "column", "value"]).where(F.col("row_order") < F.col("del_order"))
-    per_group = hits.groupBy("del_id", "table_name", "id", "g", "op", "n_preds", "n_groups").agg(F.count(F.lit(1)).alias("matched"))
-    holds = per_group.where((F.col("op") == "or") & (F.col("matched") >= 1) | (F.col("op") != "or") & (F.col("matched") >= F.col("n_preds")))
-    deleted = holds.groupBy("del_id", "table_name", "id", "n_groups").agg(F.count(F.lit(1)).alias("groups_held")).where(
-        F.col("groups_held") >= F.col("n_groups")
-    ).select("table_name", "id").distinct()
-    alive = rows.join(deleted, ["table_name", "id"], "left_anti")
-    alive = alive.join(empty, "table_name", "left").where(F.col("wipe_order").isNull() | (F.col("row_order") > F.col("wipe_order")))
+    key = F.struct("table_name", "id").alias("row")
+    rows = inserts.select(key, "table_name", "id", "record", order.alias("row_order"))
+    clauses = deletes.select("table_name", clause_groups(F.col("where_clause")).alias("groups"), order.alias("sent"))
+    clauses = clauses.withColumn("clause", F.sha2(F.to_json(F.struct("table_name", "groups")), 256))
+    clauses = clauses.groupBy("clause", "table_name").agg(F.first("groups").alias("groups"), F.max("sent").alias("sent"))
+    pairs = matching_clauses(rows.select("row", "table_name", record_fields(F.col("record")).alias("fields")), clauses)
+    last = pairs.join(clauses.select("clause", "sent"), "clause").groupBy("row").agg(F.max("sent").alias("sent"))
+    alive = rows.join(last, "row", "left").where("sent is null or row_order > sent")
     return alive.select("table_name", "id", "record", F.col("row_order.sync_id").alias("sync_id"))
 
 
@@ -222,34 +210,31 @@ def replay_change_log(messages: DataFrame) -> DataFrame:
 def stream_change_log(stream: DataFrame, root: str, checkpoint: str) -> None:
     """Replay a message log as it streams in, whatever the arrival order.
 
-    State is the last insert per key and the last delete per table and
-    clause (a clause sent again removes a superset of what its earlier copies
-    removed), each a versioned table merged per micro-batch; the ticket tables
-    and per-table error counts are rewritten from that state as each batch
-    commits.
+    State is the last insert per key, of which a batch rewrites only the buckets it
+    has keys of, and the last delete per table and clause (a clause sent again
+    removes a superset of what its earlier copies removed).  The state, the ticket
+    tables and the errors of a batch become visible in one commit.
     """
     spark = stream.sparkSession
-    inserts_t = VersionedTable(spark, f"{root}/_state/inserts")
-    deletes_t = VersionedTable(spark, f"{root}/_state/deletes")
-    errors_t = VersionedTable(spark, f"{root}/errors")
-    tickets_t = VersionedTable(spark, f"{root}/tickets")
+    inserts_t, deletes_t, errors_t, tickets_t = (VersionedTable(spark, f"{root}/{n}") for n in ("last_inserts", "last_deletes", "errors", "tickets"))
+    key = ["table_name", "id"]
+
+    def last_inserts(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if previous is None else merge.latest_per_key(previous.unionByName(new), key, list(_ORDER))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["sync_id", "seq"])
-        prev_ins = inserts_t.read(before=batch_id)
         prev_del = deletes_t.read(before=batch_id)
         prev_err = errors_t.read(before=batch_id)
-        new_ins = latest_inserts(batch)
-        ins = new_ins if prev_ins is None else merge.latest_per_key(prev_ins.unionByName(new_ins), ["table_name", "id"], list(_ORDER))
         new_del = delete_messages(batch)
         seen_del = new_del if prev_del is None else prev_del.unionByName(new_del)
         dels = merge.latest_per_key(seen_del, ["table_name", "where_clause"], list(_ORDER), reject_nulls=False)
         errs = error_messages(batch)
         errs = errs if prev_err is None else prev_err.unionByName(errs).dropDuplicates(["sync_id", "seq"])
-        inserts_t.commit(ins, version=batch_id)
-        deletes_t.commit(dels, version=batch_id)
-        errors_t.commit(errs, version=batch_id)
-        tickets_t.commit(ticket_rows(apply_change_log(inserts_t.read(before=batch_id + 1), deletes_t.read(before=batch_id + 1))), version=batch_id)
+        inserts = inserts_t.stage_merge(latest_inserts(batch), key, last_inserts, version=batch_id, before=batch_id)
+        deletes = deletes_t.stage(dels, version=batch_id)
+        tickets = tickets_t.stage(ticket_rows(apply_change_log(inserts.read(), deletes.read())), version=batch_id)
+        publish(inserts, deletes, errors_t.stage(errs, version=batch_id), tickets)
 
     run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
 
