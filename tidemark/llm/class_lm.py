@@ -41,7 +41,7 @@ MIX = 0.9
 SMOOTH = 0.1
 #: Stands for the end of a text, and for what comes before its first word; no word is empty.
 END = b""
-_FLUSH = 1 << 19
+_FLUSH, _TEXTS = 1 << 18, 1024
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -390,7 +390,8 @@ def score(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
         place = m.head.get
-        for batch in batches:
+        # A few texts at a time, as their words take many times the room of the texts.
+        for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, len(b), _TEXTS)):
             sizes, logs, weights, rare, times, pairs = [], [], [], [], [], []
             for text in batch["_text"]:
                 words = tokens(text.as_py())
