@@ -1,6 +1,7 @@
 """Syncs never lose earlier rows of incremental tables, nor apply by halves."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,10 +100,25 @@ def test_keys_alike_in_snake_case_and_values_that_are_no_object(spark):
     assert [(r["s__is_public"], r["s__meta"]) for r in rows] == [(True, None), (None, '{"a":1}'), (None, None)]
 
 
-def test_relations_that_lead_back_are_refused(spark):
-    df = spark.range(3).withColumn("parent", F.lit(1))
-    with pytest.raises(ValueError):
-        cascade_delete({"t": df}, "t", F.col("id") == 1, [("t", "id", "t", "parent")])
+def test_cascades_follow_relations_round_in_circles(spark):
+    """Teams have people and people have teams; some hang on each other, some on two parents."""
+    rng = random.Random(5)
+    teams = [(i, rng.choice([None, *range(40)])) for i in range(40)] + [(1, 2), (1, 2)]
+    people = [(i, rng.randrange(60), rng.randrange(40)) for i in range(40)]
+    gone = {"teams": {r for r in teams if r[0] == 3}, "people": set()}
+    size = 0
+    while size != (size := sum(map(len, gone.values()))):
+        ids = {r[0] for r in gone["teams"]}
+        gone["people"] |= {r for r in people if r[1] in ids or r[2] in ids}
+        gone["teams"] |= {r for r in teams if r[1] in {p[0] for p in gone["people"]} or r[1] in ids}
+    tables = {"teams": spark.createDataFrame(teams, "id int, lead int"), "people": spark.createDataFrame(people, "id int, team int, other int"), "rest": spark.range(2)}
+    relations = [("teams", "id", "people", "team"), ("teams", "id", "people", "other"), ("people", "id", "teams", "lead"), ("teams", "id", "teams", "lead")]
+    left, deleted = cascade_delete(tables, "teams", F.col("id") == 3, relations)
+    assert len(gone["people"]) > 3 and set(deleted) == {"teams", "people"}
+    for name, rows in (("teams", teams), ("people", people)):
+        assert sorted(map(repr, map(tuple, left[name].collect()))) == sorted(repr(r) for r in rows if r not in gone[name])
+        assert {tuple(r) for r in deleted[name].collect()} == gone[name]
+    assert left["rest"].count() == 2
 
 
 def test_merge_of_a_table_that_is_all_key():

@@ -79,6 +79,16 @@ def test_a_batch_of_one_key_writes_one_bucket(spark):
     assert len(rows) == 200 and rows[7] == ("new", 1) and rows[8] == ("old", None)
 
 
+def test_expired_partitions_go_and_other_files_stay(spark):
+    table = VersionedTable(spark, f"{work_dir(spark, 'expiry')}/t")
+    rows = spark.createDataFrame([(1, "2025-01-01"), (2, "2025-01-02"), (3, None)], "id long, day string").withColumn("day", F.to_date("day"))
+    publish(table.stage_partitions(rows, "day"))
+    before = set(table.read().inputFiles())
+    publish(table.stage_expiry(lambda day: day == "2025-01-01"))
+    after = set(table.read().inputFiles())
+    assert ids(table.read()) == [2, 3] and len(before) == 3 and len(after) == 2 and after < before
+
+
 def test_tables_in_different_folders_are_not_published_together(spark):
     tables = [VersionedTable(spark, f"{work_dir(spark, 'apart')}/t").stage(spark.range(1)) for _ in range(2)]
     with pytest.raises(ValueError):

@@ -235,9 +235,10 @@ def conform_types(df: DataFrame, max_name_length: int = 63, json_nested: bool =
 
     Arrays and structs and maps become compact JSON text (NULL elements of
     arrays dropped first), listed unsigned columns widen one step, and names
-    longer than ``max_name_length`` are cut.
+    longer than ``max_name_length`` are cut; where that gives a name twice, the
+    later one ends in a number.
     """
-    out = []
+    out, names = [], {f.name for f in df.schema.fields if len(f.name) <= max_name_length}
     widen = {"tinyint": "smallint", "smallint": "int", "int": "bigint", "bigint": "decimal(20,0)"}
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -248,5 +249,12 @@ def conform_types(df: DataFrame, max_name_length: int = 63, json_nested: bool =
             c = F.to_json(c)
         elif field.name in widen_unsigned:
             c = c.cast(widen[dt.simpleString()])
-        out.append(c.alias(field.name[:max_name_length]))
+        name, number = field.name, 1
+        if len(name) > max_name_length:
+            name = name[:max_name_length]
+            while name in names:
+                number += 1
+                name = f"{field.name[: max_name_length - len(str(number)) - 1]}_{number}"
+            names.add(name)
+        out.append(c.alias(name))
     return df.select(*out)

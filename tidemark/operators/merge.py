@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.hashing import row_hash
+from tidemark.session import saved
 from tidemark.spec import SOURCE_NAME, SYNC_TIME, utc
 
 _BATCH = "__batch_"
 _IN_BATCH = "__in_batch"
+_ROW = "__row"
 
 
 def _q(c: str) -> str:
@@ -173,48 +175,39 @@ def delete_by_keys(target: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
 
 
 def cascade_delete(tables: dict[str, DataFrame], root: str, predicate: Column, relations: list[tuple[str, str, str, str]]):
-    """Delete matching rows of ``root`` and every descendant row in child tables.
+    """Delete matching rows of ``root`` and every row that hangs on them in any table.
 
     ``relations`` lists ``(parent_table, parent_column, child_table,
-    child_column)`` links (row id to parent id, or any key).  Each level finds
-    the deleted ids with a semi join and the survivors with an anti join, so
-    nothing is collected.  Returns ``(survivors, deleted)``: dicts of
-    DataFrames by table.  Relations that lead back to a table are refused; a
-    table linked to itself is handled by ``graph.cascade_delete_within``.
+    child_column)`` links (row id to parent id, or any key).  They may lead back
+    to a table, and rows may hang on each other in circles: each round looks
+    only for children of the rows that the round before found, and counts none
+    twice.  Returns ``(survivors, deleted)``: dicts of DataFrames by table.
+    Within one table with very long chains, ``graph.cascade_delete_within`` needs fewer rounds.
     """
-    below = {root}
-    for _ in range(len(relations) + 1):
-        below = {c for p, _, c, _ in relations if p in below}
-    if below:
-        raise ValueError(f"relations lead back to {sorted(below)}")
-    deleted = {root: tables[root].where(F.coalesce(predicate, F.lit(False)))}
-    frontier = [root]
-    while frontier:
-        nxt = []
-        for parent in frontier:
-            for p_table, p_col, c_table, c_col in relations:
-                if p_table != parent:
-                    continue
-                ids = deleted[parent].select(F.col(_q(p_col)).alias("__id")).where(F.col("__id").isNotNull())
-                hit = tables[c_table].join(ids, tables[c_table][_q(c_col)] == ids["__id"], "left_semi")
-                deleted[c_table] = hit if c_table not in deleted else deleted[c_table].unionByName(hit)
-                nxt.append(c_table)
-        frontier = nxt
-    survivors = {}
-    for name, df in tables.items():
-        if name not in deleted:
-            survivors[name] = df
-            continue
-        if name == root:
-            survivors[name] = df.where(~F.coalesce(predicate, F.lit(False)))
-            continue
-        links = [(p, pc, cc) for p, pc, c, cc in relations if c == name]
-        out = df
-        for p_table, p_col, c_col in links:
-            ids = deleted[p_table].select(F.col(_q(p_col)).alias("__id")).where(F.col("__id").isNotNull())
-            out = out.join(ids, out[_q(c_col)] == ids["__id"], "left_anti")
-        survivors[name] = out
-    return survivors, deleted
+    reached = {root}
+    for _ in relations:
+        reached |= {c for p, _, c, _ in relations if p in reached}
+    rows = {t: saved(tables[t].withColumn(_ROW, F.monotonically_increasing_id()), f"cascade-{t}") for t in reached}
+    newest = {root: saved(rows[root].where(F.coalesce(predicate, F.lit(False))), "cascade-deleted")}
+    deleted = dict(newest)
+    while newest:
+        found: dict[str, DataFrame] = {}
+        for parent, parent_column, child, child_column in relations:
+            if parent in newest:
+                ids = newest[parent].select(F.col(_q(parent_column)).alias("__id"))
+                hit = rows[child].join(ids, F.col(_q(child_column)) == F.col("__id"), "left_semi")
+                found[child] = hit if child not in found else found[child].unionByName(hit)
+        newest = {}
+        for table, hit in found.items():
+            fresh = hit.dropDuplicates([_ROW])
+            if table in deleted:
+                fresh = fresh.join(deleted[table].select(_ROW), _ROW, "left_anti").select(*fresh.columns)
+            fresh = saved(fresh, "cascade-deleted")
+            deleted[table] = fresh if table not in deleted else deleted[table].unionByName(fresh)
+            if fresh.head(1):
+                newest[table] = fresh
+    survivors = {t: rows[t].join(deleted[t].select(_ROW), _ROW, "left_anti").drop(_ROW) if t in deleted else df for t, df in tables.items()}
+    return survivors, {t: df.drop(_ROW) for t, df in deleted.items()}
 
 
 def row_id_check(target: DataFrame, column: str = "_row_id") -> DataFrame:

@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from tidemark.operators import audit, evolve, inventory, json_ops, merge, transforms
 from tidemark.plans.sync import Destination, plan_sync, prepare_batch, run_summary, sync_tables
-from tidemark.plans.versions import VersionedTable
+from tidemark.plans.versions import VersionedTable, publish
 from tidemark.session import read_table, work_dir
 from tidemark.sinks import files as file_sink
 from tidemark.sinks import messages as message_sink
 from tidemark.sources.files import scan_files
 from tidemark.sources.incremental import shard_of
-from tidemark.spec import LINEAGE_COLUMNS, SOURCE_NAME, SYNC_TIME, SyncContext, TableSpec
+from tidemark.spec import LINEAGE_COLUMNS, SOURCE_NAME, SYNC_TIME, SyncContext, TableSpec, utc
 
 SYNC_TIME_JULY = "2025-07-01T00:00:00Z"
 MAIN_SOURCE = "cloud-main"
@@ -253,12 +253,13 @@ def ttl_row_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire daily sync-time partitions older than 3 days and rewrite the layout."""
-    table = merge.expire_partitions(read_table(spark, data_dir, "cloud_instances"), "day", _dt.timedelta(days=3), SYNC_TIME_JULY)
-    path = work_dir(spark, "partition_expiry")
-    file_sink.write_clustered(table, path, ["sync_day"], ["arn", "_row_id"])
-    back = spark.read.schema(table.schema).parquet(path)
-    return back.select(*table.columns)
+    """Drop the daily sync-time partitions older than 3 days; files of the others stay as they are."""
+    rows = read_table(spark, data_dir, "cloud_instances").withColumn("sync_day", merge.utc_day(F.col(SYNC_TIME)))
+    table = VersionedTable(spark, f"{work_dir(spark, 'partition_expiry')}/cloud_instances")
+    publish(table.stage_partitions(rows, "sync_day"))
+    last = (utc(SYNC_TIME_JULY) - _dt.timedelta(days=3)).date()
+    publish(table.stage_expiry(lambda day: day is not None and _dt.date.fromisoformat(day) <= last))
+    return table.read()
 
 
 def column_case_change(spark: SparkSession, data_dir: str) -> DataFrame:

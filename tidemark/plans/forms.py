@@ -286,14 +286,15 @@ def public_forms(forms: DataFrame) -> DataFrame:
 
 
 def table_name_routing(spark: SparkSession, data_dir: str, template: str = "raw_{{.OldName}}") -> DataFrame:
-    """Route forms and responses to tables named by a template; report rows per table."""
+    """Route forms and responses to tables named by a template, delete what older syncs left there, and report rows per table."""
+    ctx = SyncContext(SYNC_TIME_JULY, "forms")
     tables = {"forms": read_table(spark, data_dir, "forms"), "form_responses": responses(spark, data_dir)}
     root = work_dir(spark, "table_name_routing")
     parts = []
     for old, df in tables.items():
         new = transforms.render_table_name(template, old)
-        VersionedTable(spark, f"{root}/{new}").commit(df)
-        written = VersionedTable(spark, f"{root}/{new}").read()
+        VersionedTable(spark, f"{root}/{new}").commit(lineage.stamp_lineage(df, ctx))
+        written = delete_routed(spark, root, old, template, stale_for=ctx)
         parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(old).alias("old_name"), F.lit(new).alias("new_name"), "rows"))
     return parts[0].unionByName(parts[1])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components, links_by_value
 from tidemark.session import read_table, saved
-from tidemark.sources.children import expand_json_array
+from tidemark.sources.children import expand_json_array, json_array
 
 MAIN_SOURCE = "cloud-main"
 #: The column that names a resource in each table.
@@ -55,6 +55,43 @@ def exposed_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def idle_resource_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account and team pays for but doesn't use: volumes and addresses that serve no running instance.
+
+    An instance is stopped if all its rows say so.  A volume is idle if it is attached to
+    stopped instances only, or to none; an address if its instance is stopped, or if it
+    names none and no gateway uses it.  What can't be read makes nothing idle.
+    """
+    halted = F.coalesce(F.get_json_object("state", "$.Name") == "stopped", F.lit(False))
+    stopped = read_table(spark, data_dir, "cloud_instances").groupBy("instance_id").agg(F.bool_and(halted).alias("stopped")).where("stopped")
+    team = F.lower(F.regexp_replace(F.try_variant_get(F.try_parse_json("tags"), "$.team", "variant").cast("string"), r"(?U)^\s+|\s+$", ""))
+    is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json("tags"), "$.team", "variant")) == "STRING"
+    team = F.coalesce(F.nullif(F.when(is_text, team), F.lit("")), F.lit("unknown")).alias("team")
+
+    volumes = read_table(spark, data_dir, "cloud_volumes").withColumn("row", F.monotonically_increasing_id())
+    volumes = saved(volumes.select("row", "account_id", team, F.coalesce("size", F.lit(0)).alias("gib"), json_array("attachments", _element("InstanceId")).alias("attached")), "volumes")
+    users = volumes.select("row", F.explode("attached").alias("a")).select("row", F.col("a.InstanceId").alias("instance_id"))
+    used = users.join(stopped, "instance_id", "left").where("stopped is null").select("row").distinct().withColumn("used", F.lit(True))
+    idle = F.col("attached").isNotNull() & F.col("used").isNull()
+    volumes = volumes.join(used, "row", "left").select("account_id", "team", "gib", idle.alias("idle"), F.lit(1).alias("volume"), F.lit(0).alias("address"))
+
+    gateways = expand_json_array(read_table(spark, data_dir, "nat_gateways"), "nat_gateway_addresses", _element("PublicIp"))
+    used = gateways.select(F.col("__element.PublicIp").alias("public_ip")).distinct().withColumn("used", F.lit(True))
+    addresses = read_table(spark, data_dir, "elastic_ips").join(stopped, "instance_id", "left").join(used, "public_ip", "left")
+    idle = F.coalesce("stopped", F.col("instance_id").isNull() & F.col("used").isNull())
+    addresses = addresses.select("account_id", team, F.lit(0).cast("long").alias("gib"), idle.alias("idle"), F.lit(0).alias("volume"), F.lit(1).alias("address"))
+
+    once = F.col("idle").cast("int")
+    return volumes.unionByName(addresses).groupBy("account_id", "team").agg(
+        F.sum("volume").alias("volumes"),
+        F.sum("gib").alias("gib"),
+        F.sum(F.col("volume") * once).alias("idle_volumes"),
+        F.sum(F.col("gib") * once).alias("idle_gib"),
+        F.sum("address").alias("addresses"),
+        F.sum(F.col("address") * once).alias("idle_addresses"),
+    )
+
+
 def _element(*names: str):
     from pyspark.sql import types as T
 

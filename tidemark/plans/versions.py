@@ -21,6 +21,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from tidemark.session import list_dir, read_text_file, write_text_file
 #: Buckets of a keyed table; more keep merges into very large tables small.
 BUCKETS = 16
 _BUCKET = "_bucket"
+#: How Spark names the folder of a NULL partition value.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
 #: Local file systems don't refuse to rename onto an existing file, so writers in one process take turns.
 _PUBLISHING = threading.Lock()
 
@@ -140,6 +143,21 @@ class VersionedTable:
         written = {n.split("=")[1]: f"{folder}/{n}" for n in list_dir(self.spark, folder) if n.startswith(f"{_BUCKET}=")}
         return Staged(self, state | {"keys": keys, "count": buckets, "buckets": others | written})
 
+    def stage_partitions(self, df: DataFrame, column: str, version: int | None = None) -> Staged:
+        """Write ``df`` as the next version, with files of their own for each value of ``column``."""
+        state = self._new_state(df.schema, version)
+        folder = f"{self.root}/v{state['version']:012d}-{state['id']}"
+        df.withColumn(_BUCKET, F.col(column)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+        written = {n.split("=", 1)[1]: f"{folder}/{n}" for n in list_dir(self.spark, folder) if n.startswith(f"{_BUCKET}=")}
+        return Staged(self, state | {"buckets": written})
+
+    def stage_expiry(self, expired: Callable[[str | None], bool]) -> Staged:
+        """Leave out the partitions whose value, as text, is ``expired``; no row is read or written."""
+        old = self._state()
+        self._read, self._seen = True, old["id"]
+        kept = {v: path for v, path in old["buckets"].items() if not expired(None if v == _NULL else unquote(v))}
+        return Staged(self, old | {"id": uuid.uuid4().hex, "version": old["version"] + 1, "buckets": kept})
+
     def commit(self, df: DataFrame, version: int | None = None) -> None:
         """Write ``df`` as the next version and publish it."""
         publish(self.stage(df, version))

@@ -1,7 +1,7 @@
 """Parallel fetches from remote APIs with a caller-supplied fetch function.
 
 The id range or the seeds are a DataFrame, partitioned across executors;
-each task calls ``fetch`` for its slice inside ``mapInArrow``/``mapInPandas``,
+each task calls ``fetch`` for its slice inside ``mapInArrow``,
 so fetch concurrency is the number of tasks.  Missing ids yield no row;
 overload and server errors are retried with backoff; a request that keeps
 failing fails the task, which Spark retries.
@@ -12,10 +12,11 @@ from __future__ import annotations
 import time
 from typing import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.session import ensure_checkpoint_dir
 
@@ -38,17 +39,9 @@ def _with_retries(call, attempts: int, backoff: float):
             time.sleep(backoff * (2**i))
 
 
-def _records(batch: pd.DataFrame) -> Iterator[dict]:
-    """The rows of a batch as dicts of Python values, built column-wise."""
-    names = list(batch.columns)
-    for values in zip(*[batch[c].tolist() for c in names]):
-        yield dict(zip(names, values))
-
-
-def _flush(rows: list, schema: T.StructType) -> pd.DataFrame:
-    """The records as a batch; integers stay Python objects, as pandas would round those beside a NULL."""
-    whole = [f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType)]
-    out = pd.DataFrame({f.name: pd.Series([r[f.name] for r in rows], dtype=object if f.name in whole else None) for f in schema.fields})
+def _flush(rows: list, schema: T.StructType) -> pa.RecordBatch:
+    """The records as a batch; Arrow keeps every integer exact, also beside a NULL."""
+    out = pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema, timestamp_utc=True))
     rows.clear()
     return out
 
@@ -76,10 +69,10 @@ def fetch_requests(
     if tasks:
         requests = requests.repartition(tasks)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list = []
         for batch in batches:
-            for request in _records(batch):
+            for request in batch.to_pylist():
                 try:
                     rec = _with_retries(lambda: fetch(request), attempts, backoff)
                 except NotFound:
@@ -90,7 +83,7 @@ def fetch_requests(
         if rows:
             yield _flush(rows, schema)
 
-    return requests.mapInPandas(run, schema)
+    return requests.mapInArrow(run, schema)
 
 
 def fetch_range(
@@ -144,10 +137,10 @@ def fetch_pages(
         partitions = max(seeds.sparkSession.sparkContext.defaultParallelism, -(-seeds.count() // seeds_per_task))
     src = seeds.repartition(partitions)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list = []
         for batch in batches:
-            for seed in _records(batch):
+            for seed in batch.to_pylist():
                 token = None
                 while True:
                     records, token = _with_retries(lambda: fetch_page(seed, token), attempts, backoff)
@@ -160,7 +153,7 @@ def fetch_pages(
         if rows:
             yield _flush(rows, schema)
 
-    return src.mapInPandas(run, schema)
+    return src.mapInArrow(run, schema)
 
 
 def fetch_numbered_pages(
@@ -191,21 +184,21 @@ def fetch_numbered_pages(
     seed_cols = seeds.columns
     names = [f.name for f in schema.fields if f.name != seed_id]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = [int(_with_retries(lambda: count_pages(seed), attempts, backoff) or 0) for seed in _records(batch)]
-            yield batch.assign(__pages=pages)
+            pages = [int(_with_retries(lambda: count_pages(seed), attempts, backoff) or 0) for seed in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pages, pa.int64())], [*batch.schema.names, "__pages"])
 
-    counted = seeds.mapInPandas(count, T.StructType(seeds.schema.fields + [T.StructField("__pages", T.LongType())])).checkpoint()
+    counted = seeds.mapInArrow(count, T.StructType(seeds.schema.fields + [T.StructField("__pages", T.LongType())])).checkpoint()
     total = counted.agg(F.sum("__pages")).first()[0] or 0
     pages = F.when(F.col("__pages") > 0, F.sequence(F.lit(0).cast("bigint"), F.col("__pages") - 1))
     requests = counted.select(*[F.col(c) for c in seed_cols], F.explode(pages).alias("__page"))
     requests = requests.repartitionByRange(max(1, -(-total // pages_per_task)), F.col(seed_id), F.col("__page"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list = []
         for batch in batches:
-            for request in _records(batch):
+            for request in batch.to_pylist():
                 page = int(request.pop("__page"))
                 try:
                     records = _with_retries(lambda: fetch_page(request, page), attempts, backoff)
@@ -218,4 +211,4 @@ def fetch_numbered_pages(
         if rows:
             yield _flush(rows, schema)
 
-    return requests.mapInPandas(run, schema)
+    return requests.mapInArrow(run, schema)
