@@ -251,3 +251,27 @@ def test_fetch_requests_deals_requests_over_tasks(spark):
 
     out = fetch.fetch_requests(requests, answer, schema, tasks=5).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.id for r in out) == list(range(50)) and len({r.task for r in out}) == 5
+
+
+def test_boundaries_cut_a_skewed_key_into_even_ranges(spark):
+    """Most keys share a long beginning, as resource names do; one value has a third of all rows."""
+    keys = [f"arn:aws:{i:05d}" for i in range(6000)] + ["a"] * 3000 + [None] * 5
+    rows = spark.createDataFrame([(k,) for k in keys], "k string")
+    bounds = jdbc.even_boundaries(rows, "k", 6)
+    sizes = [rows.where(p.replace('"k"', "k")).count() for p in jdbc.range_predicates("k", bounds)]
+    assert sum(sizes) == len(keys) and max(sizes) <= 3300 and len(bounds) >= 4
+    assert jdbc.even_boundaries(rows.limit(0), "k", 6) == []
+
+
+def test_csv_without_line_breaks_in_fields_is_read_in_parts(spark):
+    rows = spark.range(2000).selectExpr("cast(id as string) k", "repeat('x', 100) t")
+    path = work_dir(spark, "t-parts")
+    file_sink.write_files(rows.coalesce(1), path, "csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        parts = {whole: files.scan_files(spark, path, "csv", rows.schema, multi_line=whole) for whole in (True, False)}
+        assert parts[True].rdd.getNumPartitions() < parts[False].rdd.getNumPartitions()
+        assert sorted(parts[False].collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
