@@ -5,12 +5,14 @@ the class before it, times that of the word within its class, mixed with its
 overall frequency.  The classes come from exchange clustering: word after word
 moves to the class that explains its neighbours best.
 
-The most frequent words are clustered first, among themselves; from their
-classes all words of the corpus start, and all keep exchanging.  What grows with
-the corpus stays in Spark: word counts, neighbour counts, each word's neighbours
-by class and each word's class are tables.  Only the classes of the ``HEAD`` most
-frequent words and the class-by-class matrix, both of fixed size, are sent to the
-tasks; the counts and classes of other words reach pairs and texts by joins.
+The most frequent words exchange classes among themselves, in rounds.  Then every
+other word of the corpus moves to the class that explains its frequent neighbours
+best; other neighbours have no class yet that could tell anything.  How often
+classes follow each other is counted over all words.  What grows with the corpus
+stays in Spark: word counts, neighbour counts and each word's class are tables.
+Only the classes of the ``HEAD`` most frequent words and the class-by-class matrix,
+both of fixed size, are sent to the tasks; the counts and classes of other words
+reach the texts by one join, which serves both the class counts and the scores.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +36,8 @@ from tidemark.session import discard, saved
 HEAD = 1 << 16
 HEAD_BYTES = 64
 CLASSES = 64
-#: Rounds of exchange among the ``HEAD`` most frequent words, and then among all.
-ROUNDS, JOINT_ROUNDS = 10, 1
+#: Rounds of exchange among the ``HEAD`` most frequent words.
+ROUNDS = 10
 #: Weight of the class model against plain word frequency.
 MIX = 0.9
 #: Added to every count, also that of unknown words.
@@ -85,7 +88,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_neighbours(texts: DataFrame, head: list[bytes]) -> DataFrame:
-    """How often word ``b`` follows word ``a``, by their numbers; a pair may have several rows."""
+    """How often word ``b`` follows word ``a``, by their numbers, where either is in ``head``; a pair may have several rows."""
     sent = texts.sparkSession.sparkContext.broadcast(head)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +104,9 @@ def count_neighbours(texts: DataFrame, head: list[bytes]) -> DataFrame:
             local.clear()
             local[END] = 0
             ids[:] = [0]
-            return pa.RecordBatch.from_arrays([pa.array(numbers[pair >> 32]), pa.array(numbers[pair & 0xFFFFFFFF]), pa.array(n.astype(np.int64))], ["a", "b", "n"])
+            a, b = numbers[pair >> 32], numbers[pair & 0xFFFFFFFF]
+            frequent = np.minimum(a, b) < len(known)
+            return pa.RecordBatch.from_arrays([pa.array(v[frequent]) for v in (a, b, n.astype(np.int64))], ["a", "b", "n"])
 
         for batch in batches:
             for text in batch["_text"]:
@@ -159,14 +164,15 @@ def neighbour_lists(neighbours: DataFrame, size: int) -> DataFrame:
     return saved(among.repartition("word").mapInArrow(listed, schema), "neighbour-lists")
 
 
-def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """Assign the words numbered below ``size``, a fixed number, to classes by their ``neighbour_lists``.
 
     Each round counts, in Spark, every word's neighbours by class, and moves
     half of the words to the class under which those are likeliest.  The
-    likeliest assignment of all rounds wins.
+    likeliest assignment of all rounds wins; it is returned with how often
+    its classes follow each other.
     """
-    assigned, best = np.arange(size) % classes, (-math.inf, None)
+    assigned, best = np.arange(size) % classes, (-math.inf, None, None)
     for turn in range(rounds + 1):
         cells = np.concatenate([assigned, assigned + classes])
 
@@ -186,11 +192,11 @@ def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds
         gain = _gain(between)
         total = float((between * gain).sum())
         if total > best[0]:
-            best = (total, assigned)
+            best = (total, assigned, between)
         fit = near @ np.concatenate([gain.T, gain]).astype(np.float32)
         moving = (np.arange(size) * 2654435761 >> 7) % 2 == turn % 2
         assigned = np.where(moving & near.any(1), fit.argmax(1), assigned)
-    return best[1]
+    return best[1:]
 
 
 def _sums(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -202,189 +208,110 @@ def _sums(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.n
     return key[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def neighbours_by_class(neighbours: DataFrame, assigned: DataFrame, head: np.ndarray) -> DataFrame:
-    """Each word's neighbours by class: ``word``, its own ``class``, ``cells`` and ``counts``.
+def classes_by_frequent_neighbours(neighbours: DataFrame, head: np.ndarray, between: np.ndarray) -> DataFrame:
+    """The ``class`` of each less frequent ``word``: the one under which its frequent neighbours are likeliest.
 
-    A cell is the class of the word that follows, or ``CLASSES`` more than that of
-    the word before.  ``assigned`` has the ``class`` of every ``word``, and ``head``
-    the classes of the most frequent ones, which need no join.
+    ``head`` has the classes of the most frequent words, and ``between`` how often
+    these classes follow each other.  Words without a frequent neighbour have no row.
     """
-    cells, size = 2 * CLASSES, len(head)
+    size, classes = len(head), len(between)
+    cells, gain = 2 * classes, _gain(between)
+    weight = np.concatenate([gain.T, gain])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A cell is the class of the word that follows, or ``classes`` more than that of the word before."""
         keys, counts, held = [], [], 0
 
         def flush() -> pa.RecordBatch:
             key, n = _sums(keys, counts)
             keys.clear()
             counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(key // cells), pa.array((key % cells).astype(np.int32)), pa.array(n)], ["word", "cell", "n"])
 
         for batch in batches:
-            if "key" in batch.schema.names:
-                keys.append(batch["key"].to_numpy())
-                counts.append(batch["n"].to_numpy())
-                held += len(batch)
-            else:
-                a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
-                for word, other, side in ((a, b, 0), (b, a, CLASSES)):
-                    frequent = other < size
-                    keys.append(word[frequent] * cells + side + head[other[frequent]])
-                    counts.append(n[frequent])
-                    held += len(keys[-1])
+            a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
+            for word, other, side in ((a, b, 0), (b, a, classes)):
+                open_ = (word >= size) & (other < size)
+                keys.append(word[open_] * cells + side + head[other[open_]])
+                counts.append(n[open_])
+                held += len(keys[-1])
             if held > 8 * _FLUSH:
                 yield flush()
                 held = 0
         if keys:
             yield flush()
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(batch["key"].to_numpy(), batch["n"].to_numpy()) for batch in batches]
-        if not rows:
-            return
-        key, n = (np.concatenate(c) for c in zip(*rows, strict=True))
-        own = np.sort(key[n < 0])
-        key, n = _sums([key[n > 0]], [n[n > 0]])
-        words = own // cells
-        ends = np.append(np.searchsorted(key, words * cells), len(key))
-        lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(v)) for v in ((key % cells).astype(np.int16), n)]
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array((own % cells).astype(np.int32)), *lists], ["word", "class", "cells", "counts"])
-
-    schema = "key long, n long"
-    others = assigned.where(F.col("word") >= size)
-    after = neighbours.where(F.col("b") >= size).join(others, F.col("b") == F.col("word")).select((F.col("a") * cells + F.col("class")).alias("key"), "n")
-    before = neighbours.where(F.col("a") >= size).join(others, F.col("a") == F.col("word")).select((F.col("b") * cells + CLASSES + F.col("class")).alias("key"), "n")
-    near = neighbours.mapInArrow(add_up, schema).unionByName(after.unionByName(before).mapInArrow(add_up, schema))
-    # A word's own class travels as a count below 0.
-    own = assigned.select((F.col("word") * cells + F.col("class")).alias("key"), F.lit(-1).cast("long").alias("n"))
-    dealt = near.unionByName(own).repartition(F.shiftright("key", cells.bit_length() - 1))
-    return saved(dealt.mapInArrow(gather, "word long, class int, cells array<short>, counts array<long>"), "neighbours-by-class")
-
-
-def count_classes(near: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class follows each other, and how many words each has."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        between, words = np.zeros(CLASSES * CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            own, cells = batch["class"].to_numpy(), batch["cells"]
-            cell, n = cells.flatten().to_numpy(), batch["counts"].flatten().to_numpy()
-            after = cell < CLASSES
-            np.add.at(between, (np.repeat(own, cells.value_lengths().to_numpy()) * CLASSES + cell)[after], n[after])
-            words += np.bincount(own, minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES * (CLASSES + 1))), pa.array(np.append(between, words))], ["cell", "n"])
-
-    total = np.zeros(CLASSES * (CLASSES + 1), np.int64)
-    for r in near.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        total[r["cell"]] = r["n"]
-    return total[: CLASSES * CLASSES].reshape(CLASSES, CLASSES), total[CLASSES * CLASSES :]
-
-
-def move_words(near: DataFrame, between: np.ndarray, turn: int, size: int) -> DataFrame:
-    """The next ``class`` of every ``word``: the one under which its neighbours are likeliest.
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come in order of their words; the last word of a batch may go on in the next."""
+        last = np.zeros(0, np.int64), np.zeros((0, classes))
 
-    Half of the words move in each turn, and in the first also all from ``size`` on, which have only their starting class.
-    """
-    gain = _gain(between)
-    weight = np.concatenate([gain.T, gain]).astype(np.float32)
+        def chosen(word: np.ndarray, fit: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(fit.argmax(1).astype(np.int32))], ["word", "class"])
 
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, own, cells = batch["word"].to_numpy(), batch["class"].to_numpy(), batch["cells"]
-            near = np.zeros((len(word), 2 * CLASSES), np.float32)
-            near[np.repeat(np.arange(len(word)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()] = batch["counts"].flatten().to_numpy()
-            moving = ((word * 2654435761 >> 7) % 2 == turn % 2) | ((turn == 0) & (word >= size))
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(np.where(moving, (near @ weight).argmax(1), own).astype(np.int32))], ["word", "class"])
-
-    return saved(near.mapInArrow(move, "word long, class int"), "word-classes")
+            if not len(batch):
+                continue
+            fit = weight[batch["cell"].to_numpy()] * batch["n"].to_numpy()[:, None]
+            words, fit = np.concatenate([last[0], batch["word"].to_numpy()]), np.concatenate([last[1], fit])
+            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            words, fit = words[starts], np.add.reduceat(fit, starts)
+            yield chosen(words[:-1], fit[:-1])
+            last = words[-1:], fit[-1:]
+        if len(last[0]):
+            yield chosen(*last)
 
-
-def cluster(neighbours: DataFrame, numbers: DataFrame, size: int) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
-    """Give every word in ``numbers`` a class; those below ``size`` are the most frequent.
-
-    Returns the table of ``word`` and ``class``, the classes of the most frequent
-    words, how often each class follows each other, and the words of each class.
-    The likeliest assignment of all rounds wins.
-    """
-    lists = neighbour_lists(neighbours, size)
-    start = pa.table({"word": np.arange(size), "start": exchange_classes(lists, size).astype(np.int32)})
-    discard(lists)
-    start = F.broadcast(neighbours.sparkSession.createDataFrame(start))
-    assigned = numbers.join(start, "word", "left").select("word", F.coalesce("start", (F.col("word") % CLASSES).cast("int")).alias("class"))
-    assigned, best = saved(assigned, "word-classes"), (-math.inf, None)
-    for turn in range(JOINT_ROUNDS + 1):
-        head = np.zeros(size, np.int64)
-        frequent = assigned.where(F.col("word") < size).toArrow()
-        head[frequent["word"].to_numpy()] = frequent["class"].to_numpy()
-        near = neighbours_by_class(neighbours, assigned, head)
-        between, words = count_classes(near)
-        total = float((between * _gain(between)).sum())
-        worse = assigned
-        if total > best[0]:
-            worse, best = best[1], (total, assigned, head, between, words)
-        if turn < JOINT_ROUNDS:
-            assigned = move_words(near, between, turn, size)
-        discard(near, *[worse] * (worse is not None))
-    return best[1:]
+    summed = neighbours.mapInArrow(add_up, "word long, cell int, n long")
+    return summed.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, class int")
 
 
 @dataclass
-class ClassModel:
-    """The fixed-size part of the model, sent to every task."""
+class FrequentWords:
+    """The part of the model that has a fixed size and is sent to every task."""
 
-    #: The most frequent words' places in ``log_count`` and ``classes``.
+    #: The most frequent words' places in ``log_count`` and ``classes``; the end's is 0.
     head: dict[bytes, int]
     log_count: np.ndarray
     classes: np.ndarray
-    #: log10 of a class's weight after each class; with log10 of a word's count it gives the word's probability.
-    #: The last class is that of words not seen in training.
-    weight: np.ndarray
-    train_tokens: int
-    vocabulary: int
 
-    @property
-    def mass(self) -> float:
-        return self.train_tokens + SMOOTH * (self.vocabulary + 1)
 
+def cluster(texts: DataFrame, counts: DataFrame) -> tuple[FrequentWords, DataFrame, np.ndarray]:
+    """Give every word of column ``_text`` a class; ``counts`` are its saved word counts.
 
-def fit(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Fit the model to column ``_text``, whose saved word counts are ``counts``; also returns these with each word's ``class``."""
-    train_tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    Returns the most frequent words, the table of all others (``word``, ``n`` and
+    ``class``), and the number of words in each class.
+    """
     short = counts.where(F.length("word") <= HEAD_BYTES).where(F.length("word") > 0)
     # Written first, so that executors and not the driver merge the tasks' most frequent words.
     top = saved(short.orderBy(F.desc("n"), "word").limit(HEAD), "frequent-words").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     ends = counts.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = [(END, ends), *zip(top["word"].to_pylist(), top["n"].to_pylist())]
-    places = pa.table({"head": pa.array([w for w, _ in head], pa.binary()), "place": np.arange(len(head))})
-    places = F.broadcast(texts.sparkSession.createDataFrame(places))
-    numbered = counts.join(places, F.col("word") == F.col("head"), "left")
-    numbered = saved(numbered.select(F.col("word").alias("text"), "n", F.coalesce("place", word_number_column(F.col("word"))).alias("word")), "numbered-words")
+    size = len(head)
     neighbours = saved(count_neighbours(texts, [w for w, _ in head]), "neighbours")
-    # Distinct, as two words may very rarely have one number; they share a class then.
-    assigned, classes, between, words = cluster(neighbours, numbered.select("word").distinct(), len(head))
-    discard(neighbours)
+    lists = neighbour_lists(neighbours, size)
+    classes, between = exchange_classes(lists, size)
+    discard(lists)
 
-    # Words not seen in training are a class without counts; after one, classes are as frequent as overall.
-    follow = np.zeros((CLASSES + 1, CLASSES + 1))
-    follow[:CLASSES, :CLASSES] = between
-    follow[CLASSES] = follow.sum(0)
-    follow += SMOOTH
-    follow /= follow.sum(1, keepdims=True)
-    within = 1 / (np.append(between.sum(0), 0) + SMOOTH * np.maximum(np.append(words, 1), 1))
-    mass = train_tokens + SMOOTH * (vocabulary + 1)
-    weight = np.log10(MIX * follow * within + (1 - MIX) / mass)
+    frequent = F.broadcast(texts.sparkSession.createDataFrame(pa.table({"word": pa.array([w for w, _ in head], pa.binary())})))
+    others = counts.join(frequent, "word", "left_anti").withColumn("number", word_number_column(F.col("word")))
+    chosen = classes_by_frequent_neighbours(neighbours, classes, between).withColumnRenamed("word", "number")
+    # Two words may very rarely have one number; they share a class then.
+    own = F.coalesce("class", (F.col("number") % CLASSES).cast("int")).alias("class")
+    known = saved(others.join(chosen, "number", "left").select("word", "n", own), "classed-words")
+    discard(neighbours, counts)
+    words = np.bincount(classes, minlength=CLASSES)
+    for r in known.groupBy("class").count().collect():
+        words[r["class"]] += r["count"]
     log_count = np.log10(np.array([c for _, c in head], float) + SMOOTH)
-    known = saved(numbered.where(F.col("word") >= len(head)).join(assigned, "word").select(F.col("text").alias("word"), "n", "class"), "classed-words")
-    discard(numbered, assigned, counts)
-    return ClassModel({w: i for i, (w, _) in enumerate(head)}, log_count, classes, weight, train_tokens, vocabulary), known
+    return FrequentWords({w: i for i, (w, _) in enumerate(head)}, log_count, classes), known, words
 
 
-def score(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``docs`` (``_row``, ``_text`` and others).
+def classed_texts(docs: DataFrame, frequent: FrequentWords, known: DataFrame) -> DataFrame:
+    """Replace ``_text`` in ``docs`` (with a unique ``_row``) by the classes of its tokens, one byte each, in ``_classes``.
 
-    ``known`` has the counts and classes of the words that are not in the model's head.
+    Also adds ``n_tokens``, ``n_known`` and ``_logs``, the sum of the logarithms of
+    the tokens' counts.  Words not seen in training have the class ``CLASSES``.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
     kept = [c for c in docs.columns if c != "_text"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -392,7 +319,7 @@ def score(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
         place = m.head.get
         # A few texts at a time, as their words take many times the room of the texts.
         for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, len(b), _TEXTS)):
-            sizes, logs, weights, rare, times, pairs = [], [], [], [], [], []
+            sizes, logs, packed, rare, times = [], [], [], [], []
             for text in batch["_text"]:
                 words = tokens(text.as_py())
                 at = np.array([place(w, -1) for w in words])
@@ -401,46 +328,80 @@ def score(docs: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
                 others: dict[bytes, int] = {}
                 found = np.flatnonzero(at < 0)
                 ids[found] = [CLASSES + 1 + others.setdefault(words[i], len(others)) for i in found.tolist()]
-                before = np.concatenate([m.classes[:1], ids[:-1]])
-                waiting = (ids > CLASSES) | (before > CLASSES)
                 sizes.append(len(words))
                 logs.append(float(m.log_count[at[at >= 0]].sum()))
-                weights.append(float(m.weight[before[~waiting], ids[~waiting]].sum()))
+                packed.append(ids.astype(np.int32).tobytes())
                 rare.append(list(others))
                 times.append(np.bincount(ids[found] - CLASSES - 1, minlength=len(others)))
-                pairs.append(np.stack([before[waiting], ids[waiting]]).astype(np.int32).tobytes())
-            columns = [pa.array(sizes, pa.int64()), pa.array(logs, pa.float64()), pa.array(weights, pa.float64()), pa.array(pairs, pa.binary())]
+            columns = [pa.array(sizes, pa.int64()), pa.array(logs, pa.float64()), pa.array(packed, pa.binary())]
             columns += [pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))]
-            names = ["n_tokens", "_logs", "_weights", "_pairs", "_rare", "_times"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, *names])
-
-    @F.arrow_udf("double")
-    def weigh(pairs: pa.Array, classes: pa.Array) -> pa.Array:
-        """The weights of the pairs in which a word's class was open."""
-        weight, out = sent.value.weight, []
-        for packed, joined in zip(pairs.to_pylist(), classes.to_pylist(), strict=True):
-            of = np.concatenate([np.arange(CLASSES + 1), np.array(joined or [], np.int64)])
-            before, ids = np.frombuffer(packed, np.int32).reshape(2, -1)
-            out.append(float(weight[of[before], of[ids]].sum()))
-        return pa.array(out, pa.float64())
-
-    schema = docs.select(*kept).schema.add("n_tokens", "long").add("_logs", "double").add("_weights", "double").add("_pairs", "binary")
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, "n_tokens", "_logs", "_ids", "_rare", "_times"])
+
+    @F.arrow_udf("binary")
+    def resolve(ids: pa.Array, classes: pa.Array) -> pa.Array:
+        """The class of each token, now that those of its less frequent words are joined."""
+        out = []
+        for packed, joined in zip(ids, classes, strict=True):
+            of = np.concatenate([np.arange(CLASSES + 1), np.array(joined.as_py() or [], np.int64)]).astype(np.uint8)
+            out.append(of[np.frombuffer(packed.as_py(), np.int32)].tobytes())
+        return pa.array(out, pa.binary())
+
+    schema = docs.select(*kept).schema.add("n_tokens", "long").add("_logs", "double").add("_ids", "binary")
     looked_up = saved(docs.mapInArrow(look_up, schema.add("_rare", ArrayType(BinaryType())).add("_times", ArrayType(LongType()))), "looked-up")
     words = looked_up.select("_row", F.posexplode(F.arrays_zip("_rare", "_times")).alias("_place", "w")).select("_row", "_place", "w._rare", "w._times")
     found = words.join(known, F.col("_rare") == F.col("word"), "left")
     rare = found.groupBy("_row").agg(
         F.sum(F.col("_times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))).alias("_rare_logs"),
         F.sum(F.when(F.col("n").isNull(), F.col("_times")).otherwise(0)).alias("_unknown"),
-        F.array_sort(F.collect_list(F.struct("_place", F.coalesce("class", F.lit(CLASSES)).alias("class"))))["class"].alias("_classes"),
+        F.array_sort(F.collect_list(F.struct("_place", F.coalesce("class", F.lit(CLASSES)).alias("class"))))["class"].alias("_joined"),
     )
-    logs = F.col("_logs") + F.coalesce("_rare_logs", F.lit(0.0))
-    return looked_up.drop("_rare", "_times").join(rare, "_row", "left").select(
-        *kept,
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("_unknown", F.lit(0))).alias("n_known"),
-        (logs - F.col("n_tokens") * F.lit(math.log10(model.mass))).alias("base_score"),
-        (logs + F.col("_weights") + weigh("_pairs", "_classes")).alias("score"),
+    out = saved(
+        looked_up.drop("_rare", "_times").join(rare, "_row", "left").select(
+            *kept,
+            "n_tokens",
+            (F.col("n_tokens") - F.coalesce("_unknown", F.lit(0))).alias("n_known"),
+            (F.col("_logs") + F.coalesce("_rare_logs", F.lit(0.0))).alias("_logs"),
+            resolve("_ids", "_joined").alias("_classes"),
+        ),
+        "classed-texts",
     )
+    discard(looked_up)
+    return out
+
+
+def _class_pairs(packed: pa.Array, end: int) -> np.ndarray:
+    """The class before each token and its own, as one number; every text ends with an end, which the next one follows."""
+    of = np.frombuffer(bytes([end]) + b"".join(packed.to_pylist()), np.uint8)
+    return of[:-1].astype(np.int32) * (CLASSES + 1) + of[1:]
+
+
+def count_classes(texts: DataFrame, end: int) -> np.ndarray:
+    """How often each class follows each other in ``classed_texts``; ``end`` is the class of a text's end."""
+    cells = (CLASSES + 1) ** 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, len(b), _TEXTS)):
+            total += np.bincount(_class_pairs(batch["_classes"], end), minlength=cells)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(cells)), pa.array(total)], ["cell", "n"])
+
+    between = np.zeros(cells)
+    for r in texts.select("_classes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        between[r["cell"]] = r["n"]
+    return between.reshape(CLASSES + 1, CLASSES + 1)
+
+
+def class_weights(between: np.ndarray, words: np.ndarray, mass: float) -> np.ndarray:
+    """log10 of each class's weight after each other; with log10 of a word's count it gives the word's probability.
+
+    The last class is that of words not seen in training, which has no counts; after it, classes are as frequent as overall.
+    """
+    follow = between.copy()
+    follow[CLASSES] = follow.sum(0)
+    follow += SMOOTH
+    follow /= follow.sum(1, keepdims=True)
+    within = 1 / (between.sum(0) + SMOOTH * np.maximum(np.append(words, 1), 1))
+    return np.log10(MIX * follow * within + (1 - MIX) / mass)
 
 
 def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -459,17 +420,33 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text: str
         size, nothing = F.regexp_count(F.coalesce("_text", F.lit("")), F.lit(WORD)).cast("long") + 1, F.lit(0).cast("long")
         rows = rows.select(F.col("_id").alias(id_column), F.col("_held_out").alias("held_out"), size.alias("n_tokens"), nothing.alias("n_known"), nothing.alias("train_tokens"))
         return rows.withColumns({"base_score": F.lit(0.0), "score": F.lit(0.0), "perplexity": F.lit(1.0)})
-    model, known = fit(training, counts)
-    scored = score(rows.withColumn("_row", F.monotonically_increasing_id()), model, known)
-    return scored.select(
+    train_tokens, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
+    mass = train_tokens + SMOOTH * (vocabulary + 1)
+    frequent, known, words = cluster(training, counts)
+    classed = classed_texts(rows.withColumn("_row", F.monotonically_increasing_id()), frequent, known)
+    end = int(frequent.classes[0])
+    weight = class_weights(count_classes(classed.where("not _held_out"), end), words, mass).ravel()
+
+    @F.arrow_udf("double")
+    def weigh(packed: pa.Array) -> pa.Array:
+        """The sum of the weights of each text's tokens."""
+        out = [np.zeros(0)]
+        for part in (packed.slice(i, _TEXTS) for i in range(0, len(packed), _TEXTS)):
+            starts = np.append(0, np.cumsum(pc.binary_length(part).to_numpy())[:-1])
+            out.append(np.add.reduceat(weight[_class_pairs(part, end)], starts))
+        return pa.array(np.concatenate(out))
+
+    return classed.select(
         F.col("_id").alias(id_column),
         F.col("_held_out").alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (F.col("_logs") - F.col("n_tokens") * F.lit(math.log10(mass))).alias("base_score"),
+        (F.col("_logs") + weigh("_classes")).alias("score"),
+    ).withColumn(
+        "perplexity",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")),
     )
 
 
