@@ -3,11 +3,13 @@
 import copy
 import hashlib
 import json
+import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tidemark.functions import json_text as J
+from tidemark.operators import json_ops
 
 KEYS = st.sampled_from(["a", "b", "c", "k.d", "é", "x y"])
 SCALARS = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=6), st.floats(allow_nan=False, allow_infinity=False, width=32))
@@ -84,24 +86,28 @@ def upper_all(v):
     return v
 
 
-@settings(max_examples=300, deadline=None)
-@given(DOCS, SEPARATORS)
-def test_whole_document_case_matches_parsed(doc, seps):
-    text = json.dumps(doc, separators=seps, ensure_ascii=False)
-    out = J.change_case_document(text, True)
-    expected = upper_all(doc)
-    if isinstance(doc, dict) and len({k.upper() for k in doc}) != len(doc):
-        return
-    assert json.loads(out) == expected
+def edited(spark, docs, edit):
+    """Pairs of each document and what the edit of a table makes of its text."""
+    texts = [(i, json.dumps(d, separators=s, ensure_ascii=i % 2 == 0)) for i, (d, s) in enumerate(docs)]
+    rows = edit(spark.createDataFrame(texts, "i int, d string")).orderBy("i").collect()
+    return [(d, r["d"]) for (d, _), r in zip(docs, rows, strict=True)]
 
 
-@settings(max_examples=200, deadline=None)
-@given(DOCS, SEPARATORS)
-def test_sanitize_is_idempotent_and_keeps_values(doc, seps):
-    text = json.dumps(doc, separators=seps, ensure_ascii=False)
-    once = J.sanitize_keys(text)
-    assert J.sanitize_keys(once) == once
+MANY = st.lists(st.tuples(DOCS, SEPARATORS), min_size=30, max_size=60)
+IN_SPARK = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+
+
+@IN_SPARK
+@given(MANY)
+def test_whole_document_case_matches_parsed(spark, docs):
+    for doc, out in edited(spark, docs, lambda df: json_ops.change_case_json(df, "d", "upper")):
+        if not (isinstance(doc, dict) and len({k.upper() for k in doc}) != len(doc)):
+            assert json.loads(out) == upper_all(doc)
+
 
+@IN_SPARK
+@given(MANY)
+def test_sanitize_is_idempotent_and_keeps_values(spark, docs):
     def values(v):
         if isinstance(v, dict):
             return [values(x) for x in v.values()]
@@ -109,7 +115,18 @@ def test_sanitize_is_idempotent_and_keeps_values(doc, seps):
             return [values(x) for x in v]
         return v
 
-    assert values(json.loads(once)) == values(doc)
+    def keys(v):
+        inner = v.values() if isinstance(v, dict) else v if isinstance(v, list) else []
+        return [*(v if isinstance(v, dict) else []), *(k for x in inner for k in keys(x))]
+
+    once = edited(spark, docs, lambda df: json_ops.sanitize_json_keys(df, ["d"]))
+    twice = edited(spark, docs, lambda df: json_ops.sanitize_json_keys(json_ops.sanitize_json_keys(df, ["d"]), ["d"]))
+    assert once == twice
+    for doc, out in once:
+        # Keys that become equal are all kept in the text, so the pairs are compared.
+        pairs = json.loads(out, object_pairs_hook=lambda p: {(i, k): v for i, (k, v) in enumerate(p)})
+        assert values(pairs) == values(doc)
+        assert [k for _, k in keys(pairs)] == [re.sub("[^A-Za-z0-9_]", "_", k) for k in keys(doc)]
 
 
 @settings(max_examples=200, deadline=None)

@@ -3,6 +3,14 @@
 import json
 
 from tidemark.functions import json_text as J
+from tidemark.operators import json_ops
+
+
+def edited(spark, edit, *docs):
+    """The documents after an edit of the table whose column ``d`` holds them."""
+    rows = spark.createDataFrame(list(enumerate(docs)), "i int, d string")
+    return [r["d"] for r in edit(rows).orderBy("i").collect()]
+
 
 DOC = '{"foo":{"bar":["a","b","c"]},"hello":"world"}'
 
@@ -17,13 +25,13 @@ def test_redact_hashes_raw_text_with_quotes():
     assert out["foo"]["bar"][1:] == ["b", "c"]
 
 
-def test_upper_case_paths_and_whole_document():
+def test_upper_case_paths_and_whole_document(spark):
     assert J.change_case_paths(DOC, ["foo.bar.0", "foo.bar.1", "hello"], True) == '{"foo":{"bar":["A","B","c"]},"hello":"WORLD"}'
-    assert J.change_case_document(DOC, True) == '{"FOO":{"BAR":["A","B","C"]},"HELLO":"WORLD"}'
+    assert edited(spark, lambda df: json_ops.change_case_json(df, "d", "upper"), DOC)[0] == '{"FOO":{"BAR":["A","B","C"]},"HELLO":"WORLD"}'
 
 
-def test_whole_document_case_keeps_literals_valid():
-    out = J.change_case_document('{"ok":true,"n":null,"x":1.50,"s":"stra\\u00dfe"}', True)
+def test_whole_document_case_keeps_literals_valid(spark):
+    (out,) = edited(spark, lambda df: json_ops.change_case_json(df, "d", "upper"), '{"ok":true,"n":null,"x":1.50,"s":"stra\\u00dfe"}')
     assert out == '{"OK":true,"N":null,"X":1.50,"S":"STRASSE"}'
     json.loads(out)
 
@@ -52,17 +60,31 @@ def test_missing_paths_invalid_json_and_null_pass_through():
     assert J.change_case_paths(None, ["a"], True) is None
 
 
-def test_sanitize_keys_at_every_depth_and_is_idempotent():
+def test_sanitize_keys_at_every_depth_and_is_idempotent(spark):
     # made-up keys with characters a file sink would reject
     doc = '{"ta.rget*": "localhost**", "x":[{"a-b":{"c d":1}}]}'
-    once = J.sanitize_keys(doc)
+    (once,) = edited(spark, lambda df: json_ops.sanitize_json_keys(df, ["d"]), doc)
     assert once == '{"ta_rget_": "localhost**", "x":[{"a_b":{"c_d":1}}]}'
-    assert J.sanitize_keys(once) == once
+    assert edited(spark, lambda df: json_ops.sanitize_json_keys(df, ["d"]), once) == [once]
 
 
 def test_escaped_dot_in_path():
     assert J.remove_paths('{"a.b":1,"a":{"b":2}}', ["a\\.b"]) == '{"a":{"b":2}}'
 
 
-def test_strip_nul_only_in_values():
-    assert J.strip_nul_values('{"k\\u0000":"x\\u0000y","z":"\\\\u0000"}') == '{"k\\u0000":"xy","z":"\\\\u0000"}'
+def test_strip_nul_only_in_values(spark):
+    assert edited(spark, lambda df: json_ops.strip_nul(df, ["d"]), '{"k\\u0000":"x\\u0000y","z":"\\\\u0000"}') == ['{"k\\u0000":"xy","z":"\\\\u0000"}']
+
+
+def test_whole_document_edits_leave_other_text_alone(spark):
+    # made-up texts that are not one JSON document, though parsers that allow more would take some of them
+    broken = [None, "", "not json {", '{"a-b":"x"', "{'a-b':'x'}", '{"a-b":"x"} {"a-b":"y"}', '{"a-b":"x"}] junk', '"a-b",0] junk', '{"a-b":"x\ty"}', '{"a-b":"\\q"}']
+    assert edited(spark, lambda df: json_ops.change_case_json(df, "d", "upper"), *broken) == broken
+    assert edited(spark, lambda df: json_ops.sanitize_json_keys(df, ["d"]), *broken) == broken
+
+
+def test_escapes_and_repeated_keys_in_whole_document_edits(spark):
+    docs = [r'{"a\n":"\ud801\udc28 \"q\" \\n","a\n":"\u00e9"}', r'{"\u0041\ud83d\ude00" : 1e5}', '{"a":"' + "x" * 100_000 + r"\n" * 50_000 + '"}']
+    upper = edited(spark, lambda df: json_ops.change_case_json(df, "d", "upper"), *docs)
+    assert upper == [r'{"A\n":"\ud801\udc28 \"Q\" \\N","A\n":"É"}', docs[1], '{"A":"' + "X" * 100_000 + r"\n" * 50_000 + '"}']
+    assert edited(spark, lambda df: json_ops.sanitize_json_keys(df, ["d"]), *docs) == [docs[0].replace(r"a\n", "a_"), '{"A_" : 1e5}', docs[2]]

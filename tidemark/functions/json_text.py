@@ -6,7 +6,7 @@ hashes the raw text of a value, so the edits here work on character spans of
 the original text.  A document is validated once by the C JSON parser; paths
 are then resolved against the original text by walking only the containers
 along each path (other values are skipped by a regular expression), and the
-edits are spliced in.  Whole-document edits visit every string token once.
+edits are spliced in.
 
 Paths are dotted keys; a number selects an array element; ``#`` selects every
 element of an array; ``\\.`` escapes a dot inside a key.  Text that is not
@@ -323,53 +323,3 @@ def change_case_paths(text: str, paths: list[str], upper: bool) -> str:
             if text[s] == '"':
                 edits.append((s, e, _change_case_raw(text[s:e], upper)))
     return _splice(text, edits)
-
-
-def _strings(text: str):
-    """Every string token with whether it is an object key."""
-    for m in _STRING.finditer(text):
-        j = _ws(text, m.end())
-        yield m.start(), m.end(), j < len(text) and text[j] == ":"
-
-
-@_guard
-def change_case_document(text: str, upper: bool) -> str:
-    """Change the case of every key and string value; literals keep their text."""
-    _validate(text)
-    return _splice(text, [(s, e, _change_case_raw(text[s:e], upper)) for s, e, _ in _strings(text)])
-
-
-_NON_WORD = re.compile(r"[^A-Za-z0-9_]")
-
-
-@_guard
-def sanitize_keys(text: str) -> str:
-    """Replace every character outside ASCII letters, digits and ``_`` in keys."""
-    _validate(text)
-    edits = []
-    for s, e, is_key in _strings(text):
-        if is_key:
-            key = json.loads(text[s:e])
-            clean = _NON_WORD.sub("_", key)
-            if clean != key:
-                edits.append((s, e, json.dumps(clean)))
-    return _splice(text, edits)
-
-
-_NUL_ESCAPE = re.compile(r"(?<!\\)((?:\\\\)*)\\u0000")
-
-
-@_guard
-def strip_nul_values(text: str) -> str:
-    """Remove NUL characters from string values; keys are left alone."""
-    if "\\u0000" not in text:
-        return text
-    _validate(text)
-    edits = []
-    for s, e, is_key in _strings(text):
-        if not is_key:
-            raw = text[s:e]
-            clean = _NUL_ESCAPE.sub(lambda m: m.group(1), raw)
-            if clean != raw:
-                edits.append((s, e, clean))
-    return _splice(text, edits)

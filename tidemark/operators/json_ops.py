@@ -1,10 +1,11 @@
 """JSON column operators.
 
 Documents are kept as text so that redaction can hash the exact bytes a
-source delivered.  Path edits (remove, redact, case change, key sanitizing,
-NUL stripping) run through one Arrow-batched UDF per column that parses each
-document once; reads of declared keys (flattening) stay JVM-side on Spark's
-variant type.
+source delivered.  Edits of whole documents (case change, key sanitizing, NUL
+stripping) cut the text into strings and what lies between them and change these
+pieces with Spark's text functions; reads of declared keys (flattening) use Spark's
+variant type.  Only edits at paths (remove, redact, case change) need an
+Arrow-batched UDF, as no Spark function tells where in a text a path's value stands.
 """
 
 from __future__ import annotations
@@ -35,6 +36,54 @@ def edit_json(col: str | Column, fn) -> Column:
     return _series_udf(fn)(col)
 
 
+# Possessive, so that long strings neither backtrack nor exhaust the stack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRICT_STRING = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1F]*+)*+"'
+_SPACE = r"[ \t\n\r]*+"
+#: An object key with its colon, another string, or the text up to the next string.
+_PIECE = f'{_STRING}{_SPACE}:|{_STRING}|[^"]++'
+
+
+def is_json(doc: Column) -> Column:
+    """Whether a text is exactly one JSON document, nested at most 1,000 levels deep."""
+    # The parser stops at the end of an array and allows single quotes and raw control characters.
+    one = (F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1) & (F.json_array_length(F.concat(F.lit("["), doc, F.lit(",0]"))) == 2)
+    return F.coalesce(one & ~F.regexp_replace(doc, _STRICT_STRING, "").rlike("[\"']"), F.lit(False))
+
+
+def edit_strings(col: str, edit) -> Column:
+    """Apply ``edit`` to each string of a JSON text, object keys with their colon; other text is returned unchanged."""
+    doc = F.col(col)
+    pieces = F.transform(F.regexp_extract_all(doc, F.lit(_PIECE), F.lit(0)), lambda p: F.when(p.startswith('"'), edit(p)).otherwise(p))
+    return F.when(is_json(doc), F.array_join(pieces, "")).otherwise(doc)
+
+
+def _string_case(text: Column, change) -> Column:
+    """Change the case of a JSON string; escapes stay, but for those of letters that have the other case."""
+
+    def part(p: Column) -> Column:
+        letter = F.decode(F.unhex(F.substring(p, 3, 4)), "UTF-16BE")
+        # Halves of a surrogate pair are no letters by themselves.
+        escaped = F.when(p.rlike(r"^\\u[dD][89a-fA-F]"), p).otherwise(F.when(change(letter) == letter, p).otherwise(change(letter)))
+        return F.when(p.startswith("\\u"), escaped).when(p.startswith("\\"), p).otherwise(change(p))
+
+    parts = F.regexp_extract_all(text, F.lit(r"\\u[0-9a-fA-F]{4}|\\.|[^\\]++"), F.lit(0))
+    return F.when(text.contains("\\"), F.array_join(F.transform(parts, part), "")).otherwise(change(text))
+
+
+def _safe_key(text: Column) -> Column:
+    """Replace the unsafe characters of an object key, given with its colon; an escape counts as the character it stands for."""
+    key = F.regexp_extract(text, _STRING, 0)
+    name = F.get_json_object(F.concat(F.lit('{"k":'), key, F.lit("}")), "$.k")
+    safe = F.concat(F.lit('"'), F.regexp_replace(name, "[^A-Za-z0-9_]", "_"), F.lit('"'), F.regexp_extract(text, f"{_SPACE}:$", 0))
+    return F.when(text.endswith(":") & ~text.rlike(f'^"[A-Za-z0-9_]*+"{_SPACE}:$'), safe).otherwise(text)
+
+
+def _without_nul(text: Column) -> Column:
+    """Remove the escaped NULs of a string value; a backslash that is itself escaped starts none."""
+    return F.when(text.endswith(":"), text).otherwise(F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\u0000", "$1"))
+
+
 def group_paths(df: DataFrame, paths) -> dict[str, list[str]]:
     """Split ``column.path`` names by column; unknown columns are ignored."""
     out: dict[str, list[str]] = {}
@@ -97,12 +146,13 @@ def change_case_json_paths(df: DataFrame, paths, case: str) -> DataFrame:
 def change_case_json(df: DataFrame, column: str, case: str) -> DataFrame:
     """Change the case of every key and string of a document, keeping it valid."""
     upper = _check_case(case)
-    return _with_edits(df, {column: edit_json(column, lambda d: json_text.change_case_document(d, upper))})
+    change = F.upper if upper else F.lower
+    return df.withColumn(column, edit_strings(column, lambda p: _string_case(p, change)))
 
 
 def sanitize_json_keys(df: DataFrame, columns) -> DataFrame:
     """Make keys safe for file sinks: non-word characters become ``_`` at any depth."""
-    return _with_edits(df, {c: edit_json(c, json_text.sanitize_keys) for c in columns if c in df.columns})
+    return _with_edits(df, {c: edit_strings(c, _safe_key) for c in columns if c in df.columns})
 
 
 def strip_nul(df: DataFrame, json_columns=()) -> DataFrame:
@@ -116,7 +166,7 @@ def strip_nul(df: DataFrame, json_columns=()) -> DataFrame:
         if not isinstance(field.dataType, T.StringType):
             continue
         if field.name in json_columns:
-            edits[field.name] = edit_json(field.name, json_text.strip_nul_values)
+            edits[field.name] = edit_strings(field.name, _without_nul)
         else:
             edits[field.name] = F.translate(F.col(field.name), "\u0000", "")
     return _with_edits(df, edits)
