@@ -60,16 +60,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """Write a table under the shared work folder and read it back.
 
     This cuts the lineage, so a lost executor costs one file read and not a
     recomputation, and tells the optimizer the table's true size.  A join with
     a saved table also gets shuffles of its own, which adaptive execution can
     split where one key has many rows; one that follows an aggregation can't be.
+    ``codec`` compresses the files otherwise than the session's setting says.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _SAVED[table] = path
     return table
