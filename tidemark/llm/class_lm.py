@@ -161,7 +161,7 @@ def neighbour_lists(neighbours: DataFrame, size: int) -> DataFrame:
 
     schema = "word long, near array<int>, n array<long>"
     among = neighbours.where((F.col("a") < size) & (F.col("b") < size)).mapInArrow(listed, schema)
-    return saved(among.repartition("word").mapInArrow(listed, schema), "neighbour-lists")
+    return saved(among.repartition("word").mapInArrow(listed, schema), "neighbour-lists", "zstd")
 
 
 def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -286,7 +286,7 @@ def cluster(texts: DataFrame, counts: DataFrame) -> tuple[FrequentWords, DataFra
     ends = counts.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = [(END, ends), *zip(top["word"].to_pylist(), top["n"].to_pylist())]
     size = len(head)
-    neighbours = saved(count_neighbours(texts, [w for w, _ in head]), "neighbours")
+    neighbours = saved(count_neighbours(texts, [w for w, _ in head]), "neighbours", "zstd")
     lists = neighbour_lists(neighbours, size)
     classes, between = exchange_classes(lists, size)
     discard(lists)
@@ -347,7 +347,7 @@ def classed_texts(docs: DataFrame, frequent: FrequentWords, known: DataFrame) ->
         return pa.array(out, pa.binary())
 
     schema = docs.select(*kept).schema.add("n_tokens", "long").add("_logs", "double").add("_ids", "binary")
-    looked_up = saved(docs.mapInArrow(look_up, schema.add("_rare", ArrayType(BinaryType())).add("_times", ArrayType(LongType()))), "looked-up")
+    looked_up = saved(docs.mapInArrow(look_up, schema.add("_rare", ArrayType(BinaryType())).add("_times", ArrayType(LongType()))), "looked-up", "zstd")
     words = looked_up.select("_row", F.posexplode(F.arrays_zip("_rare", "_times")).alias("_place", "w")).select("_row", "_place", "w._rare", "w._times")
     found = words.join(known, F.col("_rare") == F.col("word"), "left")
     rare = found.groupBy("_row").agg(
