@@ -8,7 +8,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidemark.functions import json_text as J
+from tidemark.functions.json_text import cut, split_path
 from tidemark.operators import json_ops
 
 KEYS = st.sampled_from(["a", "b", "c", "k.d", "é", "x y"])
@@ -17,6 +17,16 @@ DOCS = st.recursive(SCALARS, lambda inner: st.one_of(st.lists(inner, max_size=4)
 SEPARATORS = st.sampled_from([(",", ":"), (", ", ": "), (" ,", " : ")])
 
 
+def remove(text, path):
+    pieces = cut(text, [split_path(path)], members=True)
+    return text if pieces is None else "".join(t for t, n in pieces if n is None)
+
+
+def redact(text, path, prefix):
+    pieces = cut(text, [split_path(path)])
+    return text if pieces is None else "".join(t if n is None else f'"{prefix} {hashlib.sha256(t.encode()).hexdigest()}"' for t, n in pieces)
+
+
 def paths_of(doc, prefix=()):
     """Every (path segments) addressing a value inside containers."""
     if isinstance(doc, dict):
@@ -53,7 +63,7 @@ def test_remove_matches_deleting_from_parsed(doc, seps, data):
         return
     segs = data.draw(st.sampled_from(paths))
     text = json.dumps(doc, separators=seps, ensure_ascii=False)
-    out = J.remove_paths(text, [render(segs)])
+    out = remove(text, render(segs))
     expected = copy.deepcopy(doc)
     parent, key = parent_and_key(expected, segs)
     del parent[key]
@@ -68,7 +78,7 @@ def test_redact_matches_hashing_the_raw_value(doc, seps, data):
         return
     segs = data.draw(st.sampled_from(paths))
     text = json.dumps(doc, separators=seps, ensure_ascii=False)
-    out = J.redact_paths(text, [render(segs)], "P")
+    out = redact(text, render(segs), "P")
     expected = copy.deepcopy(doc)
     parent, key = parent_and_key(expected, segs)
     raw = json.dumps(get(doc, segs), separators=seps, ensure_ascii=False)
@@ -133,5 +143,5 @@ def test_sanitize_is_idempotent_and_keeps_values(spark, docs):
 @given(DOCS, SEPARATORS)
 def test_untouched_documents_come_back_byte_for_byte(doc, seps):
     text = json.dumps(doc, separators=seps, ensure_ascii=False)
-    assert J.remove_paths(text, ["no_such_key.deeper"]) == text
-    assert J.redact_paths(text, ["no_such_key"], "P") == text
+    assert remove(text, "no_such_key.deeper") == text
+    assert redact(text, "no_such_key", "P") == text

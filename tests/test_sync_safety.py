@@ -78,10 +78,10 @@ def test_unreadable_delete_clause_deletes_nothing_and_is_reported(spark):
 
 def test_redaction_never_leaves_a_value_in_clear():
     doc = '{"email":"a@example.org","n":' + "9" * 5000 + "}"
-    assert "a@example.org" not in json_text.redact_paths(doc, ["email"], "x")
+    assert [(path, "a@example.org" in text) for text, path in json_text.cut(doc, [["email"]])] == [(None, False), (0, True), (None, False)]
     deep = '{"email":"a@example.org","n":' + "[" * 200_000 + "]" * 200_000 + "}"
     with pytest.raises(json_text.JsonDepthError):
-        json_text.redact_paths(deep, ["email"], "x")
+        json_text.cut(deep, [["email"]])
 
 
 def test_large_integers_stay_exact(spark):

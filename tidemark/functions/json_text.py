@@ -1,325 +1,117 @@
-"""Edit JSON documents stored as text without disturbing the untouched bytes.
+"""Find where the values at given paths stand in the text of a JSON document.
 
-Spark can read a value at a path but cannot set or delete one, and parsing a
-document into a map or variant reorders keys and rewrites numbers.  Redaction
-hashes the raw text of a value, so the edits here work on character spans of
-the original text.  A document is validated once by the C JSON parser; paths
-are then resolved against the original text by walking only the containers
-along each path (other values are skipped by a regular expression), and the
-edits are spliced in.
+Spark can read a value at a path, but not tell where it stands, and parsing a
+document into a map or variant reorders keys and rewrites numbers.  ``cut`` splits
+the text at the values, so that Spark's functions can change these and leave every
+other byte alone.
 
 Paths are dotted keys; a number selects an array element; ``#`` selects every
-element of an array; ``\\.`` escapes a dot inside a key.  Text that is not
-valid JSON is returned unchanged; a document nested too deeply to parse raises
-an error.
+element of an array; ``\\.`` escapes a dot inside a key.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
+from collections.abc import Iterator
 
-_STRING = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"', re.S)
-_SCALAR = re.compile(r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null")
-
-
-class JsonSyntaxError(ValueError):
-    pass
+_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 class JsonDepthError(ValueError):
     """The document is nested too deeply to be edited; passing it on could leak what an edit should hide."""
 
 
-def _reject_constant(name):
-    raise JsonSyntaxError(f"{name} is not JSON")
-
-
-def _validate(text: str) -> None:
-    """Reject text that is not one JSON document (checked by the C parser)."""
-    try:
-        json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
-    except RecursionError:
-        raise JsonDepthError("JSON document nested too deeply to edit") from None
-    except ValueError:
-        raise JsonSyntaxError("not JSON") from None
-
-
-_SPACE = re.compile(r"[ \t\n\r]*")
-
-
-def _ws(t: str, i: int) -> int:
-    return _SPACE.match(t, i).end()
-
-
-def _key(raw: str) -> str:
-    return raw[1:-1] if "\\" not in raw else json.loads(raw)
+def _reject(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
 # Numbers stay text: Python refuses to convert integers of several thousand digits.
-_DECODER = json.JSONDecoder(parse_int=str, parse_float=str)
-
-
-def _value_end(t: str, i: int) -> int:
-    """End of the (valid) value starting at ``i``, skipping nested content.
-
-    Strings and scalars end where a regular expression stops; containers are
-    skipped by the C decoder, which is far faster than a token loop.
-    """
-    c = t[i]
-    if c == '"':
-        return _STRING.match(t, i).end()
-    if c in "{[":
-        return _DECODER.raw_decode(t, i)[1]
-    return _SCALAR.match(t, i).end()
-
-
-def _kind(t: str, i: int) -> str:
-    c = t[i]
-    return {"{": "object", "[": "array", '"': "string"}.get(c, "scalar")
-
-
-def _members(t: str, i: int):
-    """``(key_start, key_end, key, value_start, value_end)`` of the object at ``i``."""
-    i = _ws(t, i + 1)
-    if t[i] == "}":
-        return
-    while True:
-        ke = _STRING.match(t, i).end()
-        key = _key(t[i:ke])
-        vs = _ws(t, t.index(":", ke) + 1)
-        ve = _value_end(t, vs)
-        yield i, ke, key, vs, ve
-        j = _ws(t, ve)
-        if t[j] == "}":
-            return
-        i = _ws(t, j + 1)
-
-
-def _items(t: str, i: int):
-    """``(start, end)`` of the elements of the array at ``i``."""
-    i = _ws(t, i + 1)
-    if t[i] == "]":
-        return
-    while True:
-        e = _value_end(t, i)
-        yield i, e
-        j = _ws(t, e)
-        if t[j] == "]":
-            return
-        i = _ws(t, j + 1)
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject)
 
 
 def split_path(path: str) -> list[str]:
     """Split a dotted path; ``\\.`` keeps a dot inside a key."""
-    parts, cur, i = [], [], 0
-    while i < len(path):
-        c = path[i]
-        if c == "\\" and i + 1 < len(path):
-            cur.append(path[i + 1])
-            i += 2
-            continue
-        if c == ".":
-            parts.append("".join(cur))
-            cur = []
-        else:
-            cur.append(c)
-        i += 1
-    parts.append("".join(cur))
-    return parts
+    return [re.sub(r"\\(.)", r"\1", part) for part in re.findall(r"(?:^|\.)((?:[^.\\]|\\.|\\$)*)", path)]
 
 
-def _find(t: str, i: int, segs: list[str], out: list, container=None, index=None):
-    """Every value a path selects, as ``(container, index, start, end)``.
+def _after_space(text: str, at: int) -> int:
+    return _SPACE.match(text, at).end()
 
-    ``container`` is ``(kind, start)`` of the enclosing object or array.  Only
-    the containers along the path are walked; other values are skipped.
-    """
-    if not segs:
-        out.append((container, index, i, _value_end(t, i)))
-        return out
-    seg, rest = segs[0], segs[1:]
-    kind = _kind(t, i)
-    if kind == "object":
-        for n, (_, _, key, vs, _) in enumerate(_members(t, i)):
-            if key == seg:
-                _find(t, vs, rest, out, ("object", i), n)
-                break
-    elif kind == "array":
-        if seg == "#":
-            for n, (vs, _) in enumerate(_items(t, i)):
-                _find(t, vs, rest, out, ("array", i), n)
-        elif seg.isdigit():
-            want = int(seg)
-            for n, (vs, _) in enumerate(_items(t, i)):
-                if n == want:
-                    _find(t, vs, rest, out, ("array", i), n)
-                    break
-    return out
 
+def _children(text: str, at: int) -> Iterator[tuple[str, int, int, int]]:
+    """Key or index, start, start of the value and end of all that the object or array at ``at`` holds."""
+    keyed, index, at = text[at] == "{", 0, _after_space(text, at + 1)
+    while text[at] not in "}]":
+        name, start = str(index), at
+        if keyed:
+            name, at = _DECODER.raw_decode(text, at)
+            at = _after_space(text, _after_space(text, at) + 1)
+        end = _DECODER.raw_decode(text, at)[1]
+        yield name, start, at, end
+        index, at = index + 1, _after_space(text, end)
+        if text[at] == ",":
+            at = _after_space(text, at + 1)
 
-def _matches(text: str, path: str):
-    return _find(text, _ws(text, 0), split_path(path), [])
 
-
-def _splice(text: str, edits: list[tuple[int, int, str]]) -> str:
-    """Apply non-overlapping edits; an edit inside another one is dropped."""
-    if not edits:
-        return text
-    edits = sorted(set(edits), key=lambda e: (e[0], -e[1]))
-    kept, reach = [], -1
-    for start, end, rep in edits:
-        if start < reach:
-            continue
-        kept.append((start, end, rep))
-        reach = max(end, start + 1 if end == start else end)
-    out, pos = [], 0
-    for start, end, rep in kept:
-        out.append(text[pos:start])
-        out.append(rep)
-        pos = end
-    out.append(text[pos:])
-    return "".join(out)
-
-
-def _element_spans(t: str, container) -> list[tuple[int, int]]:
-    kind, start = container
-    if kind == "object":
-        return [(ks, ve) for ks, _, _, _, ve in _members(t, start)]
-    return list(_items(t, start))
-
-
-def _removal_edits(t: str, container, removed: set[int]) -> list[tuple[int, int, str]]:
-    """Delete elements of one container together with their separators."""
-    spans = _element_spans(t, container)
-    n = len(spans)
-    edits, i = [], 0
-    while i < n:
-        if i not in removed:
-            i += 1
-            continue
-        a = i
-        while i + 1 < n and i + 1 in removed:
-            i += 1
-        b = i
-        if b < n - 1:
-            edits.append((spans[a][0], spans[b + 1][0], ""))
-        elif a > 0:
-            edits.append((spans[a - 1][1], spans[b][1], ""))
-        else:
-            edits.append((spans[0][0], spans[n - 1][1], ""))
-        i += 1
-    return edits
+def _find(text: str, at: int, path: list[str]) -> Iterator[tuple[int, int, int, int]]:
+    """Start of the container, index in it, start and end of each value that ``path`` selects below ``at``."""
+    if text[at] not in "{[":
+        return
+    every = path[0] == "#" and text[at] == "["
+    for index, (name, _, start, end) in enumerate(_children(text, at)):
+        if every or name == path[0]:
+            if len(path) == 1:
+                yield at, index, start, end
+            else:
+                yield from _find(text, start, path[1:])
+            if not every:
+                return
+
+
+def _with_separators(text: str, container: int, chosen: set[int]) -> Iterator[tuple[int, int, int]]:
+    """The spans to leave out so that a container loses its ``chosen`` members, and commas stay right."""
+    spans = [(start, end) for _, start, _, end in _children(text, container)]
+    kept = [i for i in range(len(spans)) if i not in chosen]
+    if not kept:
+        yield spans[0][0], spans[-1][1], 0
+        return
+    for before, after in zip([-1, *kept], kept):
+        if after > before + 1:
+            yield spans[before + 1][0], spans[after][0], 0
+    if kept[-1] < len(spans) - 1:
+        yield spans[kept[-1]][1], spans[-1][1], 0
 
 
-def _cannot_match(text: str, paths) -> bool:
-    """True when no path can match: a key it needs is absent from the text.
+def cut(text: str, paths: list[list[str]], members: bool = False) -> list[tuple[str, int | None]] | None:
+    """Split a document into the values at ``paths``, each with its path's number, and the text between them, with None.
 
-    Only used on text without backslashes, where every key appears verbatim
-    between quotes; such documents then skip parsing altogether.
+    With ``members``, the pieces are what has to go to delete the values: their keys
+    and commas too.  A value inside another one that is selected is no piece of its
+    own.  Text that is not JSON gives None.
     """
-    if "\\" in text:
-        return False
-    for path in paths:
-        keys = [seg for seg in split_path(path) if seg != "#" and not seg.isdigit()]
-        if all(f'"{k}"' in text for k in keys):
-            return False
-    return True
-
-
-def _guard(fn):
-    def wrapped(text, *args, **kwargs):
-        if text is None:
+    # Without escapes, a key stands in the text as it is, so most documents without it need no parsing.
+    if "\\" not in text and not any(all(p == "#" or p.isdigit() or f'"{p}"' in text for p in path) for path in paths):
+        return None
+    try:
+        start = _after_space(text, 0)
+        if _after_space(text, _DECODER.raw_decode(text, start)[1]) != len(text):
             return None
-        try:
-            return fn(text, *args, **kwargs)
-        except JsonSyntaxError:
-            return text
-
-    wrapped.__name__ = fn.__name__
-    wrapped.__doc__ = fn.__doc__
-    return wrapped
-
-
-@_guard
-def remove_paths(text: str, paths: list[str]) -> str:
-    """Delete the keys or array elements named by the paths."""
-    if _cannot_match(text, paths):
-        return text
-    _validate(text)
-    by_container: dict = {}
-    for path in paths:
-        for container, index, _, _ in _matches(text, path):
-            if container is not None:
-                by_container.setdefault(container, set()).add(index)
-    edits = []
-    for container, removed in by_container.items():
-        edits.extend(_removal_edits(text, container, removed))
-    return _splice(text, edits)
-
-
-def sha256_hex(raw: str) -> str:
-    return hashlib.sha256(raw.encode("utf-8")).hexdigest()
-
-
-@_guard
-def redact_paths(text: str, paths: list[str], prefix: str) -> str:
-    """Replace each value at a path by ``"<prefix> <sha256 of its raw text>"``.
-
-    With ``#`` in a path every match shares one digest: that of the JSON array
-    of all matched raw texts, as a multi-match read returns it.
-    """
-    if _cannot_match(text, paths):
-        return text
-    _validate(text)
-    edits = []
-    for path in paths:
-        matches = _matches(text, path)
-        if not matches:
-            continue
-        if "#" in split_path(path):
-            raw = "[" + ",".join(text[s:e] for _, _, s, e in matches) + "]"
-        else:
-            raw = text[matches[0][2] : matches[0][3]]
-        replacement = json.dumps(f"{prefix} {sha256_hex(raw)}")
-        edits.extend((s, e, replacement) for _, _, s, e in matches)
-    return _splice(text, edits)
-
-
-_ESCAPE = re.compile(r'\\u[0-9a-fA-F]{4}|\\["\\/bfnrt]')
-
-
-def _change_case_raw(raw: str, upper: bool) -> str:
-    """Case-map the characters of a raw JSON string token, quotes included."""
-    body = raw[1:-1]
-    out, pos = [], 0
-    for m in _ESCAPE.finditer(body):
-        lit = body[pos : m.start()]
-        out.append(lit.upper() if upper else lit.lower())
-        esc = m.group(0)
-        if esc.startswith("\\u"):
-            ch = chr(int(esc[2:], 16))
-            mapped = ch.upper() if upper else ch.lower()
-            safe = mapped != ch and all(c >= " " and c not in '"\\' and not "\ud800" <= c <= "\udfff" for c in mapped)
-            out.append(mapped if safe else esc)
-        else:
-            out.append(esc)
-        pos = m.end()
-    lit = body[pos:]
-    out.append(lit.upper() if upper else lit.lower())
-    return '"' + "".join(out) + '"'
-
-
-@_guard
-def change_case_paths(text: str, paths: list[str], upper: bool) -> str:
-    """Change the case of the values at the paths that hold strings."""
-    if _cannot_match(text, paths):
-        return text
-    _validate(text)
-    edits = []
-    for path in paths:
-        for _, _, s, e in _matches(text, path):
-            if text[s] == '"':
-                edits.append((s, e, _change_case_raw(text[s:e], upper)))
-    return _splice(text, edits)
+    except RecursionError:
+        raise JsonDepthError("JSON document nested too deeply to edit") from None
+    except ValueError:
+        return None
+    found = [(*match, number) for number, path in enumerate(paths) for match in _find(text, start, path)]
+    if members:
+        chosen: dict[int, set[int]] = {}
+        for container, index, *_ in found:
+            chosen.setdefault(container, set()).add(index)
+        spans = [span for container, which in chosen.items() for span in _with_separators(text, container, which)]
+    else:
+        spans = [match[2:] for match in found]
+    out, at = [], 0
+    for start, end, number in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if start >= at:
+            out += [(text[at:start], None), (text[start:end], number)]
+            at = end
+    return [*out, (text[at:], None)]

@@ -5,14 +5,16 @@ source delivered.  Edits of whole documents (case change, key sanitizing, NUL
 stripping) cut the text into strings and what lies between them and change these
 pieces with Spark's text functions; reads of declared keys (flattening) use Spark's
 variant type.  Only edits at paths (remove, redact, case change) need an
-Arrow-batched UDF, as no Spark function tells where in a text a path's value stands.
+Arrow-batched UDF that cuts the text at the paths' values, as no Spark function tells
+where these stand; what becomes of the values is again left to Spark's functions.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,18 +24,23 @@ from tidemark.functions.hashing import DEFAULT_PREFIX
 from tidemark.functions.timestamps import parse_timestamp_text
 
 
-def _series_udf(fn):
-    @F.pandas_udf(T.StringType())
-    def apply(docs: pd.Series) -> pd.Series:
-        return docs.map(fn, na_action="ignore")
+def edit_paths(col: str, paths: list[str], edit, members: bool = False) -> Column:
+    """Cut a JSON text at the values of ``paths`` and join what ``edit`` makes of the pieces.
 
-    return apply
+    ``edit`` takes the array of pieces (``text``, and the number of its ``path`` or
+    NULL) and returns an array of texts.  Text that is not JSON is returned unchanged.
+    """
+    split = [json_text.split_path(p) for p in paths]
+    piece = pa.struct([("text", pa.string()), ("path", pa.int32())])
 
+    @F.arrow_udf("array<struct<text string, path int>>")
+    def pieces(docs: pa.Array) -> pa.Array:
+        cuts = (None if doc is None else json_text.cut(doc, split, members) for doc in docs.to_pylist())
+        return pa.array([c and [{"text": t, "path": n} for t, n in c] for c in cuts], pa.list_(piece))
 
-def edit_json(col: str | Column, fn) -> Column:
-    """Apply a text-to-text document edit to a column, one Arrow batch at a time."""
-    col = F.col(col) if isinstance(col, str) else col
-    return _series_udf(fn)(col)
+    # The lambda gives the pieces a name, so that they are cut once however often the edit reads them.
+    joined = F.transform(F.array(pieces(F.col(col))), lambda cut: F.array_join(edit(cut), ""))
+    return F.coalesce(F.get(joined, F.lit(0)), F.col(col))
 
 
 # Possessive, so that long strings neither backtrack nor exhaust the stack.
@@ -107,18 +114,31 @@ def remove_json_paths(df: DataFrame, paths) -> DataFrame:
     text that is not JSON passes unchanged.
     """
     grouped = group_paths(df, paths)
-    return _with_edits(
-        df, {c: edit_json(c, lambda d, p=tuple(ps): json_text.remove_paths(d, list(p))) for c, ps in grouped.items()}
-    )
+
+    def kept(pieces: Column) -> Column:
+        return F.filter(pieces, lambda p: p["path"].isNull())["text"]
+
+    return _with_edits(df, {c: edit_paths(c, ps, kept, members=True) for c, ps in grouped.items()})
 
 
 def obfuscate_json_paths(df: DataFrame, paths, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Replace values at paths by the prefix and the SHA-256 of their raw JSON text."""
+    """Replace values at paths by the prefix and the SHA-256 of their raw JSON text.
+
+    All matches of a path with ``#`` share one digest: that of the array of their raw texts.
+    """
     grouped = group_paths(df, paths)
-    return _with_edits(
-        df,
-        {c: edit_json(c, lambda d, p=tuple(ps): json_text.redact_paths(d, list(p), prefix)) for c, ps in grouped.items()},
-    )
+    start = F.lit(json.dumps(f"{prefix} ")[:-1])
+
+    def redacted(pieces: Column, paths: list[str]) -> Column:
+        def digest(number: int, path: str) -> Column:
+            raw = F.array_join(F.filter(pieces, lambda p: p["path"] == number)["text"], ",")
+            return F.sha2(F.concat(F.lit("["), raw, F.lit("]")) if "#" in json_text.split_path(path) else raw, 256)
+
+        digests = F.array(F.array(*(digest(n, p) for n, p in enumerate(paths))))
+        texts = F.transform(digests, lambda d: F.transform(pieces, lambda p: F.when(p["path"].isNull(), p["text"]).otherwise(F.concat(start, F.get(d, p["path"]), F.lit('"')))))
+        return F.get(texts, F.lit(0))
+
+    return _with_edits(df, {c: edit_paths(c, ps, lambda pieces, ps=ps: redacted(pieces, ps)) for c, ps in grouped.items()})
 
 
 def obfuscate_json(df: DataFrame, column: str, key: str = "redacted") -> DataFrame:
@@ -135,12 +155,12 @@ def _check_case(case: str) -> bool:
 
 def change_case_json_paths(df: DataFrame, paths, case: str) -> DataFrame:
     """Change the case of string values at paths; other values stay."""
-    upper = _check_case(case)
-    grouped = group_paths(df, paths)
-    return _with_edits(
-        df,
-        {c: edit_json(c, lambda d, p=tuple(ps): json_text.change_case_paths(d, list(p), upper)) for c, ps in grouped.items()},
-    )
+    change = F.upper if _check_case(case) else F.lower
+
+    def changed(pieces: Column) -> Column:
+        return F.transform(pieces, lambda p: F.when(p["path"].isNotNull() & p["text"].startswith('"'), _string_case(p["text"], change)).otherwise(p["text"]))
+
+    return _with_edits(df, {c: edit_paths(c, ps, changed) for c, ps in group_paths(df, paths).items()})
 
 
 def change_case_json(df: DataFrame, column: str, case: str) -> DataFrame:
