@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import class_lm
@@ -61,3 +62,32 @@ def test_scores_match_counting_the_classes_text_by_text(spark, monkeypatch):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t), sum(w in counts for w in t), len(training))
         assert abs(r["base_score"] - sum(math.log10((counts.get(w, 0) + 0.1) / mass) for w in t)) < 1e-9
         assert abs(r["score"] - sum(math.log10(probability(a, b)) for a, b in zip(["", *t], t))) < 1e-9
+
+
+def test_texts_are_split_once_with_a_list_of_words_for_each_portion(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "PORTION", 12)
+    texts = ["b A b", " a\x0b\tC\x1cc\r\n", None, "", "  ", "\u00c9 b a", "a a a a a a a a a a"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, _text string").coalesce(1)
+    found, portions = {}, class_lm.numbered(rows).collect()
+    for r in portions:
+        words = bytes(r["_words"]).split(b" ")
+        assert len(set(words)) == len(words)
+        tokens = [words[i] for i in np.frombuffer(r["_tokens"], np.int32)]
+        ends = np.cumsum(np.frombuffer(r["_sizes"], np.int32)).tolist()
+        found |= {i: tokens[a:b] for i, a, b in zip(r["id"], [0, *ends], ends, strict=False)}
+    assert len(portions) > 1
+    assert found == {i: [*(t or "").encode().lower().split(), class_lm.END] for i, t in enumerate(texts)}
+
+
+def test_classes_do_not_depend_on_how_words_are_dealt_out(spark, monkeypatch):
+    texts = [f"{a} {b}" for a in ("red", "blue", "green") for b in ("car", "house", "tree")] * 4 + ["pink car", "pink house", "red tent", "blue tent"]
+    rows = spark.createDataFrame([(t,) for t in texts], "_text string")
+    head = [class_lm.END, b"red", b"blue", b"green", b"car", b"house", b"tree"]
+    got = []
+    for parts in (1, 3, 1024):
+        monkeypatch.setattr(class_lm, "PARTS", parts)
+        neighbours = class_lm.count_neighbours(rows, head)
+        classes, between = class_lm.exchange_classes(class_lm.neighbour_lists(neighbours, len(head)), len(head), classes=4)
+        others = class_lm.classes_by_frequent_neighbours(neighbours, classes, between).collect()
+        got.append((classes.tolist(), between.tolist(), sorted(map(tuple, others))))
+    assert got[0] == got[1] == got[2] and len(got[0][2]) == 2

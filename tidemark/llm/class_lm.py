@@ -13,12 +13,14 @@ stays in Spark: word counts, neighbour counts and each word's class are tables.
 Only the classes of the ``HEAD`` most frequent words and the class-by-class matrix,
 both of fixed size, are sent to the tasks; the counts and classes of other words
 reach the texts by one join, which serves both the class counts and the scores.
+
+Texts are split into words once.  Each portion of them keeps a list of its distinct
+words, so that later steps look up and exchange a word once a portion, not once a text.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tidemark.llm.common import WORD, id_remainder, read_documents
 from tidemark.session import discard, saved
@@ -44,20 +47,20 @@ MIX = 0.9
 SMOOTH = 0.1
 #: Stands for the end of a text, and for what comes before its first word; no word is empty.
 END = b""
-_FLUSH, _TEXTS = 1 << 18, 1024
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """The lower-cased (A-Z) words of a text and one end."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
-
+#: Bytes of text whose words are numbered together.
+PORTION = 1 << 23
+#: Words are dealt into so many parts by their numbers; each part is grouped as a whole.
+PARTS = 1 << 10
+_TEXTS = 1024
+#: Stands for the class of a less frequent word until that is joined.
+_OPEN = 255
 
 #: Set in the number of every word that is not among the most frequent, which are numbered from 0.
 _HASHED = 1 << 55
 
 
 def word_number(word: bytes) -> int:
-    """A less frequent word's number, from its hash; it leaves room for a class and a side in 64 bits."""
+    """A less frequent word's number, from its hash."""
     return xxhash.xxh64_intdigest(word, 42) >> 8 | _HASHED
 
 
@@ -66,56 +69,103 @@ def word_number_column(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 8).bitwiseOR(F.lit(_HASHED))
 
 
+def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The words between each two bounds as one value; no word has a space."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), b" ")
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _values(packed: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column that ``_cut`` made."""
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
+
+
+def _part_bounds(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct parts of a sorted array, and where each begins and the last ends."""
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    return parts[starts].astype(np.int32), np.append(starts, len(parts))
+
+
+def numbered(texts: DataFrame) -> DataFrame:
+    """The words of column ``_text``, split once for all steps: one row for each portion of the texts.
+
+    ``_words`` has the portion's distinct lower-cased (A-Z) words, joined by spaces,
+    and ``_tokens`` the place of every token among them, as 32-bit numbers.  The
+    tokens of a text are its words and one end; ``_sizes`` says how many it has.
+    Other columns become arrays.  A table that is numbered already stays as it is.
+    """
+    if "_tokens" in texts.columns:
+        return texts
+    kept = [c for c in texts.columns if c != "_text"]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(), dtype=np.int64)
+            cuts = np.append(np.flatnonzero(np.diff(ends // PORTION, prepend=-1)), len(batch)).tolist()
+            for some in (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:])):
+                trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(some["_text"], "")))
+                # A space after the last word is followed by an empty word, the end.
+                ended = pc.if_else(pc.equal(trimmed, ""), trimmed, pc.binary_join_element_wise(trimmed, "", " "))
+                split = pc.ascii_split_whitespace(ended)
+                found = split.flatten().dictionary_encode()
+                whole = np.array([0, len(found)])
+                columns = [pa.ListArray.from_arrays(pa.array([0, len(some)], pa.int32()), some[c]) for c in kept]
+                columns += [_joined(found.dictionary.cast(pa.binary()), np.array([0, len(found.dictionary)]))]
+                columns += [_cut(pc.list_value_length(split).to_numpy(), np.array([0, len(some)])), _cut(found.indices.to_numpy(), whole)]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, "_words", "_sizes", "_tokens"])
+
+    schema = StructType([StructField(c, ArrayType(texts.schema[c].dataType)) for c in kept])
+    return texts.mapInArrow(number, schema.add("_words", "binary").add("_sizes", "binary").add("_tokens", "binary"))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Each row of a ``numbered`` table, its words and its tokens."""
+    for row in (b.slice(i, 1) for b in batches for i in range(len(b))):
+        yield row, pc.split_pattern(row["_words"], b" ").flatten(), _values(row["_tokens"], np.int32)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences of each ``word`` in column ``_text``."""
+    """Occurrences of each ``word`` in column ``_text``, or in ``numbered`` texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        for _, words, tokens in _portions(batches):
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(tokens, minlength=len(words)))], ["word", "n"])
 
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-            seen.clear()
-            return out
+    return numbered(texts).select("_words", "_tokens").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for text in batch["_text"]:
-                seen.update(tokens(text.as_py()))
-                if len(seen) > _FLUSH:
-                    yield flush()
-        yield flush()
 
-    return texts.select("_text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _places(words: pa.Array, head: pa.Array) -> np.ndarray:
+    """The place of each word in ``head``, or -1."""
+    return pc.fill_null(pc.index_in(words, value_set=head), -1).to_numpy()
 
 
-def count_neighbours(texts: DataFrame, head: list[bytes]) -> DataFrame:
-    """How often word ``b`` follows word ``a``, by their numbers, where either is in ``head``; a pair may have several rows."""
-    sent = texts.sparkSession.sparkContext.broadcast(head)
+def _numbers(words: pa.Array) -> np.ndarray:
+    """``word_number`` of each word."""
+    listed = _joined(words, np.array([0, len(words)]))[0].as_py().split(b" ") if len(words) else []
+    return np.fromiter(map(word_number, listed), np.int64, len(listed))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {w: i for i, w in enumerate(sent.value)}
-        local: dict[bytes, int] = {END: 0}
-        ids: list[int] = [0]
 
-        def flush() -> pa.RecordBatch:
-            at = np.array(ids, np.int64)
-            # An end is followed by the next text's first word, as every text's first word follows an end.
-            pair, n = np.unique(at[:-1] << 32 | at[1:], return_counts=True)
-            numbers = np.array([word_number(w) if (i := known.get(w)) is None else i for w in local], np.int64)
-            local.clear()
-            local[END] = 0
-            ids[:] = [0]
-            a, b = numbers[pair >> 32], numbers[pair & 0xFFFFFFFF]
-            frequent = np.minimum(a, b) < len(known)
-            return pa.RecordBatch.from_arrays([pa.array(v[frequent]) for v in (a, b, n.astype(np.int64))], ["a", "b", "n"])
+@dataclass
+class Neighbours:
+    """Texts in which words stand next to each other, and the words that are told apart there as neighbours."""
 
-        for batch in batches:
-            for text in batch["_text"]:
-                ids.extend([local.setdefault(w, len(local)) for w in tokens(text.as_py())])
-                if len(ids) > 8 * _FLUSH:
-                    yield flush()
-        yield flush()
+    #: ``numbered``.
+    texts: DataFrame
+    head: Broadcast[list[bytes]]
+
+
+def count_neighbours(texts: DataFrame, head: list[bytes]) -> Neighbours:
+    """Make the words of column ``_text``, or of ``numbered`` texts, countable by their neighbours in ``head``.
 
-    return texts.select("_text").mapInArrow(count, "a long, b long, n long")
+    The tasks of ``neighbour_lists`` and ``classes_by_frequent_neighbours`` count them
+    portion by portion, so that no table of all pairs has to be written.
+    """
+    return Neighbours(numbered(texts).select("_words", "_tokens"), texts.sparkSession.sparkContext.broadcast(head))
 
 
 def _gain(between: np.ndarray) -> np.ndarray:
@@ -124,44 +174,39 @@ def _gain(between: np.ndarray) -> np.ndarray:
     return np.log(likely) - np.log(likely.sum(1))[:, None] - np.log(likely.sum(0))[None, :]
 
 
-def neighbour_lists(neighbours: DataFrame, size: int) -> DataFrame:
-    """For each ``word`` numbered below ``size``, its neighbours among these words and how often it has them.
+def neighbour_lists(neighbours: Neighbours, size: int) -> DataFrame:
+    """For the words numbered below ``size``, their neighbours among these words and how often they have them.
 
-    In ``near``, the words that follow have their own numbers, and those before it ``size`` more.
+    Each row has the words of one ``part``, those whose numbers leave it as the
+    remainder by ``PARTS``; ``word`` counts them from 0.  In ``near``, the words that
+    follow have their own numbers, and those before it ``size`` more.
     """
+    most, sent = size // PARTS + 1, neighbours.head
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up what the rows say, and give one row for each word."""
-        keys, counts, held = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            key, n = _sums(keys, counts)
-            keys.clear()
-            counts.clear()
-            word, starts = np.unique(key // (2 * size), return_index=True)
-            ends = pa.array(np.append(starts, len(key)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in ((key % (2 * size)).astype(np.int32), n)]
-            return pa.RecordBatch.from_arrays([pa.array(word), *lists], ["word", "near", "n"])
-
-        for batch in batches:
-            if "near" in batch.schema.names:
-                keys.append(np.repeat(batch["word"].to_numpy(), batch["near"].value_lengths().to_numpy()) * 2 * size + batch["near"].flatten().to_numpy())
-                counts.append(batch["n"].flatten().to_numpy())
-            else:
-                a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
-                keys += [a * 2 * size + b, b * 2 * size + size + a]
-                counts += [n, n]
-                held += len(a)
-            held += len(keys[-1])
-            if held > 8 * _FLUSH:
-                yield flush()
-                held = 0
-        if keys:
-            yield flush()
-
-    schema = "word long, near array<int>, n array<long>"
-    among = neighbours.where((F.col("a") < size) & (F.col("b") < size)).mapInArrow(listed, schema)
-    return saved(among.repartition("word").mapInArrow(listed, schema), "neighbour-lists", "zstd")
+        known = pa.array(sent.value, pa.binary())
+        for _, words, tokens in _portions(batches):
+            b = _places(words, known).astype(np.int64)[tokens]
+            # An end is followed by the next text's first word, as every text's first word follows an end.
+            a = np.append(0, b[:-1])
+            among = (a >= 0) & (b >= 0)
+            a, b = a[among], b[among]
+            keys = np.concatenate([((w % PARTS) * most + w // PARTS) * 2 * size + near for w, near in ((a, b), (b, a + size))])
+            key, n = np.unique(keys, return_counts=True)
+            parts, bounds = _part_bounds(key // (most * 2 * size))
+            yield pa.RecordBatch.from_arrays([pa.array(parts), _cut((key % (most * 2 * size)).astype(np.int32), bounds), _cut(n.astype(np.int32), bounds)], ["part", "key", "n"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        both = _values(rows["key"], np.int32).astype(np.int64) << 32 | _values(rows["n"], np.int32)
+        both.sort()
+        key, n = both >> 32, both & 0xFFFFFFFF
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        key, n, whole = key[first], np.add.reduceat(n, first), np.array([0, len(first)])
+        columns = [_cut((key // (2 * size)).astype(np.int32), whole), _cut((key % (2 * size)).astype(np.int32), whole), _cut(n, whole)]
+        return pa.table([rows["part"].slice(0, 1), *columns], ["part", "word", "near", "n"])
+
+    among = neighbours.texts.mapInArrow(listed, "part int, key binary, n binary")
+    return saved(among.groupBy("part").applyInArrow(add_up, "part int, word binary, near binary, n binary"), "neighbour-lists", "zstd")
 
 
 def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -177,16 +222,15 @@ def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds
         cells = np.concatenate([assigned, assigned + classes])
 
         def count(batches: Iterator[pa.RecordBatch], cells: np.ndarray = cells) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row = np.repeat(np.arange(len(batch)), batch["near"].value_lengths().to_numpy()) * 2 * classes
-                near = np.bincount(row + cells[batch["near"].flatten().to_numpy()], batch["n"].flatten().to_numpy(), len(batch) * 2 * classes)
-                rows = pa.array([r.tobytes() for r in near.astype(np.float32).reshape(len(batch), -1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["word"], rows], ["word", "near"])
+            for row in (b.slice(i, 1) for b in batches for i in range(len(b))):
+                word, near, n = (_values(row[c], kind) for c, kind in (("word", np.int32), ("near", np.int32), ("n", np.int64)))
+                counted = np.bincount(word * 2 * classes + cells[near], n, (word[-1] + 1) * 2 * classes).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([row["part"], _cut(counted, np.array([0, len(counted)]))], ["part", "near"])
 
         near = np.zeros((size, 2 * classes), np.float32)
-        for batch in lists.mapInArrow(count, "word long, near binary").toArrow().to_batches():
-            # A word may have several rows.
-            np.add.at(near, batch["word"].to_numpy(), np.frombuffer(b"".join(batch["near"].to_pylist()), np.float32).reshape(len(batch), -1))
+        for part, counted in zip(*lists.mapInArrow(count, "part int, near binary").toArrow().to_pydict().values()):
+            rows = np.frombuffer(counted, np.float32).reshape(-1, 2 * classes)
+            near[part::PARTS][: len(rows)] = rows
         between = np.zeros((classes, classes))
         np.add.at(between, assigned, near[:, :classes])
         gain = _gain(between)
@@ -199,69 +243,51 @@ def exchange_classes(lists: DataFrame, size: int, classes: int = CLASSES, rounds
     return best[1:]
 
 
-def _sums(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of ``n`` for each."""
-    key, n = np.concatenate(keys), np.concatenate(n)
-    order = np.argsort(key)
-    key = key[order]
-    first = np.flatnonzero(np.diff(key, prepend=-1))
-    return key[first], np.add.reduceat(n[order], first) if len(first) else n
-
-
-def classes_by_frequent_neighbours(neighbours: DataFrame, head: np.ndarray, between: np.ndarray) -> DataFrame:
+def classes_by_frequent_neighbours(neighbours: Neighbours, head: np.ndarray, between: np.ndarray) -> DataFrame:
     """The ``class`` of each less frequent ``word``: the one under which its frequent neighbours are likeliest.
 
     ``head`` has the classes of the most frequent words, and ``between`` how often
     these classes follow each other.  Words without a frequent neighbour have no row.
     """
-    size, classes = len(head), len(between)
+    classes, sent = len(between), neighbours.head
     cells, gain = 2 * classes, _gain(between)
     weight = np.concatenate([gain.T, gain])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A cell is the class of the word that follows, or ``classes`` more than that of the word before."""
-        keys, counts, held = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            key, n = _sums(keys, counts)
-            keys.clear()
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(key // cells), pa.array((key % cells).astype(np.int32)), pa.array(n)], ["word", "cell", "n"])
-
-        for batch in batches:
-            a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
-            for word, other, side in ((a, b, 0), (b, a, classes)):
-                open_ = (word >= size) & (other < size)
-                keys.append(word[open_] * cells + side + head[other[open_]])
-                counts.append(n[open_])
-                held += len(keys[-1])
-            if held > 8 * _FLUSH:
-                yield flush()
-                held = 0
-        if keys:
-            yield flush()
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of their words; the last word of a batch may go on in the next."""
-        last = np.zeros(0, np.int64), np.zeros((0, classes))
-
-        def chosen(word: np.ndarray, fit: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(fit.argmax(1).astype(np.int32))], ["word", "class"])
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            fit = weight[batch["cell"].to_numpy()] * batch["n"].to_numpy()[:, None]
-            words, fit = np.concatenate([last[0], batch["word"].to_numpy()]), np.concatenate([last[1], fit])
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
-            words, fit = words[starts], np.add.reduceat(fit, starts)
-            yield chosen(words[:-1], fit[:-1])
-            last = words[-1:], fit[-1:]
-        if len(last[0]):
-            yield chosen(*last)
-
-    summed = neighbours.mapInArrow(add_up, "word long, cell int, n long")
-    return summed.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, class int")
+        known = pa.array(sent.value, pa.binary())
+        for _, words, tokens in _portions(batches):
+            places = _places(words, known)
+            others = np.flatnonzero(places < 0)
+            numbers = _numbers(words.take(pa.array(others)))
+            order = np.argsort(numbers % PARTS)
+            numbers, rank = numbers[order], np.zeros(len(places), np.int64)
+            rank[others[order]] = np.arange(len(others))
+            at = np.append(places[tokens], 0)
+            here = np.flatnonzero(at < 0)
+            # The last place is an end, which also comes before the first token.
+            after, before, word = at[here + 1], at[here - 1], rank[tokens[here]] * cells
+            keys = [word[near >= 0] + side + head[near[near >= 0]] for near, side in ((after, 0), (before, classes))]
+            key, n = np.unique(np.concatenate(keys), return_counts=True)
+            word = numbers[key // cells]
+            parts, bounds = _part_bounds(word % PARTS)
+            columns = [_cut(v, bounds) for v in (word, (key % cells).astype(np.int32), n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *columns], ["part", "word", "cell", "n"])
+
+    def choose(rows: pa.Table) -> pa.Table:
+        word, cell, n = (_values(rows[c], kind) for c, kind in (("word", np.int64), ("cell", np.int32), ("n", np.int32)))
+        order = np.argsort(word)
+        word, cell, n = word[order], cell[order], n[order]
+        starts = np.append(np.flatnonzero(np.diff(word, prepend=-1)), len(word))
+        chosen = []
+        for i in range(0, len(starts) - 1, 1 << 14):
+            some = starts[i : i + (1 << 14) + 1]
+            at, every = slice(some[0], some[-1]), len(some) - 1
+            near = np.bincount(np.repeat(np.arange(every), np.diff(some)) * cells + cell[at], n[at], every * cells)
+            chosen.append((near.reshape(every, cells) @ weight).argmax(1).astype(np.int32))
+        return pa.table([pa.array(word[starts[:-1]]), pa.array(np.concatenate(chosen))], ["word", "class"])
+
+    return neighbours.texts.mapInArrow(add_up, "part int, word binary, cell binary, n binary").groupBy("part").applyInArrow(choose, "word long, class int")
 
 
 @dataclass
@@ -275,7 +301,7 @@ class FrequentWords:
 
 
 def cluster(texts: DataFrame, counts: DataFrame) -> tuple[FrequentWords, DataFrame, np.ndarray]:
-    """Give every word of column ``_text`` a class; ``counts`` are its saved word counts.
+    """Give every word of column ``_text``, or of ``numbered`` texts, a class; ``counts`` are its saved word counts.
 
     Returns the most frequent words, the table of all others (``word``, ``n`` and
     ``class``), and the number of words in each class.
@@ -286,7 +312,7 @@ def cluster(texts: DataFrame, counts: DataFrame) -> tuple[FrequentWords, DataFra
     ends = counts.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = [(END, ends), *zip(top["word"].to_pylist(), top["n"].to_pylist())]
     size = len(head)
-    neighbours = saved(count_neighbours(texts, [w for w, _ in head]), "neighbours", "zstd")
+    neighbours = count_neighbours(texts, [w for w, _ in head])
     lists = neighbour_lists(neighbours, size)
     classes, between = exchange_classes(lists, size)
     discard(lists)
@@ -297,7 +323,7 @@ def cluster(texts: DataFrame, counts: DataFrame) -> tuple[FrequentWords, DataFra
     # Two words may very rarely have one number; they share a class then.
     own = F.coalesce("class", (F.col("number") % CLASSES).cast("int")).alias("class")
     known = saved(others.join(chosen, "number", "left").select("word", "n", own), "classed-words")
-    discard(neighbours, counts)
+    discard(counts)
     words = np.bincount(classes, minlength=CLASSES)
     for r in known.groupBy("class").count().collect():
         words[r["class"]] += r["count"]
@@ -305,68 +331,75 @@ def cluster(texts: DataFrame, counts: DataFrame) -> tuple[FrequentWords, DataFra
     return FrequentWords({w: i for i, (w, _) in enumerate(head)}, log_count, classes), known, words
 
 
-def classed_texts(docs: DataFrame, frequent: FrequentWords, known: DataFrame) -> DataFrame:
-    """Replace ``_text`` in ``docs`` (with a unique ``_row``) by the classes of its tokens, one byte each, in ``_classes``.
+def classed_texts(texts: DataFrame, frequent: FrequentWords, known: DataFrame) -> DataFrame:
+    """Replace the words of ``numbered`` texts (with a unique ``_portion``) by the classes of their tokens, one byte each, in ``_classes``.
 
-    Also adds ``n_tokens``, ``n_known`` and ``_logs``, the sum of the logarithms of
-    the tokens' counts.  Words not seen in training have the class ``CLASSES``.
+    Returns one row for each text, with ``n_tokens``, ``n_known`` and ``_logs``, the
+    sum of the logarithms of the tokens' counts.  Words not seen in training have the
+    class ``CLASSES``.  A portion asks for each of its less frequent words once.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
-    kept = [c for c in docs.columns if c != "_text"]
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+    kept = [c for c in texts.columns if c not in ("_portion", "_words", "_sizes", "_tokens")]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = pa.array(list(sent.value.head), pa.binary())
+        for row in (b.slice(i, 1) for b in batches for i in range(len(b))):
+            words = pc.split_pattern(row["_words"], b" ").flatten()
+            others = np.flatnonzero(_places(words, head) < 0)
+            part = _numbers(words.take(pa.array(others))) % PARTS
+            order = np.argsort(part)
+            parts, bounds = _part_bounds(part[order])
+            portion = pa.array(row["_portion"].to_pylist() * len(parts), pa.string())
+            columns = [pa.array(parts), portion, _cut(others[order].astype(np.int32), bounds), _joined(words.take(pa.array(others[order])), bounds)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "_portion", "places", "words"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        """The class and the count of each word that the portions ask for."""
+        words = pc.split_pattern(asked["words"].combine_chunks(), b" ") if len(asked) else pa.array([], pa.list_(pa.binary()))
+        bounds = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
+        at = _places(words.flatten(), known["word"].combine_chunks()) if len(known) else np.full(bounds[-1], -1)
+        # The last place is for words that are not known.
+        classes = np.append(known["class"].to_numpy() if len(known) else [], CLASSES).astype(np.uint8)
+        n = np.append(known["n"].to_numpy() if len(known) else [], 0).astype(np.int64)
+        columns = [asked["_portion"], asked["places"]] if len(asked) else [pa.array([], pa.string()), pa.array([], pa.binary())]
+        return pa.table([*columns, _cut(classes[at], bounds), _cut(n[at], bounds)], ["_portion", "places", "classes", "n"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Class the most frequent words; the others stay open, with their places."""
         m = sent.value
-        place = m.head.get
-        # A few texts at a time, as their words take many times the room of the texts.
-        for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, len(b), _TEXTS)):
-            sizes, logs, packed, rare, times = [], [], [], [], []
-            for text in batch["_text"]:
-                words = tokens(text.as_py())
-                at = np.array([place(w, -1) for w in words])
-                # Other words are numbered after the classes, in order of appearance, until their own class is joined.
-                ids = m.classes[at]
-                others: dict[bytes, int] = {}
-                found = np.flatnonzero(at < 0)
-                ids[found] = [CLASSES + 1 + others.setdefault(words[i], len(others)) for i in found.tolist()]
-                sizes.append(len(words))
-                logs.append(float(m.log_count[at[at >= 0]].sum()))
-                packed.append(ids.astype(np.int32).tobytes())
-                rare.append(list(others))
-                times.append(np.bincount(ids[found] - CLASSES - 1, minlength=len(others)))
-            columns = [pa.array(sizes, pa.int64()), pa.array(logs, pa.float64()), pa.array(packed, pa.binary())]
-            columns += [pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, "n_tokens", "_logs", "_ids", "_rare", "_times"])
-
-    @F.arrow_udf("binary")
-    def resolve(ids: pa.Array, classes: pa.Array) -> pa.Array:
-        """The class of each token, now that those of its less frequent words are joined."""
-        out = []
-        for packed, joined in zip(ids, classes, strict=True):
-            of = np.concatenate([np.arange(CLASSES + 1), np.array(joined.as_py() or [], np.int64)]).astype(np.uint8)
-            out.append(of[np.frombuffer(packed.as_py(), np.int32)].tobytes())
-        return pa.array(out, pa.binary())
-
-    schema = docs.select(*kept).schema.add("n_tokens", "long").add("_logs", "double").add("_ids", "binary")
-    looked_up = saved(docs.mapInArrow(look_up, schema.add("_rare", ArrayType(BinaryType())).add("_times", ArrayType(LongType()))), "looked-up", "zstd")
-    words = looked_up.select("_row", F.posexplode(F.arrays_zip("_rare", "_times")).alias("_place", "w")).select("_row", "_place", "w._rare", "w._times")
-    found = words.join(known, F.col("_rare") == F.col("word"), "left")
-    rare = found.groupBy("_row").agg(
-        F.sum(F.col("_times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))).alias("_rare_logs"),
-        F.sum(F.when(F.col("n").isNull(), F.col("_times")).otherwise(0)).alias("_unknown"),
-        F.array_sort(F.collect_list(F.struct("_place", F.coalesce("class", F.lit(CLASSES)).alias("class"))))["class"].alias("_joined"),
-    )
-    out = saved(
-        looked_up.drop("_rare", "_times").join(rare, "_row", "left").select(
-            *kept,
-            "n_tokens",
-            (F.col("n_tokens") - F.coalesce("_unknown", F.lit(0))).alias("n_known"),
-            (F.col("_logs") + F.coalesce("_rare_logs", F.lit(0.0))).alias("_logs"),
-            resolve("_ids", "_joined").alias("_classes"),
-        ),
-        "classed-texts",
-    )
-    discard(looked_up)
-    return out
+        head = pa.array(list(m.head), pa.binary())
+        for row, words, tokens in _portions(batches):
+            places = _places(words, head)
+            classes = np.where(places < 0, _OPEN, m.classes[places]).astype(np.uint8)[tokens]
+            starts = np.append(0, np.cumsum(_values(row["_sizes"], np.int32))[:-1])
+            logs = np.add.reduceat(np.where(places < 0, 0.0, m.log_count[places])[tokens], starts)
+            columns = [_cut(v, np.array([0, len(v)])) for v in (logs, classes, tokens[classes == _OPEN])]
+            yield pa.RecordBatch.from_arrays([*(row[c] for c in ("_portion", *kept, "_sizes")), *columns], ["_portion", *kept, "_sizes", "_logs", "_classes", "_open"])
+
+    def resolve(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """The rows of one portion's texts, with the classes of all their tokens."""
+        sizes, logs, classes = _values(texts["_sizes"], np.int32), _values(texts["_logs"], float), _values(texts["_classes"], np.uint8).copy()
+        unknown = np.zeros(len(sizes), np.int64)
+        if len(answers):
+            places, at = _values(answers["places"], np.int32), _values(texts["_open"], np.int32)
+            of, n = np.zeros(places.max() + 1, np.uint8), np.zeros(places.max() + 1, np.int64)
+            of[places], n[places] = _values(answers["classes"], np.uint8), _values(answers["n"], np.int64)
+            text = np.repeat(np.arange(len(sizes)), sizes)[classes == _OPEN]
+            classes[classes == _OPEN] = of[at]
+            logs = logs + np.bincount(text, np.log10(n + SMOOTH)[at], len(sizes))
+            unknown = np.bincount(text, n[at] == 0, len(sizes)).astype(np.int64)
+        columns = [texts[c].combine_chunks().flatten() for c in kept]
+        columns += [pa.array(sizes.astype(np.int64)), pa.array(sizes - unknown), pa.array(logs), _cut(classes, np.append(0, np.cumsum(sizes)))]
+        return pa.table(columns, [*kept, "n_tokens", "n_known", "_logs", "_classes"])
+
+    asked = texts.select("_portion", "_words").mapInArrow(ask, "part int, _portion string, places binary, words binary")
+    dealt = known.select((word_number_column(F.col("word")) % PARTS).cast("int").alias("part"), "word", "n", "class")
+    answers = asked.groupBy("part").cogroup(dealt.groupBy("part")).applyInArrow(answer, "_portion string, places binary, classes binary, n binary")
+    lists = texts.select("_portion", *kept, "_sizes").schema
+    looked_up = texts.mapInArrow(look_up, lists.add("_logs", "binary").add("_classes", "binary").add("_open", "binary"))
+    schema = StructType([StructField(c, texts.schema[c].dataType.elementType) for c in kept])
+    schema = schema.add("n_tokens", "long").add("n_known", "long").add("_logs", "double").add("_classes", "binary")
+    return saved(looked_up.groupBy("_portion").cogroup(answers.groupBy("_portion")).applyInArrow(resolve, schema), "classed-texts")
 
 
 def _class_pairs(packed: pa.Array, end: int) -> np.ndarray:
@@ -414,16 +447,21 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text: str
     With nothing to learn from, both scores are 0.
     """
     rows = docs.select(F.col(id_column).alias("_id"), held_out.alias("_held_out"), F.col(text).alias("_text"))
-    training = rows.where("not _held_out")
+    # No portion has texts of both kinds.
+    both = numbered(rows.where("not _held_out")).union(numbered(rows.where("_held_out")))
+    portions = saved(both.withColumn("_portion", F.uuid()), "numbered-texts", "zstd")
+    training = portions.where("not _held_out[0]")
     counts = saved(count_words(training), "word-counts")
     if not counts.where("n > 0").head(1):
+        discard(portions, counts)
         size, nothing = F.regexp_count(F.coalesce("_text", F.lit("")), F.lit(WORD)).cast("long") + 1, F.lit(0).cast("long")
         rows = rows.select(F.col("_id").alias(id_column), F.col("_held_out").alias("held_out"), size.alias("n_tokens"), nothing.alias("n_known"), nothing.alias("train_tokens"))
         return rows.withColumns({"base_score": F.lit(0.0), "score": F.lit(0.0), "perplexity": F.lit(1.0)})
     train_tokens, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
     mass = train_tokens + SMOOTH * (vocabulary + 1)
     frequent, known, words = cluster(training, counts)
-    classed = classed_texts(rows.withColumn("_row", F.monotonically_increasing_id()), frequent, known)
+    classed = classed_texts(portions, frequent, known)
+    discard(portions)
     end = int(frequent.classes[0])
     weight = class_weights(count_classes(classed.where("not _held_out"), end), words, mass).ravel()
 
